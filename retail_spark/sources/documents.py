@@ -110,7 +110,8 @@ def split_documents(checked: DataFrame) -> dict[str, DataFrame]:
     valid = checked.where(F.col("reason").isNull())
     first = valid.groupBy("order_id").agg(F.min("doc_id").alias("kept_doc_id"))
     ranked = valid.join(first, "order_id", "inner")
-    kept = ranked.where(F.col("doc_id") == F.col("kept_doc_id")).drop("kept_doc_id")
+    kept = (ranked.where(F.col("doc_id") == F.col("kept_doc_id")).drop("kept_doc_id")
+            .dropDuplicates(["order_id"]))
     duplicates = (ranked.where(F.col("doc_id") != F.col("kept_doc_id"))
                   .select("doc_id", "order_id", "kept_doc_id"))
     headers = kept.select("order_id", "doc_id", "user_id", "order_date", "total_amount")
@@ -124,15 +125,24 @@ def split_documents(checked: DataFrame) -> dict[str, DataFrame]:
     return {"quarantine": quarantine, "duplicates": duplicates, "headers": headers, "lines": lines}
 
 
-def read_order_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_order_documents(spark: SparkSession, path: str, layout: str = "lines") -> DataFrame:
     """Read archive files into ``doc_id, body`` rows for :func:`check_documents`.
 
-    Each file holds one pretty-printed document or a JSON array of them, so
-    files are read whole (one task per file) and arrays are split into their
-    documents.  ``doc_id`` is a hash of the file name and array position, so
-    it is the same on every run.  A file that does not parse is kept as one
-    body and quarantined by :func:`check_documents`.
+    ``layout="lines"``: JSON Lines, one document per line, which Spark
+    splits across tasks; ``doc_id`` hashes the file name and the line, so
+    it is the same on every run (identical lines of one file share it and
+    count as one document).  ``layout="whole"``: each file holds one
+    pretty-printed document or a JSON array of them and is read whole;
+    ``doc_id`` hashes the file name and the array position.  A file or line
+    that does not parse is kept as one body and quarantined.
     """
+    if layout == "lines":
+        raw = spark.read.text(path)
+        return (raw.where(F.trim(F.col("value")) != "")
+                .select(F.xxhash64(F.input_file_name(), F.col("value")).alias("doc_id"),
+                        F.col("value").alias("body")))
+    if layout != "whole":
+        raise ValueError(f"unknown archive layout {layout!r}")
     raw = spark.read.option("wholetext", "true").text(path)
     docs = raw.select(F.input_file_name().alias("_file"), F.col("value").alias("body"))
     arr = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "array<variant>")
