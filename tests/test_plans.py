@@ -4,14 +4,15 @@ from retail_spark.plans import analytics, carts, catalog, orders
 
 
 def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``df.explain("formatted")`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_report_filters_reach_the_parquet_scan(spark, sf001):
     text = plan_text(orders.order_report(spark, sf001))
-    pushed = [line for line in text.splitlines() if "shop_orders.parquet" in line]
-    assert pushed and all("GreaterThanOrEqual(order_date" in line and "LessThan(order_date" in line
-                          for line in pushed)
+    blocks = [b for b in text.split("\n\n") if "shop_orders.parquet" in b and "Scan parquet" in b]
+    assert blocks and all("GreaterThanOrEqual(order_date" in b and "LessThan(order_date" in b for b in blocks)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
