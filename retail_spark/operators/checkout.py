@@ -50,9 +50,40 @@ def prescreen_checkouts(lines: DataFrame) -> DataFrame:
         F.min("user_id").alias("user_id"), F.min("ts").alias("ts"),
         F.bool_or(F.col("quantity") <= 0).alias("_nonpos"),
         F.sum(F.coalesce(F.col("price"), F.lit(0)) * F.col("quantity")).alias("total"))
-    reason = (F.when(F.col("_nonpos"), F.lit("INVALID_QUANTITY"))
-              .when(F.col("total") > F.lit(MAX_TOTAL).cast("decimal(12,2)"), F.lit("TOTAL_TOO_LARGE")))
-    return per.select("checkout_id", "user_id", "ts", "total", reason.alias("pre_reason"))
+    return per.select("checkout_id", "user_id", "ts", "total", _pre_reason().alias("pre_reason"))
+
+
+def _pre_reason():
+    return (F.when(F.col("_nonpos"), F.lit("INVALID_QUANTITY"))
+            .when(F.col("total") > F.lit(MAX_TOTAL).cast("decimal(12,2)"), F.lit("TOTAL_TOO_LARGE")))
+
+
+def checkout_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per ``(checkout_id, product_id)`` with everything admission needs.
+
+    ``demand`` sums a product repeated in a checkout, ``first_line`` is its
+    lowest ``line_seq``, ``stock`` is null for a product missing from the
+    catalog, and the checkout-level ``user_id``, ``ts``, ``total``,
+    ``pre_reason`` and ``missing`` (some line names a missing product) are
+    repeated on each of its rows.
+    """
+    stock = products.select(F.col("id").alias("product_id"), F.col("quantity").cast("bigint").alias("stock"))
+    pairs = (lines.groupBy("checkout_id", "product_id").agg(
+        F.sum("quantity").cast("bigint").alias("demand"), F.min("line_seq").alias("first_line"),
+        F.min("user_id").alias("_user"), F.min("ts").alias("_ts"),
+        F.bool_or(F.col("quantity") <= 0).alias("_np"),
+        F.sum(F.coalesce(F.col("price"), F.lit(0)) * F.col("quantity")).alias("_amount"))
+        .join(stock, "product_id", "left"))
+    per_checkout = Window.partitionBy("checkout_id")
+    checkout_level = pairs.select(
+        "checkout_id", "product_id", "demand", "first_line", "stock",
+        F.min("_user").over(per_checkout).alias("user_id"), F.min("_ts").over(per_checkout).alias("ts"),
+        F.sum("_amount").over(per_checkout).alias("total"),
+        (F.max(F.col("_np").cast("int")).over(per_checkout) == 1).alias("_nonpos"),
+        F.max(F.col("stock").isNull().cast("int")).over(per_checkout).alias("_missing"))
+    return checkout_level.select(
+        "checkout_id", "product_id", "demand", "first_line", "stock", "user_id", "ts", "total",
+        _pre_reason().alias("pre_reason"), (F.col("_missing") == 1).alias("missing"))
 
 
 def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100_000,
@@ -75,19 +106,14 @@ def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100
     """
     spark = lines.sparkSession
     work = job_folder(spark, "admission")
-    stock = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"))
-    heads = prescreen_checkouts(lines)
-    open_ids = heads.where(F.col("pre_reason").isNull()).select("checkout_id")
-    demand = (lines.join(open_ids, "checkout_id", "left_semi")
-              .groupBy("checkout_id", "product_id").agg(F.sum("quantity").alias("demand"))
-              .join(stock, "product_id", "left"))
-    has_missing = F.max(F.col("stock").isNull().cast("int")).over(Window.partitionBy("checkout_id"))
-    candidates = (demand.withColumn("_missing", has_missing).where(F.col("_missing") == 0)
-                  .select("checkout_id", "product_id", F.col("demand").cast("bigint").alias("demand"),
-                          F.col("stock").cast("bigint").alias("stock")))
-    contended = (candidates.groupBy("product_id").agg(F.sum("demand").alias("_all"), F.min("stock").alias("_s"))
+    pairs = materialize(checkout_pairs(lines, products), os.path.join(work, "pairs"))
+    open_pairs = pairs.where(F.col("pre_reason").isNull() & F.col("stock").isNotNull())
+    live = open_pairs.where(~F.col("missing"))
+    contended = (live.groupBy("product_id").agg(F.sum("demand").alias("_all"), F.min("stock").alias("_s"))
                  .where(F.col("_all") > F.col("_s")).select("product_id"))
-    state = candidates.join(contended, "product_id", "left_semi").withColumn("status", F.lit("U"))
+    state = (open_pairs.join(contended, "product_id", "left_semi")
+             .select("checkout_id", "product_id", "demand", "stock", "first_line",
+                     F.when(F.col("missing"), F.lit("R")).otherwise(F.lit("U")).alias("status")))
     rounds = 0
     for step in itertools.count():
         state = materialize(state, os.path.join(work, f"state-{step}"))
@@ -98,55 +124,51 @@ def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100
         for _ in range(rounds_per_pass):
             state = _admission_round(state)
         rounds += rounds_per_pass
-    survivors = state.select("checkout_id").distinct()
-    touched = candidates.join(contended, "product_id", "left_semi").select("checkout_id").distinct()
-    untouched = candidates.select("checkout_id").distinct().join(touched, "checkout_id", "left_anti")
-    accepted = survivors.unionByName(untouched).withColumn("accepted", F.lit(True))
-    return materialize(_finish(heads, lines, stock, accepted), os.path.join(work, "decisions"))
+    return materialize(_decide(pairs, state), os.path.join(work, "decisions"))
 
 
-def _admission_round(state: DataFrame) -> DataFrame:
-    """One round: decide every checkout the ``lo``/``hi`` bounds settle; drop rejected rows."""
+def _earlier_sum(value) -> F.Column:
     earlier = Window.partitionBy("product_id").orderBy("checkout_id").rowsBetween(Window.unboundedPreceding, -1)
-    lo = F.coalesce(F.sum(F.when(F.col("status") == "A", F.col("demand"))).over(earlier), F.lit(0))
-    hi = F.coalesce(F.sum("demand").over(earlier), F.lit(0))
-    per_checkout = Window.partitionBy("checkout_id")
-    undecided = F.col("status") == "U"
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def _admission_round(state: DataFrame) -> DataFrame:
+    """One round: decide every checkout the ``lo``/``hi`` bounds settle.
+
+    Rejected rows stay in the state but count toward neither bound.
+    """
+    status = F.col("status")
+    lo = _earlier_sum(F.when(status == "A", F.col("demand")))
+    hi = _earlier_sum(F.when(status != "R", F.col("demand")))
     bounded = state.select("*", lo.alias("lo"), hi.alias("hi"))
+    per_checkout = Window.partitionBy("checkout_id")
+    undecided = status == "U"
     fail = F.max((undecided & (F.col("lo") + F.col("demand") > F.col("stock"))).cast("int")).over(per_checkout)
     fits = F.min((F.col("hi") + F.col("demand") <= F.col("stock")).cast("int")).over(per_checkout)
-    status = (F.when(~undecided, F.col("status")).when(fail == 1, F.lit("R"))
-              .when(fits == 1, F.lit("A")).otherwise(F.lit("U")))
-    return (bounded.select("checkout_id", "product_id", "demand", "stock", status.alias("status"))
-            .where(F.col("status") != "R"))
-
-
-def _finish(heads: DataFrame, lines: DataFrame, stock: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Attach reasons: the lowest failing line given the final accepted set."""
-    flagged = heads.join(accepted, "checkout_id", "left").withColumn(
-        "accepted", F.coalesce(F.col("accepted"), F.lit(False)) & F.col("pre_reason").isNull())
-    open_lines = lines.join(heads.where(F.col("pre_reason").isNull()).select("checkout_id"),
-                            "checkout_id", "left_semi")
-    pairs = (open_lines.groupBy("checkout_id", "product_id")
-             .agg(F.sum("quantity").alias("demand"), F.min("line_seq").alias("_first"))
-             .join(flagged.select("checkout_id", "accepted"), "checkout_id", "inner")
-             .join(stock, "product_id", "left"))
-    earlier = Window.partitionBy("product_id").orderBy("checkout_id").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = pairs.withColumn("taken", F.coalesce(
-        F.sum(F.when(F.col("accepted"), F.col("demand"))).over(earlier), F.lit(0)))
-    failing = (pairs.where(~F.col("accepted")).join(
-        open_lines.select("checkout_id", "product_id", "line_seq"), ["checkout_id", "product_id"], "inner")
-        .select("checkout_id", "line_seq",
-                F.when(F.col("stock").isNull(), F.lit("NOT_FOUND"))
-                .when(F.col("taken") + F.col("demand") > F.col("stock"), F.lit("OUT_OF_STOCK")).alias("_r"))
-        .where(F.col("_r").isNotNull())
-        .groupBy("checkout_id").agg(F.min_by("_r", "line_seq").alias("_stock_reason")))
-    out = flagged.join(failing, "checkout_id", "left")
-    return out.select(
-        "checkout_id", "user_id", "ts", "accepted",
-        F.when(F.col("accepted"), F.lit(None).cast("string"))
-        .otherwise(F.coalesce(F.col("pre_reason"), F.col("_stock_reason"))).alias("reason"),
-        F.when(F.col("accepted"), F.col("total").cast(schemas.MONEY)).alias("total_amount"))
+    new_status = (F.when(~undecided, status).when(fail == 1, F.lit("R"))
+                  .when(fits == 1, F.lit("A")).otherwise(F.lit("U")))
+    return bounded.select("checkout_id", "product_id", "demand", "stock", "first_line", new_status.alias("status"))
+
+
+def _decide(pairs: DataFrame, state: DataFrame) -> DataFrame:
+    """Decisions from the settled state: the lowest failing line names the reason."""
+    taken = _earlier_sum(F.when(F.col("status") == "A", F.col("demand")))
+    out_of_stock = (state.select("checkout_id", "first_line", "demand", "stock", "status", taken.alias("taken"))
+                    .where((F.col("status") == "R") & (F.col("taken") + F.col("demand") > F.col("stock")))
+                    .select("checkout_id", "first_line", F.lit("OUT_OF_STOCK").alias("_r")))
+    not_found = (pairs.where(F.col("pre_reason").isNull() & F.col("stock").isNull())
+                 .select("checkout_id", "first_line", F.lit("NOT_FOUND").alias("_r")))
+    reasons = (out_of_stock.unionByName(not_found).groupBy("checkout_id")
+               .agg(F.min_by("_r", "first_line").alias("_stock_reason")))
+    heads = pairs.groupBy("checkout_id").agg(
+        F.any_value("user_id").alias("user_id"), F.any_value("ts").alias("ts"),
+        F.any_value("total").alias("total"), F.any_value("pre_reason").alias("pre_reason"))
+    decided = heads.join(reasons, "checkout_id", "left")
+    accepted = F.col("pre_reason").isNull() & F.col("_stock_reason").isNull()
+    return decided.select(
+        "checkout_id", "user_id", "ts", accepted.alias("accepted"),
+        F.coalesce(F.col("pre_reason"), F.col("_stock_reason")).alias("reason"),
+        F.when(accepted, F.col("total").cast(schemas.MONEY)).alias("total_amount"))
 
 
 def accepted_lines(lines: DataFrame, decisions: DataFrame) -> DataFrame:
