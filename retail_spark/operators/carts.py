@@ -4,11 +4,13 @@ Reads (totals, counts, selections, stock checks) are joins and aggregates.
 Commands whose effect is a closed form -- plus-one, minus-one, remove,
 clear -- are counted per line and applied in one join.  ``add`` is different:
 whether an add fits stock depends on which earlier adds were accepted, so
-the command log is replayed as a fold.  The fold runs on executors: events
-are hash-partitioned by user, sorted by ``seq`` inside each partition and
-streamed through :class:`CartFold` one user at a time, holding only that
-user's cart in memory.  Resent copies of a ``seq`` sit next to each other
-after the sort and are skipped there, so no separate shuffle removes them.
+the command log is replayed as a fold.  A clear empties a whole cart, so
+each user's log is first cut into clear epochs by a window; inside an epoch
+lines never interact.  The fold then runs on executors per line: commands
+are hash-partitioned by ``(user, product, epoch)``, sorted by ``seq`` inside
+each partition and streamed through :class:`CartFold`, holding one line in
+memory.  Resent copies of a ``seq`` sit next to each other after the sort
+and are skipped there, so no separate shuffle removes them.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from decimal import Decimal
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,37 +75,41 @@ def cart_counts(users: DataFrame, cart_items: DataFrame) -> DataFrame:
 
 
 def _checkout_requests(selections: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(checkout_id, user_id)`` per request and its distinct ticked products."""
+    """``(checkout_id, user_id, ts)`` per request and its distinct ticked products."""
     requests = selections.groupBy("checkout_id").agg(F.min("user_id").alias("user_id"),
                                                      F.min("ts").alias("ts"))
     ticks = (selections.where(F.col("product_id").isNotNull())
-             .select("checkout_id", "product_id").distinct()
-             .withColumn("_ticked", F.lit(True)))
+             .select("checkout_id", "user_id", "product_id").distinct())
     return requests, ticks
 
 
-def _request_lines(requests: DataFrame, ticks: DataFrame, cart_items: DataFrame,
-                   products: DataFrame) -> DataFrame:
-    lines = _priced_lines(cart_items, products).select(
+def _cart_lines(cart_items: DataFrame, products: DataFrame) -> DataFrame:
+    return _priced_lines(cart_items, products).select(
         "user_id", F.col("id").alias("line_seq"), "product_id", "quantity", "_price")
-    return (requests.join(lines, "user_id", "inner")
-            .join(ticks, ["checkout_id", "product_id"], "left")
-            .withColumn("_ticked", F.coalesce(F.col("_ticked"), F.lit(False))))
 
 
 def selected_totals(selections: DataFrame, cart_items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per checkout request: amount of the ticked lines, ``any_selected``, ``all_selected``."""
+    """Per checkout request: amount of the ticked lines, ``any_selected``, ``all_selected``.
+
+    Ticks meet cart lines on ``(user_id, product_id)``, so only ticked lines
+    are produced; "all ticked" compares the ticked-line count with the
+    user's cart size instead of pairing every request with every line.
+    """
     requests, ticks = _checkout_requests(selections)
-    lines = _request_lines(requests, ticks, cart_items, products)
-    amount = F.when(F.col("_ticked"), F.coalesce(F.col("_price"), F.lit(0)) * F.col("quantity"))
-    per_request = lines.groupBy("checkout_id").agg(
-        F.sum(amount).alias("_sel"), F.bool_or("_ticked").alias("_any"),
-        F.bool_and("_ticked").alias("_all"))
-    return (requests.join(per_request, "checkout_id", "left").select(
+    lines = _cart_lines(cart_items, products)
+    ticked = ticks.join(lines, ["user_id", "product_id"], "inner")
+    per_request = ticked.groupBy("checkout_id").agg(
+        F.sum(F.coalesce(F.col("_price"), F.lit(0)) * F.col("quantity")).alias("_sel"),
+        F.count(F.lit(1)).alias("_ticked"))
+    cart_size = lines.groupBy("user_id").agg(F.count(F.lit(1)).alias("_size"))
+    joined = requests.join(per_request, "checkout_id", "left").join(cart_size, "user_id", "left")
+    n = F.coalesce(F.col("_ticked"), F.lit(0))
+    return joined.select(
         "checkout_id", "user_id",
         F.coalesce(F.col("_sel"), F.lit(0)).cast(schemas.AMOUNT).alias("selected_total"),
-        F.coalesce(F.col("_any"), F.lit(False)).alias("any_selected"),
-        F.coalesce(F.col("_all"), F.lit(False)).alias("all_selected")))
+        (n > 0).alias("any_selected"),
+        ((F.coalesce(F.col("_size"), F.lit(0)) > 0) & (n == F.coalesce(F.col("_size"), F.lit(0))))
+        .alias("all_selected"))
 
 
 def select_checkout_lines(selections: DataFrame, cart_items: DataFrame,
@@ -111,18 +117,21 @@ def select_checkout_lines(selections: DataFrame, cart_items: DataFrame,
     """Lines each checkout request buys: the ticked ones, else the whole cart.
 
     Returns ``(lines, empty_carts)``; lines carry the current catalog price
-    (null for a missing product) and ``whole_cart``.
+    (null for a missing product) and ``whole_cart``.  Only requests without
+    a matching tick are joined with the whole cart of their user.
     """
     requests, ticks = _checkout_requests(selections)
-    lines = _request_lines(requests, ticks, cart_items, products)
-    matched = lines.groupBy("checkout_id").agg(F.bool_or("_ticked").alias("_any"))
-    chosen = (lines.join(matched, "checkout_id", "inner")
-              .where(F.col("_ticked") | ~F.col("_any"))
+    lines = _cart_lines(cart_items, products)
+    ticked = (ticks.join(lines, ["user_id", "product_id"], "inner")
               .select("checkout_id", "user_id", "line_seq", "product_id", "quantity",
-                      F.col("_price").alias("price"), (~F.col("_any")).alias("whole_cart")))
-    empty = (requests.join(lines.select("checkout_id").distinct(), "checkout_id", "left_anti")
+                      F.col("_price").alias("price"), F.lit(False).alias("whole_cart")))
+    unmatched = requests.join(ticked.select("checkout_id").distinct(), "checkout_id", "left_anti")
+    whole = (unmatched.join(lines, "user_id", "inner")
+             .select("checkout_id", "user_id", "line_seq", "product_id", "quantity",
+                     F.col("_price").alias("price"), F.lit(True).alias("whole_cart")))
+    empty = (unmatched.join(lines.select("user_id").distinct(), "user_id", "left_anti")
              .select("checkout_id", "user_id", F.lit("EMPTY_CART").alias("reason")))
-    return chosen, empty
+    return ticked.unionByName(whole), empty
 
 
 # --------------------------------------------------------------------------- stock checks
@@ -333,36 +342,42 @@ class CartFold:
 
 
 def _fold_partitions(emit_lines: bool, emit_verdicts: bool):
-    """Build the ``mapInPandas`` function folding users' sorted event streams."""
+    """Build the ``mapInPandas`` function folding sorted per-line command streams.
+
+    Rows arrive sorted by ``(user_id, product_id, epoch, seq)``; a new key
+    starts an empty line.  A line's final state is emitted only when its
+    epoch is the user's last one (later clears emptied the others).
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        user, fold, last_seq = None, CartFold(), None
+        key, fold, last_seq, keep = None, CartFold(), None, False
         for pdf in batches:
             out: list[tuple] = []
-            for user_id, seq, action, product_id, quantity, stock, price, name in zip(
-                    pdf["user_id"], pdf["seq"], pdf["action"], pdf["product_id"], pdf["quantity"],
-                    pdf["stock"], pdf["price"], pdf["product_name"]):
-                user_id = int(user_id)
-                if user_id != user:
-                    if user is not None and emit_lines:
-                        out.extend(_line_rows(user, fold))
-                    user, fold, last_seq = user_id, CartFold(), None
+            for user_id, product_id, epoch, last_epoch, seq, action, quantity, stock, price, name in zip(
+                    pdf["user_id"], pdf["product_id"], pdf["epoch"], pdf["last_epoch"], pdf["seq"],
+                    pdf["action"], pdf["quantity"], pdf["stock"], pdf["price"], pdf["product_name"]):
+                pid = _none(product_id)
+                pid = int(pid) if pid is not None else None
+                line_key = (int(user_id), pid, int(epoch))
+                if line_key != key:
+                    if key is not None and emit_lines and keep:
+                        out.extend(_line_rows(key[0], fold))
+                    key, fold, last_seq, keep = line_key, CartFold(), None, int(epoch) == int(last_epoch)
                 seq = int(seq)
                 if seq == last_seq and action != "start":
                     continue  # a resent copy of the command just applied
                 last_seq = seq
-                pid, qty, stk = _none(product_id), _none(quantity), _none(stock)
-                pid = int(pid) if pid is not None else None
+                qty, stk = _none(quantity), _none(stock)
                 qty = int(qty) if qty is not None else None
                 stk = int(stk) if stk is not None else None
                 verdict = fold.apply(action, pid, qty, stk, _none(price), _none(name), seq)
                 if verdict is not None and emit_verdicts:
                     accepted, reason, line_q = verdict
-                    out.append(("verdict", user_id, pid, seq, accepted, reason, line_q, None, None, None))
+                    out.append(("verdict", line_key[0], pid, seq, accepted, reason, line_q, None, None, None))
             if out:
                 yield pd.DataFrame(out, columns=_OUT_COLS)
-        if user is not None and emit_lines:
-            rows = _line_rows(user, fold)
+        if key is not None and emit_lines and keep:
+            rows = _line_rows(key[0], fold)
             if rows:
                 yield pd.DataFrame(rows, columns=_OUT_COLS)
 
@@ -375,13 +390,34 @@ def _line_rows(user: int, fold: CartFold) -> list[tuple]:
             for pid, line in fold.lines.items()]
 
 
+def clear_epochs(events: DataFrame) -> DataFrame:
+    """Tag each command with its clear epoch and drop the clears.
+
+    ``epoch`` is the ``seq`` of the user's last ``clear`` at or before the
+    command (-1 if none) and ``last_epoch`` the user's last clear overall.
+    Commands of different epochs never interact, so after this every
+    ``(user_id, product_id, epoch)`` line can be folded on its own.  Copies
+    of a clear share its ``seq``, so the running maximum ignores them.
+    """
+    clear_seq = F.when(F.col("action") == "clear", F.col("seq"))
+    so_far = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding,
+                                                                      Window.currentRow)
+    tagged = events.select("*", F.coalesce(F.max(clear_seq).over(so_far), F.lit(-1)).alias("epoch"),
+                           F.coalesce(F.max(clear_seq).over(Window.partitionBy("user_id")),
+                                      F.lit(-1)).alias("last_epoch"))
+    return tagged.where(F.col("action") != "clear")
+
+
 def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFrame | None = None,
                      emit_lines: bool = True, emit_verdicts: bool = True) -> DataFrame:
-    """Replay cart commands per user in ``seq`` order (rows shaped as :data:`FOLD_OUTPUT`).
-
-    ``start_lines`` (``user_id, product_id, quantity``) seed the carts before
-    the first command.  Work is spread by user; within a user the fold is
-    inherently sequential, but it streams, keeping one cart in memory.
+    """Replay cart commands in ``seq`` order (rows shaped as :data:`FOLD_OUTPUT`).
+
+    ``start_lines`` (``user_id, product_id, quantity``) seed the lines
+    before the first command.  Clears split each user's log into epochs
+    (:func:`clear_epochs`); within an epoch lines are independent, so the
+    fold is hash-partitioned by line, not by user, and a user with very
+    many commands is spread over many tasks.  Each task streams its sorted
+    lines through :class:`CartFold`, holding one line in memory.
     """
     ship_package(events.sparkSession)
     catalog = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"),
@@ -391,10 +427,12 @@ def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFr
         log = log.unionByName(start_lines.select(
             "user_id", F.lit(-1).cast("bigint").alias("seq"), F.lit("start").alias("action"),
             "product_id", F.col("quantity").cast("int").alias("quantity")))
+    log = clear_epochs(log)
+    line = ["user_id", "product_id", "epoch"]
     stream = (log.join(catalog, "product_id", "left")
-              .select("user_id", "seq", "action", "product_id", "quantity", "stock", "price", "product_name")
-              .repartition("user_id")
-              .sortWithinPartitions("user_id", "seq"))
+              .select(*line, "last_epoch", "seq", "action", "quantity", "stock", "price", "product_name")
+              .repartition(*line)
+              .sortWithinPartitions(*line, "seq"))
     return stream.mapInPandas(_fold_partitions(emit_lines, emit_verdicts), FOLD_OUTPUT)
 
 
