@@ -134,6 +134,30 @@ def select_checkout_lines(selections: DataFrame, cart_items: DataFrame,
     return ticked.unionByName(whole), empty
 
 
+def normalize_cart_lines(raw: DataFrame) -> DataFrame:
+    """Unify cart lines from mixed client feeds into typed lines.
+
+    ``raw`` holds ``seq, user_id, product`` (a JSON object) and a text
+    ``quantity``.  Each field takes the first present alias: id from ``id``,
+    ``ID`` or ``productId``; name from ``name``, ``productName`` or ``title``
+    (else empty); price from ``price`` or ``unit_price`` (else 0); image from
+    ``image``, ``img`` or ``photo``.  JSON paths are case-sensitive, so
+    ``id`` and ``ID`` stay apart.  A zero, missing or non-numeric quantity
+    means 1.
+    """
+    def first(*paths):
+        return F.coalesce(*[F.get_json_object(F.col("product"), f"$.{p}") for p in paths])
+
+    qty = F.col("quantity").try_cast("int")
+    return raw.select(
+        "seq", "user_id",
+        first("id", "ID", "productId").try_cast("bigint").alias("product_id"),
+        F.coalesce(first("name", "productName", "title"), F.lit("")).alias("product_name"),
+        F.coalesce(first("price", "unit_price").try_cast(schemas.MONEY), F.lit(0).cast(schemas.MONEY)).alias("price"),
+        first("image", "img", "photo").alias("image"),
+        F.when(qty.isNull() | (qty == 0), F.lit(1)).otherwise(qty).alias("quantity"))
+
+
 # --------------------------------------------------------------------------- stock checks
 
 def _stock_catalog(products: DataFrame) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_spark import schemas
+from retail_spark.operators.carts import select_checkout_lines
 from retail_spark.session import job_folder
 from retail_spark.sources.sinks import materialize
 
@@ -222,3 +223,40 @@ def first_checkout_per_user(requests: DataFrame) -> DataFrame:
             .withColumn("dup_reason", F.when(F.col("checkout_id") != F.col("_first"),
                                              F.lit("DUPLICATE_CHECKOUT")))
             .drop("_first"))
+
+
+def run_checkouts(selections: DataFrame, cart_items: DataFrame, products: DataFrame,
+                  order_id_base: int, item_id_base: int,
+                  chosen_lines: DataFrame | None = None, empty_carts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The whole purchase for a table of checkout requests, all-or-nothing each.
+
+    Only a user's lowest ``checkout_id`` counts (others: ``DUPLICATE_CHECKOUT``);
+    its lines are the ticked cart lines or the whole cart (empty:
+    ``EMPTY_CART``), priced at the current catalog price (0 for a missing
+    product); then the admission rules apply.  Returns ``decisions``,
+    ``lines``, ``products`` (stock reduced), ``orders``, ``order_items``
+    and ``cart_items`` (purchased lines removed), all from one decision.
+    """
+    if chosen_lines is None or empty_carts is None:
+        chosen_lines, empty_carts = select_checkout_lines(selections, cart_items, products)
+    requests = (selections.groupBy("checkout_id")
+                .agg(F.min("user_id").alias("user_id"), F.min("ts").alias("ts")))
+    requests = first_checkout_per_user(requests)
+    empty_ids = empty_carts.select("checkout_id", F.lit("EMPTY_CART").alias("empty_reason"))
+    requests = requests.join(empty_ids, "checkout_id", "left").withColumn(
+        "early_reason", F.coalesce(F.col("dup_reason"), F.col("empty_reason")))
+    live = requests.where(F.col("early_reason").isNull()).select("checkout_id", "ts")
+    lines = (chosen_lines.join(live, "checkout_id", "inner")
+             .select("checkout_id", "user_id", "ts", "line_seq", "product_id", "quantity",
+                     F.coalesce(F.col("price"), F.lit(0).cast(schemas.MONEY)).alias("price")))
+    lines = materialize(lines, os.path.join(job_folder(lines.sparkSession, "checkout-lines"), "lines"))
+    decided = admit_checkouts(lines, products)
+    early = requests.where(F.col("early_reason").isNotNull()).select(
+        "checkout_id", "user_id", "ts", F.lit(False).alias("accepted"),
+        F.col("early_reason").alias("reason"), F.lit(None).cast(schemas.MONEY).alias("total_amount"))
+    decisions = decided.unionByName(early).withColumn(
+        "order_id", F.when(F.col("accepted"), F.lit(order_id_base) + F.col("checkout_id")))
+    sold = accepted_lines(lines, decisions)
+    _, headers, items = create_orders(lines, decisions, order_id_base, item_id_base)
+    return {"decisions": decisions, "lines": lines, "products": decrement_stock(products, sold),
+            "orders": headers, "order_items": items, "cart_items": purge_purchased(cart_items, sold)}

@@ -226,13 +226,20 @@ def order_history(orders: DataFrame, order_items: DataFrame, products: DataFrame
 
 
 def order_detail(orders: DataFrame, order_items: DataFrame, products: DataFrame,
-                 users: DataFrame, requests: DataFrame) -> DataFrame:
+                 users: DataFrame, requests: DataFrame, check_owner: bool = True) -> DataFrame:
     """Answer ``(requester_id, order_id)`` requests for order pages.
 
-    An order is returned only to its owner, who must have an account; admins
-    get no exception.  Repeated requests are answered once.
+    With ``check_owner`` an order is returned only to its owner, who must
+    have an account; admins get no exception, and repeated requests are
+    answered once.  Without it (the back-office lookup) every requested
+    order that exists is returned with its ``status`` and ``user_id``.
     """
     asked = requests.select("requester_id", "order_id").dropDuplicates()
+    if not check_owner:
+        found = asked.join(orders.select("order_id", "user_id", "total_amount", "order_date", "status"),
+                           "order_id", "inner")
+        return attach_items(found, nested_items(order_items, products, orders=found)).select(
+            "requester_id", "order_id", "user_id", "status", "total_amount", "order_date", "items")
     owned = orders.select("order_id", F.col("user_id").alias("requester_id"), "total_amount", "order_date")
     answered = asked.join(owned, ["order_id", "requester_id"], "inner").select(
         "requester_id", "order_id", "total_amount", "order_date")

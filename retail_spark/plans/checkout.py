@@ -73,35 +73,16 @@ def checkout_batch(spark: SparkSession, base: str, out: str | None = None) -> Da
     """Run every checkout request against saved carts and stock, all-or-nothing.
 
     Writes the next catalog, orders, order items and saved carts, all derived
-    from one checkpointed decision table.  Ids depend only on the input, so a
+    from one written decision table.  Ids depend only on the input, so a
     rerun gives the same outputs.
     """
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "checkout_batch")
-    chosen, empty = choose_lines(t.checkout_selections, t.cart_items, t.products)
-    requests = (t.checkout_selections.groupBy("checkout_id")
-                .agg(F.min("user_id").alias("user_id"), F.min("ts").alias("ts")))
-    requests = ops.first_checkout_per_user(requests)
-    empty_ids = empty.select("checkout_id", F.lit("EMPTY_CART").alias("empty_reason"))
-    requests = requests.join(empty_ids, "checkout_id", "left").withColumn(
-        "early_reason", F.coalesce(F.col("dup_reason"), F.col("empty_reason")))
-    live = requests.where(F.col("early_reason").isNull()).select("checkout_id", "ts")
-    lines = (chosen.join(live, "checkout_id", "inner")
-             .select("checkout_id", "user_id", "ts", "line_seq", "product_id", "quantity",
-                     F.coalesce(F.col("price"), F.lit(0).cast("decimal(10,2)")).alias("price")))
-    lines = write_result(lines, os.path.join(out, "lines"))
-    decided = ops.admit_checkouts(lines, t.products)
-    order_base = max_value(t.shop_orders, "order_id")
-    early = requests.where(F.col("early_reason").isNotNull()).select(
-        "checkout_id", "user_id", "ts", F.lit(False).alias("accepted"),
-        F.col("early_reason").alias("reason"), F.lit(None).cast("decimal(10,2)").alias("total_amount"))
-    decisions = write_result(decided.unionByName(early).withColumn(
-        "order_id", F.when(F.col("accepted"), F.lit(order_base) + F.col("checkout_id"))),
-        os.path.join(out, "decisions"))
-    sold = ops.accepted_lines(lines, decisions)
-    write_table(ops.decrement_stock(t.products, sold), "products", os.path.join(out, "products"))
-    _, headers, items = ops.create_orders(lines, decisions, order_base, max_value(t.order_items, "item_id"))
-    _append(t.shop_orders, headers, "shop_orders", out)
-    _append(t.order_items, items, "order_items", out)
-    write_table(ops.purge_purchased(t.cart_items, sold), "cart_items", os.path.join(out, "cart_items"))
+    result = ops.run_checkouts(t.checkout_selections, t.cart_items, t.products,
+                               max_value(t.shop_orders, "order_id"), max_value(t.order_items, "item_id"))
+    decisions = write_result(result["decisions"], os.path.join(out, "decisions"))
+    write_table(result["products"], "products", os.path.join(out, "products"))
+    _append(t.shop_orders, result["orders"], "shop_orders", out)
+    _append(t.order_items, result["order_items"], "order_items", out)
+    write_table(result["cart_items"], "cart_items", os.path.join(out, "cart_items"))
     return decisions.select("checkout_id", "user_id", "accepted", "reason", "total_amount", "order_id")

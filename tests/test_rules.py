@@ -270,3 +270,24 @@ def test_constraint_audit_lists_each_breach(spark):
     assert ("order_items", "fk", 1, "order_id") in got and ("order_items", "fk", 1, "product_id") in got
     assert ("cart_items", "unique_cart", 1, "user_id,product_id") in got
     assert ("cart_items", "fk", 2, "user_id") in got
+
+
+def test_mixed_cart_feeds_take_the_first_alias(spark):
+    # Made-up client payloads in three shapes.
+    raw = spark.createDataFrame([
+        (1, 9, '{"id": 5, "name": "Oat", "price": "2.5", "img": "a.png"}', "2"),
+        (2, 9, '{"ID": 6, "title": "Rye", "unit_price": 3}', "0"),
+        (3, 9, '{"productId": 7, "productName": "Tea", "photo": "t.png"}', "lots"),
+        (4, 9, '{"id": 8, "ID": 9}', None)],
+        "seq bigint, user_id bigint, product string, quantity string")
+    got = {r.seq: (r.product_id, r.product_name, r.price, r.image, r.quantity)
+           for r in carts.normalize_cart_lines(raw).collect()}
+    assert got == {1: (5, "Oat", D("2.50"), "a.png", 2), 2: (6, "Rye", D("3.00"), None, 1),
+                   3: (7, "Tea", D("0.00"), "t.png", 1), 4: (8, "", D("0.00"), None, 1)}
+
+
+def test_back_office_order_lookup_skips_the_owner_check(spark):
+    o, items, p, users = _report_tables(spark)
+    requests = spark.createDataFrame([(2, 8), (2, 999)], "requester_id bigint, order_id bigint")
+    rows = orders.order_detail(o, items, p, users, requests, check_owner=False).collect()
+    assert [(r.requester_id, r.order_id, r.user_id, r.status, len(r.items)) for r in rows] == [(2, 8, 1, "completed", 2)]

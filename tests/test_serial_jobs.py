@@ -121,3 +121,33 @@ def test_replay_fold_skips_resent_copies(spark):
     lines = out.where("kind = 'line'").collect()
     assert [(r.product_id, r.quantity, r.added_seq) for r in lines] == [(9, 4, 1)]
     assert out.where("kind = 'verdict'").count() == 2
+
+
+def test_checkout_batch_equals_serial_purchase(spark, sf001, scratch):
+    sel = pd.read_parquet(f"{sf001}/checkout_selections.parquet")
+    cart = pd.read_parquet(f"{sf001}/cart_items.parquet")
+    catalog = _products(sf001)
+    first = sel.groupby("user_id").checkout_id.min()
+    rows, early = [], {}
+    for cid, group in sel.groupby("checkout_id"):
+        user = int(group.user_id.min())
+        if cid != first[user]:
+            early[int(cid)] = "DUPLICATE_CHECKOUT"
+            continue
+        ticked = set(int(p) for p in group.product_id.dropna())
+        lines = cart[cart.user_id == user]
+        chosen = lines[lines.product_id.isin(ticked)]
+        if chosen.empty:
+            chosen = lines
+        if chosen.empty:
+            early[int(cid)] = "EMPTY_CART"
+            continue
+        for r in chosen.itertuples():
+            price = catalog[int(r.product_id)][1] if int(r.product_id) in catalog else Decimal("0.00")
+            rows.append({"checkout_id": int(cid), "line_seq": int(r.id), "product_id": int(r.product_id),
+                         "quantity": int(r.quantity), "price": price})
+    want = serial.admit(rows, {k: v[0] for k, v in catalog.items()})
+    want.update({cid: (False, reason, None) for cid, reason in early.items()})
+    got = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
+           for r in checkout.checkout_batch(spark, sf001, out=scratch).collect()}
+    assert got == want
