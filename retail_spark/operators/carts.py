@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_spark import schemas
-from retail_spark.operators.common import max_value
+from retail_spark.operators.common import max_value, running_by_blocks
 from retail_spark.session import ship_package
 
 LINE_KEY = ["user_id", "product_id"]
@@ -414,6 +414,10 @@ def _line_rows(user: int, fold: CartFold) -> list[tuple]:
             for pid, line in fold.lines.items()]
 
 
+#: Width of a ``seq`` block when running maxima are spread over blocks.
+SEQ_BLOCK = 1 << 16
+
+
 def clear_epochs(events: DataFrame) -> DataFrame:
     """Tag each command with its clear epoch and drop the clears.
 
@@ -421,15 +425,19 @@ def clear_epochs(events: DataFrame) -> DataFrame:
     command (-1 if none) and ``last_epoch`` the user's last clear overall.
     Commands of different epochs never interact, so after this every
     ``(user_id, product_id, epoch)`` line can be folded on its own.  Copies
-    of a clear share its ``seq``, so the running maximum ignores them.
+    of a clear share its ``seq``, so the running maximum ignores them.  The
+    running maximum is taken over blocks of ``seq`` and the last clear is an
+    aggregate, so a user sending a large share of all commands is not one
+    task.
     """
     clear_seq = F.when(F.col("action") == "clear", F.col("seq"))
-    so_far = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding,
-                                                                      Window.currentRow)
-    tagged = events.select("*", F.coalesce(F.max(clear_seq).over(so_far), F.lit(-1)).alias("epoch"),
-                           F.coalesce(F.max(clear_seq).over(Window.partitionBy("user_id")),
-                                      F.lit(-1)).alias("last_epoch"))
-    return tagged.where(F.col("action") != "clear")
+    tagged = running_by_blocks(events, "user_id", "seq", {"epoch": ("max", clear_seq)}, SEQ_BLOCK,
+                               inclusive=True)
+    last = events.where(F.col("action") == "clear").groupBy("user_id").agg(F.max("seq").alias("last_epoch"))
+    return (tagged.join(last, "user_id", "left")
+            .select(*events.columns, F.coalesce(F.col("epoch"), F.lit(-1)).alias("epoch"),
+                    F.coalesce(F.col("last_epoch"), F.lit(-1)).alias("last_epoch"))
+            .where(F.col("action") != "clear"))
 
 
 def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFrame | None = None,

@@ -19,8 +19,10 @@ current pass.
 
 Products whose whole demand fits their stock can never reject a line and
 never enter the rounds, so the rounds only touch lines of contended
-products.  The running sums are windows partitioned by product, which
-stream and spill but keep one product in one task.
+products.  Running sums are windows partitioned by product; when one
+product holds very many contended checkouts they are taken over blocks of
+checkout ids instead (see :func:`running_by_blocks`), so a hot product is
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -33,12 +35,17 @@ from pyspark.sql import functions as F
 
 from retail_spark import schemas
 from retail_spark.operators.carts import select_checkout_lines
+from retail_spark.operators.common import running_by_blocks
 from retail_spark.session import job_folder
 from retail_spark.sources.sinks import materialize
 
 MAX_TOTAL = "99999999.99"
 #: Admission rounds planned per written pass.
 ROUNDS_PER_PASS = 6
+#: A contended product with more checkouts than this has its running sums
+#: spread over blocks of ``CHECKOUT_BLOCK`` consecutive checkout ids.
+HOT_PRODUCT_ROWS = 2_000_000
+CHECKOUT_BLOCK = 1 << 16
 
 
 def prescreen_checkouts(lines: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def checkout_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100_000,
-                    rounds_per_pass: int = ROUNDS_PER_PASS) -> DataFrame:
+                    rounds_per_pass: int = ROUNDS_PER_PASS, hot_rows: int = HOT_PRODUCT_ROWS) -> DataFrame:
     """Decide every checkout: ``checkout_id, user_id, ts, accepted, reason, total_amount``.
 
     ``lines`` holds ``checkout_id, user_id, ts, line_seq, product_id,
@@ -101,9 +108,11 @@ def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100
     Products whose total demand fits their stock can never reject a line,
     so only contended products enter the rounds.  Each pass plans
     ``rounds_per_pass`` rounds and writes the state once to the shared
-    checkpoint folder; the loop ends when no checkout is undecided.  The
-    decisions are written too, so every output derived from them sees one
-    decision.
+    checkpoint folder; the loop ends when no checkout is undecided.  When a
+    contended product has more than ``hot_rows`` checkouts, running sums are
+    spread over blocks of checkout ids and each round is written, so that
+    product is not one task.  The decisions are written too, so every
+    output derived from them sees one decision.
     """
     spark = lines.sparkSession
     work = job_folder(spark, "admission")
@@ -115,33 +124,43 @@ def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100
     state = (open_pairs.join(contended, "product_id", "left_semi")
              .select("checkout_id", "product_id", "demand", "stock", "first_line",
                      F.when(F.col("missing"), F.lit("R")).otherwise(F.lit("U")).alias("status")))
+    state = materialize(state, os.path.join(work, "state-initial"))
+    hottest = state.groupBy("product_id").count().agg(F.max("count")).first()[0] or 0
+    split = hottest > hot_rows
+    if split:
+        rounds_per_pass = 1
     rounds = 0
     for step in itertools.count():
-        state = materialize(state, os.path.join(work, f"state-{step}"))
+        if step:
+            state = materialize(state, os.path.join(work, f"state-{step}"))
         if state.where(F.col("status") == "U").limit(1).count() == 0:
             break
         if rounds >= max_rounds:
             raise RuntimeError(f"checkout admission did not settle in {max_rounds} rounds")
         for _ in range(rounds_per_pass):
-            state = _admission_round(state)
+            state = _admission_round(state, split)
         rounds += rounds_per_pass
-    return materialize(_decide(pairs, state), os.path.join(work, "decisions"))
+    return materialize(_decide(pairs, state, split), os.path.join(work, "decisions"))
 
 
-def _earlier_sum(value) -> F.Column:
+def _with_earlier_sums(state: DataFrame, values: dict[str, object], split: bool) -> DataFrame:
+    """Add per-row sums of ``values`` over earlier checkouts of the same product."""
+    if split:
+        return running_by_blocks(state, "product_id", "checkout_id",
+                                 {name: ("sum", expr) for name, expr in values.items()}, CHECKOUT_BLOCK)
     earlier = Window.partitionBy("product_id").orderBy("checkout_id").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    return state.select("*", *[F.coalesce(F.sum(expr).over(earlier), F.lit(0)).alias(name)
+                               for name, expr in values.items()])
 
 
-def _admission_round(state: DataFrame) -> DataFrame:
+def _admission_round(state: DataFrame, split: bool = False) -> DataFrame:
     """One round: decide every checkout the ``lo``/``hi`` bounds settle.
 
     Rejected rows stay in the state but count toward neither bound.
     """
     status = F.col("status")
-    lo = _earlier_sum(F.when(status == "A", F.col("demand")))
-    hi = _earlier_sum(F.when(status != "R", F.col("demand")))
-    bounded = state.select("*", lo.alias("lo"), hi.alias("hi"))
+    bounded = _with_earlier_sums(state, {"lo": F.when(status == "A", F.col("demand")),
+                                         "hi": F.when(status != "R", F.col("demand"))}, split)
     per_checkout = Window.partitionBy("checkout_id")
     undecided = status == "U"
     fail = F.max((undecided & (F.col("lo") + F.col("demand") > F.col("stock"))).cast("int")).over(per_checkout)
@@ -151,11 +170,10 @@ def _admission_round(state: DataFrame) -> DataFrame:
     return bounded.select("checkout_id", "product_id", "demand", "stock", "first_line", new_status.alias("status"))
 
 
-def _decide(pairs: DataFrame, state: DataFrame) -> DataFrame:
+def _decide(pairs: DataFrame, state: DataFrame, split: bool = False) -> DataFrame:
     """Decisions from the settled state: the lowest failing line names the reason."""
-    taken = _earlier_sum(F.when(F.col("status") == "A", F.col("demand")))
-    out_of_stock = (state.select("checkout_id", "first_line", "demand", "stock", "status", taken.alias("taken"))
-                    .where((F.col("status") == "R") & (F.col("taken") + F.col("demand") > F.col("stock")))
+    taken = _with_earlier_sums(state, {"taken": F.when(F.col("status") == "A", F.col("demand"))}, split)
+    out_of_stock = (taken.where((F.col("status") == "R") & (F.col("taken") + F.col("demand") > F.col("stock")))
                     .select("checkout_id", "first_line", F.lit("OUT_OF_STOCK").alias("_r")))
     not_found = (pairs.where(F.col("pre_reason").isNull() & F.col("stock").isNull())
                  .select("checkout_id", "first_line", F.lit("NOT_FOUND").alias("_r")))

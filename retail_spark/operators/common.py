@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,3 +30,38 @@ def first_rows_by_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """Keep, per ``keys``, only the row with the lowest ``order`` value."""
     winner = df.groupBy(*keys).agg(F.min(order).alias("_keep"))
     return (df.join(winner, keys, "inner").where(F.col(order) == F.col("_keep")).drop("_keep"))
+
+
+def running_by_blocks(df: DataFrame, part: str, order: str, values: dict[str, tuple[str, object]],
+                      block_width: int, inclusive: bool = False) -> DataFrame:
+    """Running sums or maxima per ``part`` in ``order``, spread over blocks.
+
+    ``values`` maps an output name to ``(kind, expr)`` with kind ``"sum"``
+    or ``"max"``.  Without ``inclusive`` the current row is left out.
+    Rows are cut into blocks of ``block_width`` consecutive ``order`` values:
+    a window over ``(part, block)`` covers the rows inside a block, and a
+    window over the per-block totals (one row per block) adds everything
+    before the block.  A ``part`` holding a large share of all rows is thus
+    spread over its blocks instead of landing in one task.  ``order`` must
+    be unique within ``part`` when ``inclusive`` is false.
+    """
+    agg = {"sum": F.sum, "max": F.max}
+    blk = F.floor(F.col(order) / F.lit(block_width)).cast("bigint")
+    staged = df.withColumn("_blk", blk)
+    frame_end = Window.currentRow if inclusive else -1
+    inner = Window.partitionBy(part, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+    for name, (kind, expr) in values.items():
+        staged = staged.withColumn(f"_x_{name}", expr).withColumn(f"_in_{name}", agg[kind](f"_x_{name}").over(inner))
+    totals = staged.groupBy(part, "_blk").agg(*[agg[kind](f"_x_{n}").alias(f"_t_{n}")
+                                                for n, (kind, _) in values.items()])
+    before = Window.partitionBy(part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(part, "_blk", *[agg[kind](f"_t_{n}").over(before).alias(f"_b_{n}")
+                                           for n, (kind, _) in values.items()])
+    out = staged.join(totals, [part, "_blk"], "inner")
+    for name, (kind, _) in values.items():
+        if kind == "sum":
+            combined = F.coalesce(F.col(f"_b_{name}"), F.lit(0)) + F.coalesce(F.col(f"_in_{name}"), F.lit(0))
+        else:
+            combined = F.greatest(F.col(f"_b_{name}"), F.col(f"_in_{name}"))
+        out = out.withColumn(name, combined)
+    return out.drop("_blk", *[f"_{k}_{n}" for n in values for k in ("x", "in", "b")])

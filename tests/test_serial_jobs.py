@@ -63,7 +63,8 @@ def test_admit_checkouts_equals_serial_loop(spark, sf001):
     assert got == want
 
 
-def test_admission_on_random_requests_equals_serial_loop(spark):
+def test_admission_on_random_requests_equals_serial_loop(spark, monkeypatch):
+    monkeypatch.setattr(checkout_ops, "CHECKOUT_BLOCK", 8)
     rng = random.Random(7)
     for trial in range(4):
         stock = {p: rng.randint(0, 6) for p in range(1, 6)}
@@ -83,6 +84,9 @@ def test_admission_on_random_requests_equals_serial_loop(spark):
         got = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
                for r in checkout_ops.admit_checkouts(lines, products, rounds_per_pass=2).collect()}
         assert got == want, f"trial {trial}"
+        spread = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
+                  for r in checkout_ops.admit_checkouts(lines, products, hot_rows=0).collect()}
+        assert spread == want, f"trial {trial}, block-spread sums"
 
 
 def test_stock_after_admission_stays_non_negative_and_matches_units(spark, sf001):
