@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from retail_spark.operators import accounts as ops
 from retail_spark.operators.carts import load_carts
 from retail_spark.session import job_folder
-from retail_spark.sources.sinks import write_result, write_table
-from retail_spark.sources.tables import ShopTables
+from retail_spark.sources.sinks import append_rows, write_result, write_table
+from retail_spark.sources.tables import ShopTables, table_path
 
 
 def _kind(t: ShopTables, kind: str) -> DataFrame:
@@ -23,15 +23,19 @@ def validate_registrations(spark: SparkSession, base: str) -> DataFrame:
     return ops.validate_registrations(_kind(ShopTables(spark, base), "register"))
 
 
-def account_registration(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Validate sign-up forms and append valid ones as accounts."""
+def account_registration(spark: SparkSession, base: str, out: str | None = None,
+                         append_in_place: bool = False) -> DataFrame:
+    """Validate sign-up forms and append valid ones as accounts.
+
+    With ``append_in_place`` the accounts are appended to the user table
+    under ``base``; otherwise its next version is written to ``out``.
+    """
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "account_registration")
     outcomes, accounts = ops.register_users(t.shop_users, _kind(t, "register"))
     outcomes = write_result(outcomes, os.path.join(out, "outcomes"))
-    target = os.path.join(out, "shop_users")
-    write_table(t.shop_users, "shop_users", target)
-    write_table(accounts, "shop_users", target, mode="append")
+    append_rows(t.shop_users, accounts, "shop_users", out,
+                table_path(base, "shop_users") if append_in_place else None)
     return outcomes
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from retail_spark.operators import catalog as ops
 from retail_spark.session import job_folder
-from retail_spark.sources.sinks import export_json, write_result, write_table
-from retail_spark.sources.tables import ShopTables
+from retail_spark.sources.sinks import append_rows, export_json, write_result, write_table
+from retail_spark.sources.tables import ShopTables, table_path
 
 
 def list_products(spark: SparkSession, base: str) -> DataFrame:
@@ -69,14 +69,18 @@ def export_catalog_json(spark: SparkSession, base: str, out: str | None = None)
     return ops.list_products(t.products)
 
 
-def catalog_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Type add-product forms, give them new ids and append them to the catalog."""
+def catalog_ingest(spark: SparkSession, base: str, out: str | None = None,
+                   append_in_place: bool = False) -> DataFrame:
+    """Type add-product forms, give them new ids and append them to the catalog.
+
+    With ``append_in_place`` the rows are appended to the catalog under
+    ``base``; otherwise the next catalog version is written to ``out``.
+    """
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "catalog_ingest")
     added = write_result(ops.ingest_products(t.products, t.product_changes), os.path.join(out, "added"))
-    target = os.path.join(out, "products")
-    write_table(t.products, "products", target)
-    write_table(added.select(*ops.PRODUCT_COLUMNS), "products", target, mode="append")
+    append_rows(t.products, added.select(*ops.PRODUCT_COLUMNS), "products", out,
+                table_path(base, "products") if append_in_place else None)
     return added
 
 

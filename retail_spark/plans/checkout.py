@@ -11,8 +11,8 @@ from retail_spark.operators import checkout as ops
 from retail_spark.operators.carts import select_checkout_lines as choose_lines
 from retail_spark.operators.common import max_value
 from retail_spark.session import job_folder
-from retail_spark.sources.sinks import write_result, write_table
-from retail_spark.sources.tables import ShopTables
+from retail_spark.sources.sinks import append_rows, write_result, write_table
+from retail_spark.sources.tables import ShopTables, table_path
 
 
 def _decisions(t: ShopTables) -> DataFrame:
@@ -33,23 +33,26 @@ def decrement_stock(spark: SparkSession, base: str, out: str | None = None) -> D
     return write_table(ops.decrement_stock(t.products, sold), "products", os.path.join(out, "products"))
 
 
-def create_orders(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """One completed order per accepted checkout; append headers and items."""
+def create_orders(spark: SparkSession, base: str, out: str | None = None,
+                  append_in_place: bool = False) -> DataFrame:
+    """One completed order per accepted checkout; append headers and items.
+
+    With ``append_in_place`` the new rows are appended to the orders and
+    order-items tables under ``base``; otherwise next versions go to ``out``.
+    """
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "create_orders")
     rows, headers, items = ops.create_orders(
         t.checkout_lines, _decisions(t), max_value(t.shop_orders, "order_id"),
         max_value(t.order_items, "item_id"))
     rows = write_result(rows, os.path.join(out, "order_rows"))
-    _append(t.shop_orders, headers, "shop_orders", out)
-    _append(t.order_items, items, "order_items", out)
+    append_rows(t.shop_orders, headers, "shop_orders", out, _live(base, "shop_orders", append_in_place))
+    append_rows(t.order_items, items, "order_items", out, _live(base, "order_items", append_in_place))
     return rows
 
 
-def _append(current: DataFrame, new_rows: DataFrame, name: str, out: str) -> DataFrame:
-    target = os.path.join(out, name)
-    write_table(current, name, target)
-    return write_table(new_rows, name, target, mode="append")
+def _live(base: str, name: str, in_place: bool) -> str | None:
+    return table_path(base, name) if in_place else None
 
 
 def select_checkout_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -69,9 +72,13 @@ def purge_purchased_lines(spark: SparkSession, base: str, out: str | None = None
     return write_table(ops.purge_purchased(t.cart_items, sold), "cart_items", os.path.join(out, "cart_items"))
 
 
-def checkout_batch(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def checkout_batch(spark: SparkSession, base: str, out: str | None = None,
+                   append_in_place: bool = False) -> DataFrame:
     """Run every checkout request against saved carts and stock, all-or-nothing.
 
+    With ``append_in_place`` new orders and items are appended to the tables
+    under ``base``; catalog and carts always get next versions under ``out``.
+
     Writes the next catalog, orders, order items and saved carts, all derived
     from one written decision table.  Ids depend only on the input, so a
     rerun gives the same outputs.
@@ -82,7 +89,8 @@ def checkout_batch(spark: SparkSession, base: str, out: str | None = None) -> Da
                                max_value(t.shop_orders, "order_id"), max_value(t.order_items, "item_id"))
     decisions = write_result(result["decisions"], os.path.join(out, "decisions"))
     write_table(result["products"], "products", os.path.join(out, "products"))
-    _append(t.shop_orders, result["orders"], "shop_orders", out)
-    _append(t.order_items, result["order_items"], "order_items", out)
+    append_rows(t.shop_orders, result["orders"], "shop_orders", out, _live(base, "shop_orders", append_in_place))
+    append_rows(t.order_items, result["order_items"], "order_items", out,
+                _live(base, "order_items", append_in_place))
     write_table(result["cart_items"], "cart_items", os.path.join(out, "cart_items"))
     return decisions.select("checkout_id", "user_id", "accepted", "reason", "total_amount", "order_id")

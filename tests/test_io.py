@@ -105,3 +105,16 @@ def test_admin_export_writes_json_with_null_fields(spark, sf001, scratch):
     docs = _json_lines(os.path.join(scratch, "report"))
     assert len(docs) == len(rows)
     assert all(len(d) == 8 for d in docs)
+
+
+def test_appending_jobs_can_append_to_live_tables(spark, sf0001, scratch):
+    from retail_spark.plans import accounts
+    for name in ("products", "product_changes", "shop_users", "account_requests"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    before_products = spark.read.parquet(os.path.join(scratch, "products.parquet")).count()
+    added = catalog.catalog_ingest(spark, scratch, out=os.path.join(scratch, "run1"), append_in_place=True)
+    assert spark.read.parquet(os.path.join(scratch, "products.parquet")).count() == before_products + added.count()
+    before_users = spark.read.parquet(os.path.join(scratch, "shop_users.parquet")).count()
+    outcomes = accounts.account_registration(spark, scratch, out=os.path.join(scratch, "run2"), append_in_place=True)
+    registered = outcomes.where("outcome = 'registered'").count()
+    assert spark.read.parquet(os.path.join(scratch, "shop_users.parquet")).count() == before_users + registered
