@@ -8,7 +8,7 @@ summaries, which merge across partitions in bounded memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_spark import schemas
@@ -129,3 +129,36 @@ def approx_daily_cart_users(events: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
     return (unique.groupBy(F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("commands"),
                  F.approx_count_distinct("user_id", rsd).alias("users_estimate")))
+
+
+def top_products_monthly(orders: DataFrame, order_items: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-selling products of each month by revenue over completed orders.
+
+    Revenue is at purchase-time prices; ties go to the lower product id.
+    Lines are aggregated per month and product before ranking, so the
+    ranking window only sees one row per product and month.
+    """
+    done = _completed(orders).select("order_id", F.trunc("order_date", "month").alias("month"))
+    per = (order_items.join(done, "order_id", "inner").groupBy("month", "product_id")
+           .agg(F.sum("quantity").cast("bigint").alias("units"),
+                F.sum(F.col("quantity") * F.col("price_at_time_of_purchase")).cast(schemas.AMOUNT).alias("revenue"),
+                F.count_distinct("order_id").alias("orders")))
+    rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("revenue"), "product_id"))
+    return (per.select("month", rank.alias("rank"), "product_id", "units", "revenue", "orders")
+            .where(F.col("rank") <= k))
+
+
+def cart_stock_pressure(cart_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per catalog product: units held in saved carts against the stock on hand.
+
+    Carts reserve no stock, so ``oversubscribed`` flags products whose saved
+    units exceed stock: checkouts of some of those carts will be rejected.
+    """
+    held = cart_items.groupBy("product_id").agg(
+        F.sum("quantity").cast("bigint").alias("_units"), F.count_distinct("user_id").alias("_carts"))
+    joined = products.select(F.col("id").alias("product_id"), "product_name",
+                             F.col("quantity").alias("stock")).join(held, "product_id", "left")
+    units = F.coalesce(F.col("_units"), F.lit(0)).cast("bigint")
+    return joined.select("product_id", "product_name", "stock", units.alias("saved_units"),
+                         F.coalesce(F.col("_carts"), F.lit(0)).cast("bigint").alias("carts"),
+                         (units > F.coalesce(F.col("stock"), F.lit(0))).alias("oversubscribed"))

@@ -62,3 +62,15 @@ def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
     t = ShopTables(spark, base)
     return check_constraints({name: getattr(t, name) for name in
                               ["shop_orders", "order_items", "cart_items", "products", "shop_users"]})
+
+
+def top_products_monthly(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Top products of each month by revenue over completed orders."""
+    t = ShopTables(spark, base)
+    return ops.top_products_monthly(t.shop_orders, t.order_items, k)
+
+
+def cart_stock_pressure(spark: SparkSession, base: str) -> DataFrame:
+    """Units held in saved carts against stock, per catalog product."""
+    t = ShopTables(spark, base)
+    return ops.cart_stock_pressure(t.cart_items, t.products)
