@@ -155,3 +155,31 @@ def test_checkout_batch_equals_serial_purchase(spark, sf001, scratch):
     got = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
            for r in checkout.checkout_batch(spark, sf001, out=scratch).collect()}
     assert got == want
+
+
+def test_catalog_maintenance_equals_serial_loop(spark, sf001, scratch):
+    from retail_spark.plans import catalog as catalog_jobs
+    typed = {r.seq: r for r in catalog_jobs.normalize_product_feed(spark, sf001).collect()}
+    forms = pd.read_parquet(f"{sf001}/product_changes.parquet").sort_values("seq")
+    products = pd.read_parquet(f"{sf001}/products.parquet")
+    ordered = set(pd.read_parquet(f"{sf001}/order_items.parquet").product_id.astype(int))
+    cat = {int(r.id): (r.product_name, int(r.quantity), r.price, _none(r.image)) for r in products.itertuples()}
+    deleted, added = set(), []
+    for r in forms.itertuples():
+        pid = None if pd.isna(r.id) else int(r.id)
+        if r.action == "add":
+            t = typed[r.seq]
+            added.append((t.product_name, t.quantity, t.price, t.image))
+        elif r.action == "update" and pid in cat and pid not in deleted:
+            t = typed[r.seq]
+            cat[pid] = (t.product_name, t.quantity, t.price, t.image)
+        elif r.action == "delete" and pid in cat and pid not in deleted and pid not in ordered:
+            deleted.add(pid)
+    want_known = {k: v for k, v in cat.items() if k not in deleted}
+    rows = catalog_jobs.catalog_maintenance(spark, sf001, out=scratch).collect()
+    got_known = {r.id: (r.product_name, r.quantity, r.price, r.image) for r in rows if r.id in cat}
+    got_added = sorted(((r.product_name or ""), r.quantity, r.price, r.image or "") for r in rows if r.id not in cat)
+    assert got_known == want_known
+    assert got_added == sorted(((n or ""), q, p, i or "") for n, q, p, i in added)
+    carts = spark.read.parquet(f"{scratch}/cart_items")
+    assert carts.where(carts.product_id.isin(list(deleted) or [-1])).count() == 0
