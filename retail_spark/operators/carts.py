@@ -19,7 +19,7 @@ from decimal import Decimal
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -441,12 +441,13 @@ def clear_epochs(events: DataFrame) -> DataFrame:
 
 
 def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFrame | None = None,
-                     emit_lines: bool = True, emit_verdicts: bool = True) -> DataFrame:
+                     emit_lines: bool = True, emit_verdicts: bool = True, has_clears: bool = True) -> DataFrame:
     """Replay cart commands in ``seq`` order (rows shaped as :data:`FOLD_OUTPUT`).
 
     ``start_lines`` (``user_id, product_id, quantity``) seed the lines
     before the first command.  Clears split each user's log into epochs
-    (:func:`clear_epochs`); within an epoch lines are independent, so the
+    (:func:`clear_epochs`; skipped with ``has_clears=False`` when the log
+    holds no clears); within an epoch lines are independent, so the
     fold is hash-partitioned by line, not by user, and a user with very
     many commands is spread over many tasks.  Each task streams its sorted
     lines through :class:`CartFold`, holding one line in memory.
@@ -459,7 +460,11 @@ def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFr
         log = log.unionByName(start_lines.select(
             "user_id", F.lit(-1).cast("bigint").alias("seq"), F.lit("start").alias("action"),
             "product_id", F.col("quantity").cast("int").alias("quantity")))
-    log = clear_epochs(log)
+    if has_clears:
+        log = clear_epochs(log)
+    else:
+        log = log.where(F.col("action") != "clear").withColumns(
+            {"epoch": F.lit(-1).cast("bigint"), "last_epoch": F.lit(-1).cast("bigint")})
     line = ["user_id", "product_id", "epoch"]
     stream = (log.join(catalog, "product_id", "left")
               .select(*line, "last_epoch", "seq", "action", "quantity", "stock", "price", "product_name")
@@ -471,7 +476,7 @@ def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFr
 def add_to_carts(lines: DataFrame, events: DataFrame, products: DataFrame) -> DataFrame:
     """Apply add commands in ``seq`` order to the saved carts; one verdict per add."""
     adds = events.where(F.col("action") == "add")
-    verdicts = fold_cart_events(adds, products, start_lines=lines, emit_lines=False)
+    verdicts = fold_cart_events(adds, products, start_lines=lines, emit_lines=False, has_clears=False)
     return verdicts.select("seq", "user_id", "product_id", "accepted", "reason",
                            F.col("quantity").alias("line_quantity"))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retail_spark.operators import checkout as ops
 from retail_spark.operators.carts import select_checkout_lines as choose_lines

@@ -4,7 +4,6 @@ import datetime as dt
 import hashlib
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from retail_spark import schemas
 from retail_spark.operators import accounts, carts, catalog, checkout, orders
