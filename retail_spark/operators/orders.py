@@ -49,7 +49,7 @@ def _bound(value: str, end: bool) -> tuple[Column, bool]:
         day = dt.date.fromisoformat(value)
         if end:
             day = day + dt.timedelta(days=1)
-        return F.lit(dt.datetime(day.year, day.month, day.day)).cast("timestamp_ntz"), end
+        return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz"), end
     return F.lit(value).cast("timestamp_ntz"), False
 
 

@@ -70,7 +70,8 @@ def check_documents(docs: DataFrame) -> DataFrame:
     items_arr = F.try_variant_get(v, "$.items", "array<variant>")
     date_text = F.try_variant_get(v, "$.order_date", "string")
     total = F.round(F.try_variant_get(v, "$.total_amount", "decimal(38,10)"), 2).try_cast(schemas.MONEY)
-    order_date = date_text.try_cast("timestamp").cast("timestamp_ntz")
+    instant = date_text.try_cast("timestamp")
+    order_date = F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
     reason = (F.when(v.isNull(), F.lit("unparsable"))
               .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_an_object"))
               .when(~F.coalesce(_is_integer(id_v), F.lit(False))
