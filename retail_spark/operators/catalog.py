@@ -52,7 +52,7 @@ def lookup_products(keys: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def normalize_product_forms(changes: DataFrame) -> DataFrame:
-    """Type raw add/update forms into catalog fields.
+    """Type raw admin product forms into catalog fields.
 
     ``quantity`` is the leading integer (else 0), ``price`` the leading
     decimal rounded to cents (else 0.00).  ``image`` is the upload if
@@ -129,9 +129,9 @@ def maintain_catalog(products: DataFrame, order_items: DataFrame, cart_items: Da
     before that delete.  Adds get new ids and are never touched by later
     forms (form ids cannot reach new ids).
 
-    Returns ``products``, ``cart_items``, ``refused`` (deletes of ordered
-    products) and ``ignored`` (updates and deletes of null, unknown or
-    already deleted ids).
+    Returns ``products``, ``cart_items``, ``refused`` (deletes of products
+    that were ever ordered, as the delete job refuses them) and ``ignored``
+    (other updates and deletes of null, unknown or already deleted ids).
     """
     base = new_product_id_base(products, changes) if id_base is None else id_base
     catalog = products.select(*PRODUCT_COLUMNS)
@@ -146,10 +146,10 @@ def maintain_catalog(products: DataFrame, order_items: DataFrame, cart_items: Da
     edits = edits.join(removal, "id", "left")
     live = F.col("_deleted_at").isNull() | (F.col("seq") < F.col("_deleted_at"))
     after_delete = F.col("_known") & ~live
-    refused = (edits.where((F.col("action") == "delete") & F.col("_known") & F.col("_ordered"))
-               .select("seq", "id", F.lit("ordered").alias("reason")))
-    ignored = edits.where(~F.col("_known") | (after_delete & ~((F.col("action") == "delete")
-                                                               & (F.col("seq") == F.col("_deleted_at")))))
+    is_refused = (F.col("action") == "delete") & F.col("_ordered")
+    refused = edits.where(is_refused).select("seq", "id", F.lit("ordered").alias("reason"))
+    ignored = edits.where(~is_refused & (~F.col("_known") | (after_delete & ~(
+        (F.col("action") == "delete") & (F.col("seq") == F.col("_deleted_at"))))))
     ignored = ignored.select("seq", "id", "action", F.when(F.col("id").isNull(), F.lit("missing_id"))
                              .when(~F.col("_known"), F.lit("unknown_id"))
                              .otherwise(F.lit("deleted_id")).alias("reason"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retail_spark.operators import catalog as ops
 from retail_spark.session import job_folder
@@ -36,9 +35,8 @@ def lookup_products(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalize_product_feed(spark: SparkSession, base: str) -> DataFrame:
-    """Type every raw add and update form into catalog fields."""
-    changes = ShopTables(spark, base).product_changes
-    forms = changes.where(F.col("action").isin("add", "update"))
+    """Type every raw admin product form into catalog fields, one row per form."""
+    forms = ShopTables(spark, base).product_changes
     return ops.normalize_product_forms(forms).select(
         "seq", "action", "id", "product_name", "quantity", "price", "image")
 

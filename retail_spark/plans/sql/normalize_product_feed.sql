@@ -1,4 +1,4 @@
--- Raw add/update forms typed as the shop parses them: leading integer, leading decimal
+-- Every raw admin product form typed as the shop parses them: leading integer, leading decimal
 -- rounded half away from zero to cents, and the upload image (else the current one for updates).
 SELECT seq, action, id, name AS product_name,
        coalesce(TRY_CAST(nullif(regexp_extract(quantity, '^[\s\x{0B}\p{Zs}\x{FEFF}\x{2028}\x{2029}]*([+-]?[0-9]+)', 1), '') AS INTEGER), 0) AS quantity,
@@ -9,4 +9,3 @@ SELECT seq, action, id, name AS product_name,
        CASE WHEN action = 'update' THEN coalesce(nullif(image, ''), nullif(current_image, ''))
             ELSE nullif(image, '') END AS image
 FROM product_changes
-WHERE action IN ('add', 'update')
