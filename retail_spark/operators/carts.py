@@ -377,9 +377,9 @@ def _fold_partitions(emit_lines: bool, emit_verdicts: bool):
         key, fold, last_seq, keep = None, CartFold(), None, False
         for pdf in batches:
             out: list[tuple] = []
-            for user_id, product_id, epoch, last_epoch, seq, action, quantity, stock, price, name in zip(
-                    pdf["user_id"], pdf["product_id"], pdf["epoch"], pdf["last_epoch"], pdf["seq"],
-                    pdf["action"], pdf["quantity"], pdf["stock"], pdf["price"], pdf["product_name"]):
+            columns = [pdf[c].tolist() for c in ("user_id", "product_id", "epoch", "last_epoch", "seq",
+                                                 "action", "quantity", "stock", "price", "product_name")]
+            for user_id, product_id, epoch, last_epoch, seq, action, quantity, stock, price, name in zip(*columns):
                 pid = _none(product_id)
                 pid = int(pid) if pid is not None else None
                 line_key = (int(user_id), pid, int(epoch))

@@ -16,6 +16,7 @@ import os
 from decimal import Decimal
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,11 +63,13 @@ def _save(state: GroupState, last_seq: int, late: int, fold: CartFold) -> None:
 def fold_user_commands(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Apply one user's new commands in ``seq`` order and emit the user's cart."""
     user_id = int(key[0])
-    batch = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
+    parts = list(chunks)
+    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    order = np.argsort(batch["seq"].to_numpy(), kind="stable")
+    columns = [batch[c].take(order).tolist()
+               for c in ("seq", "action", "product_id", "quantity", "stock", "price", "product_name")]
     last_seq, late, fold = _load(state)
-    for seq, action, product_id, quantity, stock, price, name in zip(
-            batch["seq"], batch["action"], batch["product_id"], batch["quantity"], batch["stock"],
-            batch["price"], batch["product_name"]):
+    for seq, action, product_id, quantity, stock, price, name in zip(*columns):
         seq = int(seq)
         if seq <= last_seq:
             late += 1
