@@ -75,11 +75,16 @@ def cart_counts(users: DataFrame, cart_items: DataFrame) -> DataFrame:
 
 
 def _checkout_requests(selections: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(checkout_id, user_id, ts)`` per request and its distinct ticked products."""
+    """``(checkout_id, user_id, ts)`` per request and its distinct ticked products.
+
+    A request belongs to the lowest user id on its rows; its ticks are
+    matched against that user's cart.
+    """
     requests = selections.groupBy("checkout_id").agg(F.min("user_id").alias("user_id"),
                                                      F.min("ts").alias("ts"))
     ticks = (selections.where(F.col("product_id").isNotNull())
-             .select("checkout_id", "user_id", "product_id").distinct())
+             .select("checkout_id", "product_id").distinct()
+             .join(requests.select("checkout_id", "user_id"), "checkout_id", "inner"))
     return requests, ticks
 
 

@@ -1,9 +1,11 @@
 """Order-dependent jobs equal a plain serial loop over the same requests."""
 
+import os
 import random
 from decimal import Decimal
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 import serial
@@ -30,7 +32,16 @@ def _events(base):
              "quantity": None if pd.isna(r.quantity) else int(r.quantity)} for r in df.itertuples()]
 
 
-def test_cart_command_replay_equals_serial_loop(spark, sf001):
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    base = os.path.join(data_root, request.param)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {request.param} tables")
+    return base
+
+
+def test_cart_command_replay_equals_serial_loop(spark, tables):
+    sf001 = tables
     lines, verdicts = serial.replay(_events(sf001), _products(sf001))
     got = {(r.user_id, r.product_id): (r.quantity, r.price, r.product_name, r.added_seq)
            for r in carts.cart_command_replay(spark, sf001).collect()}
@@ -38,7 +49,8 @@ def test_cart_command_replay_equals_serial_loop(spark, sf001):
     assert got == want
 
 
-def test_add_to_carts_equals_serial_loop(spark, sf001):
+def test_add_to_carts_equals_serial_loop(spark, tables):
+    sf001 = tables
     items = pd.read_parquet(f"{sf001}/cart_items.parquet").sort_values("id")
     start = {}
     for r in items.itertuples():
@@ -56,7 +68,8 @@ def _admission_reference(base):
     return serial.admit(rows, stock)
 
 
-def test_admit_checkouts_equals_serial_loop(spark, sf001):
+def test_admit_checkouts_equals_serial_loop(spark, tables):
+    sf001 = tables
     want = _admission_reference(sf001)
     got = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
            for r in checkout.admit_checkouts(spark, sf001).collect()}
@@ -127,11 +140,13 @@ def test_replay_fold_skips_resent_copies(spark):
     assert out.where("kind = 'verdict'").count() == 2
 
 
-def test_checkout_batch_equals_serial_purchase(spark, sf001, scratch):
+def test_checkout_batch_equals_serial_purchase(spark, tables, scratch):
+    sf001 = tables
     sel = pd.read_parquet(f"{sf001}/checkout_selections.parquet")
     cart = pd.read_parquet(f"{sf001}/cart_items.parquet")
     catalog = _products(sf001)
-    first = sel.groupby("user_id").checkout_id.min()
+    owner = sel.groupby("checkout_id").user_id.min()
+    first = owner.reset_index().groupby("user_id").checkout_id.min()
     rows, early = [], {}
     for cid, group in sel.groupby("checkout_id"):
         user = int(group.user_id.min())
@@ -157,7 +172,8 @@ def test_checkout_batch_equals_serial_purchase(spark, sf001, scratch):
     assert got == want
 
 
-def test_catalog_maintenance_equals_serial_loop(spark, sf001, scratch):
+def test_catalog_maintenance_equals_serial_loop(spark, tables, scratch):
+    sf001 = tables
     from retail_spark.plans import catalog as catalog_jobs
     typed = {r.seq: r for r in catalog_jobs.normalize_product_feed(spark, sf001).collect()}
     forms = pd.read_parquet(f"{sf001}/product_changes.parquet").sort_values("seq")
