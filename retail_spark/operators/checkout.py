@@ -215,9 +215,9 @@ def create_orders(lines: DataFrame, decisions: DataFrame, order_id_base: int,
     where ``order_rows`` is one row per purchased line with its header.
     """
     ok = decisions.where(F.col("accepted")).select(
-        "checkout_id", F.col("ts").alias("order_date"), "total_amount",
+        "checkout_id", "user_id", F.col("ts").alias("order_date"), "total_amount",
         (F.lit(order_id_base) + F.col("checkout_id")).alias("order_id"))
-    rows = lines.join(ok, "checkout_id", "inner").select(
+    rows = lines.drop("user_id").join(ok, "checkout_id", "inner").select(
         "line_seq", "checkout_id", "order_id", "user_id", "order_date",
         F.lit("completed").alias("status"), "total_amount", "product_id", "quantity", "price")
     headers = (decisions.where(F.col("accepted")).select(
