@@ -2,8 +2,9 @@
 
 Parquet enforces no keys, so the database's declared rules are checked as
 queries: repeated primary keys, the saved-cart unique pair, required columns
-and foreign keys.  Each rule is an aggregate or an anti join; all rules of
-all five tables are unioned into one result in one job.
+and foreign keys.  Each rule is an aggregate or an anti join; the
+required-column rule reads each table once and lists every null column of
+a row.  All rules of all five tables are unioned into one result in one job.
 """
 
 from __future__ import annotations
@@ -51,10 +52,13 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     repeated = carts.join(pair, ["user_id", "product_id"], "left_semi")
     parts.append(_rows(repeated, "cart_items", "unique_cart", F.col("id"), "user_id,product_id"))
     for table, columns in REQUIRED.items():
-        first = tables[table].columns[0]
-        for column in columns:
-            parts.append(_rows(tables[table].where(F.col(column).isNull()), table, "not_null",
-                               F.col(first), column))
+        df = tables[table]
+        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+        null_names = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]),
+                              lambda name: name.isNotNull())
+        breaches = df.where(any_null).select(F.col(df.columns[0]).alias("_row"), F.explode(null_names).alias("_col"))
+        parts.append(breaches.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"),
+                                     F.col("_row").cast("bigint").alias("row_id"), F.col("_col").alias("detail")))
     for table, column, parent, parent_key in FOREIGN_KEYS:
         child = tables[table]
         keys = tables[parent].select(F.col(parent_key).alias(column))
