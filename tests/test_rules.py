@@ -1,4 +1,7 @@
-"""Shop rules on small hand-built tables, including odd rows."""
+"""Shop rules on small hand-built tables, including odd rows.
+
+All names, e-mail addresses, passwords and orders below are made up for the tests.
+"""
 
 import datetime as dt
 import hashlib
