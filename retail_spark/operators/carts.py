@@ -15,6 +15,7 @@ and are skipped there, so no separate shuffle removes them.
 
 from __future__ import annotations
 
+import sys
 from decimal import Decimal
 from typing import Iterator
 
@@ -25,10 +26,12 @@ from pyspark.sql import types as T
 
 from retail_spark import schemas
 from retail_spark.operators.common import max_value, running_by_blocks
-from retail_spark.session import ship_package
+from retail_spark.session import pickle_by_value
 
 LINE_KEY = ["user_id", "product_id"]
 
+pickle_by_value(sys.modules[__name__])
+
 
 # --------------------------------------------------------------------------- saved carts
 
@@ -457,7 +460,6 @@ def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFr
     many commands is spread over many tasks.  Each task streams its sorted
     lines through :class:`CartFold`, holding one line in memory.
     """
-    ship_package(events.sparkSession)
     catalog = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"),
                               "price", "product_name")
     log = events.select("user_id", "seq", "action", "product_id", "quantity")

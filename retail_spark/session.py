@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import uuid
+from types import ModuleType
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC wall clock for the zone-less shop times,
@@ -71,24 +72,12 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(root, "jobs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[str] = set()
+def pickle_by_value(module: ModuleType) -> None:
+    """Ship this module's code to Python workers inside the tasks that use it.
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, as ``--py-files`` would.
-
-    Only the operators that run Python on executors (the cart fold and the
-    streaming cart state) need it.  The package is zipped once per
-    application on the driver and handed to ``addPyFile``, which distributes
-    it to every executor, including ones started later.
+    Functions that run on executors (the cart fold, the live-cart state) are
+    pickled together with their code instead of by import path, so
+    executors need no installed copy of this package and nothing is staged
+    in any folder.
     """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="retail-spark-pyfiles-")
-    archive = shutil.make_archive(os.path.join(staging, "retail_spark"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="retail_spark")
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    cloudpickle.register_pickle_by_value(module)

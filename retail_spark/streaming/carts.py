@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from decimal import Decimal
 from typing import Iterator
 
@@ -25,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from retail_spark import schemas
 from retail_spark.operators.carts import CartFold, _none
-from retail_spark.session import ship_package
+from retail_spark.session import pickle_by_value
 from retail_spark.streaming import read_log
 
 SNAPSHOT = T.StructType([
@@ -38,6 +39,8 @@ SNAPSHOT = T.StructType([
     T.StructField("last_seq", T.LongType()),
     T.StructField("late", T.LongType()),
 ])
+pickle_by_value(sys.modules[__name__])
+
 STATE = T.StructType([
     T.StructField("last_seq", T.LongType()),
     T.StructField("late", T.LongType()),
@@ -87,7 +90,6 @@ def fold_user_commands(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupS
 
 def cart_snapshots(events: DataFrame, products: DataFrame) -> DataFrame:
     """Streaming per-user cart snapshots from a stream of cart commands."""
-    ship_package(events.sparkSession)
     catalog = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"),
                               "price", "product_name")
     enriched = events.join(catalog, "product_id", "left").select(
