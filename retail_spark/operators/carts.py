@@ -251,11 +251,6 @@ def dedupe_events(events: DataFrame) -> DataFrame:
             .select("seq", *cols, "copies"))
 
 
-def add_quantity(col) -> F.Column:
-    """An add's quantity: null or 0 means 1."""
-    return F.when(col.isNull() | (col == 0), F.lit(1)).otherwise(col)
-
-
 def upsert_cart_items(cart_items: DataFrame, events: DataFrame, users: DataFrame,
                       products: DataFrame, id_base: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Write absolute quantities into saved carts; returns ``(next_cart_items, rejected)``.
@@ -307,7 +302,8 @@ FOLD_OUTPUT = T.StructType([
 _OUT_COLS = [f.name for f in FOLD_OUTPUT.fields]
 
 
-def _none(x):
+def missing_to_none(x):
+    """Pandas missing values (NaN, NA) become ``None``; other values pass through."""
     return None if x is None or (isinstance(x, float) and x != x) or x is pd.NA else x
 
 
@@ -388,7 +384,7 @@ def _fold_partitions(emit_lines: bool, emit_verdicts: bool):
             columns = [pdf[c].tolist() for c in ("user_id", "product_id", "epoch", "last_epoch", "seq",
                                                  "action", "quantity", "stock", "price", "product_name")]
             for user_id, product_id, epoch, last_epoch, seq, action, quantity, stock, price, name in zip(*columns):
-                pid = _none(product_id)
+                pid = missing_to_none(product_id)
                 pid = int(pid) if pid is not None else None
                 line_key = (int(user_id), pid, int(epoch))
                 if line_key != key:
@@ -399,10 +395,10 @@ def _fold_partitions(emit_lines: bool, emit_verdicts: bool):
                 if seq == last_seq and action != "start":
                     continue  # a resent copy of the command just applied
                 last_seq = seq
-                qty, stk = _none(quantity), _none(stock)
+                qty, stk = missing_to_none(quantity), missing_to_none(stock)
                 qty = int(qty) if qty is not None else None
                 stk = int(stk) if stk is not None else None
-                verdict = fold.apply(action, pid, qty, stk, _none(price), _none(name), seq)
+                verdict = fold.apply(action, pid, qty, stk, missing_to_none(price), missing_to_none(name), seq)
                 if verdict is not None and emit_verdicts:
                     accepted, reason, line_q = verdict
                     out.append(("verdict", line_key[0], pid, seq, accepted, reason, line_q, None, None, None))

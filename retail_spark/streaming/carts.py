@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from retail_spark import schemas
-from retail_spark.operators.carts import CartFold, _none
+from retail_spark.operators.carts import CartFold, missing_to_none
 from retail_spark.session import pickle_by_value
 from retail_spark.streaming import read_log
 
@@ -78,9 +78,9 @@ def fold_user_commands(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupS
             late += 1
             continue
         last_seq = seq
-        pid, qty, stk = _none(product_id), _none(quantity), _none(stock)
+        pid, qty, stk = missing_to_none(product_id), missing_to_none(quantity), missing_to_none(stock)
         fold.apply(action, int(pid) if pid is not None else None, int(qty) if qty is not None else None,
-                   int(stk) if stk is not None else None, _none(price), _none(name), seq)
+                   int(stk) if stk is not None else None, missing_to_none(price), missing_to_none(name), seq)
     _save(state, last_seq, late, fold)
     rows = [(user_id, pid, int(v[0]), v[1], v[2], v[3], last_seq, late) for pid, v in fold.lines.items()]
     if not rows:
