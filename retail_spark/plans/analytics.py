@@ -1,4 +1,4 @@
-"""Dashboard, audit and approximate-count jobs."""
+"""Dashboard, audit and approximate-count jobs over the shop tables."""
 
 from __future__ import annotations
 
@@ -11,54 +11,65 @@ from retail_spark.sources.tables import ShopTables
 
 
 def order_total_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose stored total differs from the sum of their lines."""
     t = ShopTables(spark, base)
     return ops.order_total_audit(t.shop_orders, t.order_items)
 
 
 def product_sales_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Units, revenue and orders per product and day over completed orders."""
     t = ShopTables(spark, base)
     return ops.product_sales_daily(t.shop_orders, t.order_items)
 
 
 def customer_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Orders placed, completed spend and latest order date per account."""
     t = ShopTables(spark, base)
     return ops.customer_spend(t.shop_users, t.shop_orders)
 
 
 def order_status_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Order counts and stored amounts per day and status, for the admin dashboard."""
     return ops.order_status_daily(ShopTables(spark, base).shop_orders)
 
 
 def checkout_price_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Checkout lines whose cart price differs from today's catalog price."""
     t = ShopTables(spark, base)
     return ops.checkout_price_drift(t.checkout_lines, t.products)
 
 
 def checkout_rejection_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted and rejected checkouts per day and reason, with their amounts."""
     t = ShopTables(spark, base)
     decisions = admit_checkouts(t.checkout_lines, t.products)
     return ops.checkout_rejection_summary(decisions, t.checkout_lines)
 
 
 def product_cart_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Add-to-cart demand per product against the stock on hand."""
     t = ShopTables(spark, base)
     return ops.product_cart_demand(t.cart_events, t.products)
 
 
 def approx_buyers_per_product(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct registered buyers per product."""
     t = ShopTables(spark, base)
     return ops.approx_buyers_per_product(t.shop_orders, t.order_items)
 
 
 def order_value_percentiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of completed order totals per month."""
     return ops.order_value_percentiles(ShopTables(spark, base).shop_orders)
 
 
 def approx_daily_cart_users(spark: SparkSession, base: str) -> DataFrame:
+    """Commands and approximate distinct users per day of the cart log."""
     return ops.approx_daily_cart_users(ShopTables(spark, base).cart_events)
 
 
 def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the five shop tables that break a key, uniqueness, not-null or foreign-key rule."""
     t = ShopTables(spark, base)
     return check_constraints({name: getattr(t, name) for name in
                               ["shop_orders", "order_items", "cart_items", "products", "shop_users"]})
