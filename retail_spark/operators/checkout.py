@@ -15,7 +15,9 @@ pass.  The earliest undecided checkout always has ``lo == hi``, so every
 round decides at least one checkout and usually very many.  A few rounds
 are planned together and their state is written to the shared checkpoint
 folder, which cuts the lineage and lets a lost executor recompute only the
-current pass.
+current pass.  Between passes the state is compacted to the undecided
+frontier of each product (:func:`_compact`), so later rounds touch only the
+rows still in play.
 
 Products whose whole demand fits their stock can never reject a line and
 never enter the rounds, so the rounds only touch lines of contended
@@ -46,6 +48,8 @@ ROUNDS_PER_PASS = 6
 #: spread over blocks of ``CHECKOUT_BLOCK`` consecutive checkout ids.
 HOT_PRODUCT_ROWS = 2_000_000
 CHECKOUT_BLOCK = 1 << 16
+#: Compact the admission state between passes once it has more rows than this.
+COMPACT_ROWS = 1_000_000
 
 
 def prescreen_checkouts(lines: DataFrame) -> DataFrame:
@@ -95,7 +99,8 @@ def checkout_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100_000,
-                    rounds_per_pass: int = ROUNDS_PER_PASS, hot_rows: int = HOT_PRODUCT_ROWS) -> DataFrame:
+                    rounds_per_pass: int = ROUNDS_PER_PASS, hot_rows: int = HOT_PRODUCT_ROWS,
+                    compact_rows: int = COMPACT_ROWS) -> DataFrame:
     """Decide every checkout: ``checkout_id, user_id, ts, accepted, reason, total_amount``.
 
     ``lines`` holds ``checkout_id, user_id, ts, line_seq, product_id,
@@ -108,7 +113,9 @@ def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100
     Products whose total demand fits their stock can never reject a line,
     so only contended products enter the rounds.  Each pass plans
     ``rounds_per_pass`` rounds and writes the state once to the shared
-    checkpoint folder; the loop ends when no checkout is undecided.  When a
+    checkpoint folder; the loop ends when no checkout is undecided.  A state
+    of more than ``compact_rows`` rows is compacted to the undecided frontier
+    between passes.  When a
     contended product has more than ``hot_rows`` checkouts, running sums are
     spread over blocks of checkout ids and each round is written, so that
     product is not one task.  The decisions are written too, so every
@@ -129,10 +136,13 @@ def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100
     split = hottest > hot_rows
     if split:
         rounds_per_pass = 1
-    rounds = 0
+    rounds, settled = 0, []
     for step in itertools.count():
         if step:
             state = materialize(state, os.path.join(work, f"state-{step}"))
+            if state.count() > compact_rows:
+                state, done = _compact(state)
+                settled.append(done)
         if state.where(F.col("status") == "U").limit(1).count() == 0:
             break
         if rounds >= max_rounds:
@@ -140,7 +150,34 @@ def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100
         for _ in range(rounds_per_pass):
             state = _admission_round(state, split)
         rounds += rounds_per_pass
-    return materialize(_decide(pairs, state, split), os.path.join(work, "decisions"))
+    final = state.where(F.col("checkout_id") >= 0)
+    for done in settled:
+        final = final.unionByName(done)
+    return materialize(_decide(pairs, final, split), os.path.join(work, "decisions"))
+
+
+def _compact(state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the state into the rows later rounds need and rows that are settled.
+
+    Later rounds only look at a product from its first undecided checkout
+    on; everything before it counts only through the units it accepted.
+    Those rows, and all rows of products with nothing undecided, are set
+    aside (returned second) and replaced, per product still active, by one
+    offset row: status ``A``, the accepted units, and a negative checkout id
+    that sorts first and belongs to no real checkout.
+    """
+    first_open = (state.where(F.col("status") == "U").groupBy("product_id")
+                  .agg(F.min("checkout_id").alias("_first_open")))
+    tagged = state.join(first_open, "product_id", "left")
+    before = F.col("_first_open").isNull() | (F.col("checkout_id") < F.col("_first_open"))
+    cols = ["checkout_id", "product_id", "demand", "stock", "first_line", "status"]
+    done = tagged.where(before & (F.col("checkout_id") >= 0)).select(*cols)
+    active = tagged.where(~before).select(*cols)
+    offsets = (tagged.where(before & F.col("_first_open").isNotNull() & (F.col("status") == "A"))
+               .groupBy("product_id").agg(F.sum("demand").alias("demand"), F.min("stock").alias("stock"))
+               .select((-F.col("product_id") - 1).alias("checkout_id"), "product_id", "demand", "stock",
+                       F.lit(None).cast("bigint").alias("first_line"), F.lit("A").alias("status")))
+    return active.unionByName(offsets), done
 
 
 def _with_earlier_sums(state: DataFrame, values: dict[str, object], split: bool) -> DataFrame:

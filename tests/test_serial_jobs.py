@@ -74,6 +74,11 @@ def test_admit_checkouts_equals_serial_loop(spark, tables):
     got = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
            for r in checkout.admit_checkouts(spark, sf001).collect()}
     assert got == want
+    t = ShopTables(spark, sf001)
+    compacted = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
+                 for r in checkout_ops.admit_checkouts(t.checkout_lines, t.products, rounds_per_pass=2,
+                                                      compact_rows=0).collect()}
+    assert compacted == want
 
 
 def test_admission_on_random_requests_equals_serial_loop(spark, monkeypatch):
@@ -100,6 +105,10 @@ def test_admission_on_random_requests_equals_serial_loop(spark, monkeypatch):
         spread = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
                   for r in checkout_ops.admit_checkouts(lines, products, hot_rows=0).collect()}
         assert spread == want, f"trial {trial}, block-spread sums"
+        compacted = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
+                     for r in checkout_ops.admit_checkouts(lines, products, rounds_per_pass=1,
+                                                          compact_rows=0).collect()}
+        assert compacted == want, f"trial {trial}, compacted state"
 
 
 def test_stock_after_admission_stays_non_negative_and_matches_units(spark, sf001):
