@@ -476,14 +476,66 @@ def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFr
     return stream.mapInPandas(_fold_partitions(emit_lines, emit_verdicts), FOLD_OUTPUT)
 
 
-def add_to_carts(lines: DataFrame, events: DataFrame, products: DataFrame) -> DataFrame:
-    """Apply add commands in ``seq`` order to the saved carts; one verdict per add."""
+#: A cart line with more add commands than this is decided by admission
+#: rounds instead of the per-line fold.
+HOT_LINE_ROWS = 2_000_000
+
+
+def add_to_carts(lines: DataFrame, events: DataFrame, products: DataFrame,
+                 hot_line_rows: int = HOT_LINE_ROWS) -> DataFrame:
+    """Apply add commands in ``seq`` order to the saved carts; one verdict per add.
+
+    Adds alone never interact across lines, and on one line an add is
+    accepted while the line still fits stock -- the same rule as checkout
+    admission with one product per checkout.  Normally each line is folded
+    in one task; when some line has more than ``hot_line_rows`` adds, all
+    adds are decided by the admission rounds instead, whose running sums
+    are spread over blocks, so no line is one task.
+    """
     adds = events.where(F.col("action") == "add")
+    hottest = adds.groupBy(*LINE_KEY).count().agg(F.max("count")).first()[0] or 0
+    if hottest > hot_line_rows:
+        return _add_to_carts_by_admission(lines, adds, products)
     verdicts = fold_cart_events(adds, products, start_lines=lines, emit_lines=False, has_clears=False)
     return verdicts.select("seq", "user_id", "product_id", "accepted", "reason",
                            F.col("quantity").alias("line_quantity"))
 
 
+def _add_to_carts_by_admission(lines: DataFrame, adds: DataFrame, products: DataFrame) -> DataFrame:
+    """Adds as one-line checkouts: the line's room is stock minus its saved quantity.
+
+    An add without a product gets a key of its own that no stock row
+    matches, so it is rejected ``NOT_FOUND``.
+    """
+    # Imported here: the checkout module itself builds on this one.
+    from retail_spark.operators.checkout import admit_checkouts
+
+    unique = adds.groupBy("seq").agg(*[F.any_value(c).alias(c) for c in ("user_id", "product_id", "quantity")])
+    q = F.col("quantity")
+    line = F.concat_ws(":", F.col("user_id").cast("string"), F.col("product_id").cast("string"))
+    requests = unique.select("seq", "user_id", "product_id",
+                             F.when(q.isNull() | (q == 0), F.lit(1)).otherwise(q).alias("q"),
+                             F.when(F.col("product_id").isNotNull(), line).alias("line"))
+    saved = lines.select(*LINE_KEY, F.col("quantity").alias("q0"))
+    room = (requests.where(F.col("line").isNotNull()).select(*LINE_KEY, "line").distinct()
+            .join(products.select(F.col("id").alias("product_id"), F.col("quantity").alias("_stock")),
+                  "product_id", "inner")
+            .join(saved, LINE_KEY, "left")
+            .select(F.col("line").alias("id"),
+                    (F.col("_stock") - F.coalesce(F.col("q0"), F.lit(0))).alias("quantity")))
+    as_checkouts = requests.select(
+        F.col("seq").alias("checkout_id"), "user_id", F.lit(None).cast("timestamp_ntz").alias("ts"),
+        F.col("seq").alias("line_seq"), F.coalesce(F.col("line"), F.concat(F.lit("none:"), F.col("seq").cast("string")))
+        .alias("product_id"), F.col("q").alias("quantity"), F.lit(0).cast(schemas.MONEY).alias("price"))
+    decided = admit_checkouts(as_checkouts, room).select(F.col("checkout_id").alias("seq"), "accepted", "reason")
+    verdicts = requests.join(decided, "seq", "inner").join(saved, LINE_KEY, "left")
+    taken = running_by_blocks(verdicts.where(F.col("accepted")), "line", "seq",
+                              {"_upto": ("sum", F.col("q"))}, SEQ_BLOCK, inclusive=True)
+    line_q = taken.select("seq", (F.coalesce(F.col("q0"), F.lit(0)) + F.col("_upto")).cast("int").alias("line_quantity"))
+    return (verdicts.join(line_q, "seq", "left")
+            .select("seq", "user_id", "product_id", "accepted", "reason", "line_quantity"))
+
+
 def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     """Final carts and add verdicts of the whole command log from empty carts."""
     return fold_cart_events(events, products)

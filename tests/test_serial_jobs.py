@@ -208,3 +208,17 @@ def test_catalog_maintenance_equals_serial_loop(spark, tables, scratch):
     assert got_added == sorted(((n or ""), q, p, i or "") for n, q, p, i in added)
     carts = spark.read.parquet(f"{scratch}/cart_items")
     assert carts.where(carts.product_id.isin(list(deleted) or [-1])).count() == 0
+
+
+def test_add_to_carts_by_admission_rounds_equals_serial_loop(spark, tables, monkeypatch):
+    monkeypatch.setattr(cart_ops, "SEQ_BLOCK", 64)
+    items = pd.read_parquet(f"{tables}/cart_items.parquet").sort_values("id")
+    start = {}
+    for r in items.itertuples():
+        start.setdefault((int(r.user_id), int(r.product_id)), int(r.quantity))
+    _, verdicts = serial.replay(_events(tables), _products(tables), start=start, only_adds=True)
+    t = ShopTables(spark, tables)
+    got = {r.seq: (r.accepted, r.reason, r.line_quantity)
+           for r in cart_ops.add_to_carts(cart_ops.saved_lines(t.cart_items), t.cart_events, t.products,
+                                          hot_line_rows=0).collect()}
+    assert got == verdicts
