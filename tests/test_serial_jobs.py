@@ -222,3 +222,42 @@ def test_add_to_carts_by_admission_rounds_equals_serial_loop(spark, tables, monk
            for r in cart_ops.add_to_carts(cart_ops.saved_lines(t.cart_items), t.cart_events, t.products,
                                           hot_line_rows=0).collect()}
     assert got == verdicts
+
+
+def test_jobs_downstream_of_admission_equal_serial_results(spark, sf001, scratch):
+    decided = _admission_reference(sf001)
+    accepted = {c for c, (ok, _, _) in decided.items() if ok}
+    lines = pd.read_parquet(f"{sf001}/checkout_lines.parquet")
+    sold = lines[lines.checkout_id.isin(accepted)]
+    products = pd.read_parquet(f"{sf001}/products.parquet")
+    units = sold.groupby("product_id").quantity.sum()
+    want_stock = {int(r.id): int(r.quantity) - int(units.get(r.id, 0)) for r in products.itertuples()}
+    got_stock = {r.id: r.quantity for r in checkout.decrement_stock(spark, sf001, out=f"{scratch}/a").collect()}
+    assert got_stock == want_stock
+
+    rows = checkout.create_orders(spark, sf001, out=f"{scratch}/b").collect()
+    assert sorted(r.line_seq for r in rows) == sorted(int(x) for x in sold.line_seq)
+    by_checkout = {}
+    for r in rows:
+        by_checkout.setdefault(r.checkout_id, set()).add((r.order_id, r.total_amount, r.status))
+    assert all(len(v) == 1 for v in by_checkout.values())
+    assert {c: next(iter(v))[1] for c, v in by_checkout.items()} == {c: decided[c][2] for c in accepted}
+    assert len({next(iter(v))[0] for v in by_checkout.values()}) == len(accepted)
+
+    pairs = set(zip(sold.user_id.astype(int), sold.product_id.astype(int)))
+    cart = pd.read_parquet(f"{sf001}/cart_items.parquet")
+    want_kept = {int(r.id) for r in cart.itertuples() if (int(r.user_id), int(r.product_id)) not in pairs}
+    got_kept = {r.id for r in checkout.purge_purchased_lines(spark, sf001, out=f"{scratch}/c").collect()}
+    assert got_kept == want_kept
+
+    from retail_spark.plans import analytics
+    heads = lines.groupby("checkout_id").agg(ts=("ts", "min"))
+    amounts = (lines.assign(a=lines.price * lines.quantity).groupby("checkout_id").a.sum())
+    want_summary = {}
+    for cid, (ok, reason, _) in decided.items():
+        key = (heads.ts[cid].date(), "ACCEPTED" if ok else reason)
+        n, amount = want_summary.get(key, (0, Decimal(0)))
+        want_summary[key] = (n + 1, amount + amounts[cid])
+    got_summary = {(r.day, r.reason): (r.checkouts, r.amount)
+                   for r in analytics.checkout_rejection_summary(spark, sf001).collect()}
+    assert got_summary == want_summary
