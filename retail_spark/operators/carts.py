@@ -251,21 +251,31 @@ def dedupe_events(events: DataFrame) -> DataFrame:
             .select("seq", *cols, "copies"))
 
 
+def cart_quantity_changes(events: DataFrame) -> DataFrame:
+    """Absolute-quantity changes from the log: per ``(user_id, product_id)``
+    the ``add`` with a product and a quantity that has the highest ``seq``
+    (resent copies are the same row, so they change nothing)."""
+    changes = events.where((F.col("action") == "add") & F.col("product_id").isNotNull()
+                           & F.col("quantity").isNotNull())
+    winners = changes.groupBy(*LINE_KEY).agg(
+        F.max_by(F.struct("seq", "quantity", "ts"), F.col("seq")).alias("w"))
+    return winners.select(*LINE_KEY, F.col("w.seq").alias("seq"), F.col("w.quantity").alias("_q"),
+                          F.col("w.ts").alias("_ts"))
+
+
 def upsert_cart_items(cart_items: DataFrame, events: DataFrame, users: DataFrame,
-                      products: DataFrame, id_base: int | None = None) -> tuple[DataFrame, DataFrame]:
+                      products: DataFrame, id_base: int | None = None,
+                      changes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Write absolute quantities into saved carts; returns ``(next_cart_items, rejected)``.
 
     Changes are ``add`` rows with a product and a quantity, read as "set the
     saved quantity"; per key the highest ``seq`` wins.  A winner <= 0 deletes
     every row of the key, a positive one updates them, or inserts a row with
-    id ``max(id) + seq`` when the user and product exist.
+    id ``max(id) + seq`` when the user and product exist.  ``changes`` may
+    be passed in already computed by :func:`cart_quantity_changes` (for
+    instance written once, since both outputs need it).
     """
-    changes = events.where((F.col("action") == "add") & F.col("product_id").isNotNull()
-                           & F.col("quantity").isNotNull())
-    winners = changes.groupBy(*LINE_KEY).agg(
-        F.max_by(F.struct("seq", "quantity", "ts"), F.col("seq")).alias("w"))
-    winners = winners.select(*LINE_KEY, F.col("w.seq").alias("seq"), F.col("w.quantity").alias("_q"),
-                             F.col("w.ts").alias("_ts"))
+    winners = cart_quantity_changes(events) if changes is None else changes
     base = max_value(cart_items, "id") if id_base is None else id_base
     existing = cart_items.join(winners, LINE_KEY, "left")
     kept = (existing.where(F.col("_q").isNull() | (F.col("_q") > 0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retail_spark.operators import carts as ops
 from retail_spark.session import job_folder
-from retail_spark.sources.sinks import write_result, write_table
+from retail_spark.sources.sinks import materialize, write_result, write_table
 from retail_spark.sources.tables import ShopTables
 
 
@@ -105,7 +105,9 @@ def saved_cart_sync(spark: SparkSession, base: str, out: str | None = None) -> D
     """Write absolute quantities from the cart log into the saved carts."""
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "saved_cart_sync")
-    next_items, rejected = ops.upsert_cart_items(t.cart_items, t.cart_events, t.shop_users, t.products)
+    changes = materialize(ops.cart_quantity_changes(t.cart_events), os.path.join(out, "changes"))
+    next_items, rejected = ops.upsert_cart_items(t.cart_items, t.cart_events, t.shop_users, t.products,
+                                                 changes=changes)
     write_result(rejected, os.path.join(out, "rejected"))
     written = write_table(next_items, "cart_items", os.path.join(out, "cart_items"))
     return written.select("id", "user_id", "product_id", "quantity")

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_spark.operators import catalog as ops
 from retail_spark.session import job_folder
-from retail_spark.sources.sinks import append_rows, export_json, write_result, write_table
+from retail_spark.sources.sinks import append_rows, export_json, materialize, write_result, write_table
 from retail_spark.sources.tables import ShopTables, table_path
 
 
+def _ordered_products(t: ShopTables, out: str) -> DataFrame:
+    """Distinct ids of ever-ordered products, written once: every output of a
+    catalog job needs them, and recomputing them would rescan all order lines."""
+    return materialize(t.order_items.select("product_id").distinct(), os.path.join(out, "ordered_products"))
+
+
 def list_products(spark: SparkSession, base: str) -> DataFrame:
     """The whole catalog, sold-out products included."""
     return ops.list_products(ShopTables(spark, base).products)
@@ -53,7 +59,7 @@ def delete_products(spark: SparkSession, base: str, out: str | None = None) -> D
     """Apply delete forms; write next catalog, next saved carts and refused requests."""
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "delete_products")
-    result = ops.delete_products(t.products, t.order_items, t.cart_items, t.product_changes)
+    result = ops.delete_products(t.products, _ordered_products(t, out), t.cart_items, t.product_changes)
     write_result(result["refused"], os.path.join(out, "refused"))
     write_table(result["cart_items"], "cart_items", os.path.join(out, "cart_items"))
     return write_table(result["products"], "products", os.path.join(out, "products"))
@@ -86,7 +92,7 @@ def catalog_maintenance(spark: SparkSession, base: str, out: str | None = None)
     """Apply add, update and delete forms in order; write next catalog and carts."""
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "catalog_maintenance")
-    result = ops.maintain_catalog(t.products, t.order_items, t.cart_items, t.product_changes)
+    result = ops.maintain_catalog(t.products, _ordered_products(t, out), t.cart_items, t.product_changes)
     write_result(result["refused"], os.path.join(out, "refused"))
     write_result(result["ignored"], os.path.join(out, "ignored"))
     write_table(result["cart_items"], "cart_items", os.path.join(out, "cart_items"))
