@@ -54,8 +54,16 @@ def test_cart_stream_equals_batch_replay_across_splits_and_restart(spark, sf0001
 
 def test_checkout_stream_equals_batch_admission(spark, sf0001, scratch):
     t = ShopTables(spark, sf0001)
-    src = split_table(sf0001, "checkout_lines", os.path.join(scratch, "lines"), 3, "checkout_id")
+    staged = split_table(sf0001, "checkout_lines", os.path.join(scratch, "staged"), 3, "checkout_id")
+    src = os.path.join(scratch, "lines")
+    os.makedirs(src)
+    files = sorted(os.listdir(staged))
     out = os.path.join(scratch, "out")
+    os.rename(os.path.join(staged, files[0]), os.path.join(src, files[0]))
+    checkout.run_checkout_stream(spark, src, t.products, out, 10**12, 10**12,
+                                 max_files_per_trigger=1).awaitTermination()
+    for f in files[1:]:
+        os.rename(os.path.join(staged, f), os.path.join(src, f))
     checkout.run_checkout_stream(spark, src, t.products, out, 10**12, 10**12,
                                  max_files_per_trigger=1).awaitTermination()
     got = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
@@ -86,3 +94,18 @@ def test_order_status_stream_equals_batch(spark, sf0001, scratch):
     assert got == want
     rejected = spark.read.parquet(os.path.join(out, "rejected")).count()
     assert rejected == order_ops.set_order_status(t.shop_orders, t.status_changes)[1].count()
+
+
+def test_checkout_batch_is_applied_once(spark, sf0001, scratch):
+    t = ShopTables(spark, sf0001)
+    out = os.path.join(scratch, "out")
+    batch = t.checkout_lines
+    checkout.process_batch(batch, 0, t.products, out, 10**12, 10**12)
+    first = {tuple(r) for r in checkout.committed_decisions(spark, out).collect()}
+    checkout.process_batch(batch, 0, t.products, out, 10**12, 10**12)
+    assert {tuple(r) for r in checkout.committed_decisions(spark, out).collect()} == first
+    assert spark.read.parquet(os.path.join(out, "commits")).count() == 1
+    checkout.process_batch(batch.where("false"), 1, t.products, out, 10**12, 10**12)
+    stock_after_0 = {r.id: r.quantity for r in spark.read.parquet(os.path.join(out, "batches", "batch_id=0", "products")).collect()}
+    stock_after_1 = {r.id: r.quantity for r in spark.read.parquet(os.path.join(out, "batches", "batch_id=1", "products")).collect()}
+    assert stock_after_1 == stock_after_0
