@@ -89,11 +89,17 @@ def fold_user_commands(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupS
 
 
 def cart_snapshots(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming per-user cart snapshots from a stream of cart commands."""
+    """Streaming per-user cart snapshots from a stream of cart commands.
+
+    Only adds create lines, so only they carry the catalog price and name
+    to the Python workers.
+    """
     catalog = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"),
                               "price", "product_name")
+    is_add = F.col("action") == "add"
     enriched = events.join(catalog, "product_id", "left").select(
-        "user_id", "seq", "action", "product_id", "quantity", "stock", "price", "product_name")
+        "user_id", "seq", "action", "product_id", "quantity", "stock",
+        F.when(is_add, F.col("price")).alias("price"), F.when(is_add, F.col("product_name")).alias("product_name"))
     return enriched.groupBy("user_id").applyInPandasWithState(
         fold_user_commands, SNAPSHOT, STATE, "update", GroupStateTimeout.NoTimeout)
 
