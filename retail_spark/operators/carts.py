@@ -479,8 +479,11 @@ def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFr
         log = log.where(F.col("action") != "clear").withColumns(
             {"epoch": F.lit(-1).cast("bigint"), "last_epoch": F.lit(-1).cast("bigint")})
     line = ["user_id", "product_id", "epoch"]
+    creates = F.col("action").isin("add", "start")
     stream = (log.join(catalog, "product_id", "left")
-              .select(*line, "last_epoch", "seq", "action", "quantity", "stock", "price", "product_name")
+              .select(*line, "last_epoch", "seq", "action", "quantity", "stock",
+                      F.when(creates, F.col("price")).alias("price"),
+                      F.when(creates, F.col("product_name")).alias("product_name"))
               .repartition(*line)
               .sortWithinPartitions(*line, "seq"))
     return stream.mapInPandas(_fold_partitions(emit_lines, emit_verdicts), FOLD_OUTPUT)
