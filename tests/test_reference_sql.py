@@ -5,14 +5,10 @@ import os
 import pytest
 
 from compare import diff, duckdb_connection, rows_of_spark, rows_of_sql
-from retail_spark.plans import accounts, analytics, carts, catalog, checkout, orders, streams
+from retail_spark.cli import jobs
 from retail_spark.plans.oracles import ORACLES
 
-JOBS = {
-    name: getattr(module, name)
-    for module in (orders, accounts, catalog, carts, checkout, analytics, streams)
-    for name in dir(module) if name in ORACLES
-}
+JOBS = jobs()
 
 
 def test_every_reference_has_a_job():
