@@ -162,3 +162,30 @@ def cart_stock_pressure(cart_items: DataFrame, products: DataFrame) -> DataFrame
     return joined.select("product_id", "product_name", "stock", units.alias("saved_units"),
                          F.coalesce(F.col("_carts"), F.lit(0)).cast("bigint").alias("carts"),
                          (units > F.coalesce(F.col("stock"), F.lit(0))).alias("oversubscribed"))
+
+
+def product_stock_outlook(orders: DataFrame, order_items: DataFrame, cart_items: DataFrame,
+                          products: DataFrame, days: int = 30) -> DataFrame:
+    """Per catalog product: stock, units held in saved carts and recent sales.
+
+    Recent sales are the units of completed orders in the ``days`` days up
+    to the latest order date in the data (inclusive), so the report is the
+    same whenever it is run.  ``sells_out`` flags products whose saved-cart
+    units plus recent sales exceed the stock on hand.
+    """
+    latest = orders.agg(F.max("order_date")).first()[0]
+    if latest is None:
+        recent = orders.where(F.lit(False)).select("order_id")
+    else:
+        since = F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(days)} DAYS")
+        recent = _completed(orders).where(F.col("order_date") > since).select("order_id")
+    sold = (order_items.join(recent, "order_id", "left_semi").groupBy("product_id")
+            .agg(F.sum("quantity").cast("bigint").alias("_sold")))
+    held = cart_items.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("_held"))
+    joined = (products.select(F.col("id").alias("product_id"), "product_name", F.col("quantity").alias("stock"))
+              .join(held, "product_id", "left").join(sold, "product_id", "left"))
+    held_units = F.coalesce(F.col("_held"), F.lit(0)).cast("bigint")
+    sold_units = F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
+    return joined.select("product_id", "product_name", "stock", held_units.alias("saved_units"),
+                         sold_units.alias("recent_units_sold"),
+                         (held_units + sold_units > F.coalesce(F.col("stock"), F.lit(0))).alias("sells_out"))

@@ -85,3 +85,9 @@ def cart_stock_pressure(spark: SparkSession, base: str) -> DataFrame:
     """Units held in saved carts against stock, per catalog product."""
     t = ShopTables(spark, base)
     return ops.cart_stock_pressure(t.cart_items, t.products)
+
+
+def product_stock_outlook(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """Stock, saved-cart units and recent sales per catalog product, flagging likely sell-outs."""
+    t = ShopTables(spark, base)
+    return ops.product_stock_outlook(t.shop_orders, t.order_items, t.cart_items, t.products, days)
