@@ -79,7 +79,8 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """A column of equally long lists as rows of doubles."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(float)
+    return flat.reshape(len(column), len(flat) // max(len(column), 1))
 
 
 def usable(vectors: DataFrame) -> DataFrame:
