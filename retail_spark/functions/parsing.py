@@ -36,8 +36,3 @@ def leading_price(col: Column) -> Column:
     rounded = F.round(exact, 2).try_cast(schemas.MONEY)
     zero = F.lit(0).cast(schemas.MONEY)
     return F.when(col.isNull() | (text == F.lit("")), zero).otherwise(rounded)
-
-
-def number_or_zero(col: Column, dtype: str = "int") -> Column:
-    """The whole text as a number, else 0 (no prefix parsing)."""
-    return F.coalesce(col.try_cast(dtype), F.lit(0).cast(dtype))

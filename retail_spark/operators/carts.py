@@ -489,40 +489,20 @@ def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFr
     return stream.mapInPandas(_fold_partitions(emit_lines, emit_verdicts), FOLD_OUTPUT)
 
 
-#: A cart line with more add commands than this is decided by admission
-#: rounds instead of the per-line fold.
-HOT_LINE_ROWS = 2_000_000
-
-
-def add_to_carts(lines: DataFrame, events: DataFrame, products: DataFrame,
-                 hot_line_rows: int = HOT_LINE_ROWS) -> DataFrame:
+def add_to_carts(lines: DataFrame, events: DataFrame, products: DataFrame) -> DataFrame:
     """Apply add commands in ``seq`` order to the saved carts; one verdict per add.
 
     Adds alone never interact across lines, and on one line an add is
-    accepted while the line still fits stock -- the same rule as checkout
-    admission with one product per checkout.  Normally each line is folded
-    in one task; when some line has more than ``hot_line_rows`` adds, all
-    adds are decided by the admission rounds instead, whose running sums
-    are spread over blocks, so no line is one task.
-    """
-    adds = events.where(F.col("action") == "add")
-    hottest = adds.groupBy(*LINE_KEY).count().agg(F.max("count")).first()[0] or 0
-    if hottest > hot_line_rows:
-        return _add_to_carts_by_admission(lines, adds, products)
-    verdicts = fold_cart_events(adds, products, start_lines=lines, emit_lines=False, has_clears=False)
-    return verdicts.select("seq", "user_id", "product_id", "accepted", "reason",
-                           F.col("quantity").alias("line_quantity"))
-
-
-def _add_to_carts_by_admission(lines: DataFrame, adds: DataFrame, products: DataFrame) -> DataFrame:
-    """Adds as one-line checkouts: the line's room is stock minus its saved quantity.
-
-    An add without a product gets a key of its own that no stock row
+    accepted while the line still fits stock.  That is checkout admission with
+    every add a one-line checkout and the line's room its stock minus its
+    saved quantity, so adds are decided by the same rounds and no line is one
+    task.  An add without a product gets a key of its own that no stock row
     matches, so it is rejected ``NOT_FOUND``.
     """
     # Imported here: the checkout module itself builds on this one.
     from retail_spark.operators.checkout import admit_checkouts
 
+    adds = events.where(F.col("action") == "add")
     unique = adds.groupBy("seq").agg(*[F.any_value(c).alias(c) for c in ("user_id", "product_id", "quantity")])
     q = F.col("quantity")
     line = F.concat_ws(":", F.col("user_id").cast("string"), F.col("product_id").cast("string"))

@@ -146,7 +146,7 @@ def maintain_catalog(products: DataFrame, order_items: DataFrame, cart_items: Da
     edits = edits.join(removal, "id", "left")
     live = F.col("_deleted_at").isNull() | (F.col("seq") < F.col("_deleted_at"))
     after_delete = F.col("_known") & ~live
-    is_refused = (F.col("action") == "delete") & F.col("_ordered")
+    is_refused = (F.col("action") == "delete") & F.col("_known") & F.col("_ordered")
     refused = edits.where(is_refused).select("seq", "id", F.lit("ordered").alias("reason"))
     ignored = edits.where(~is_refused & (~F.col("_known") | (after_delete & ~(
         (F.col("action") == "delete") & (F.col("seq") == F.col("_deleted_at"))))))

@@ -42,27 +42,8 @@ from retail_spark.session import job_folder
 from retail_spark.sources.sinks import materialize
 
 MAX_TOTAL = "99999999.99"
-#: Admission rounds planned per written pass.
-ROUNDS_PER_PASS = 6
-#: A contended product with more checkouts than this has its running sums
-#: spread over blocks of ``CHECKOUT_BLOCK`` consecutive checkout ids.
-HOT_PRODUCT_ROWS = 2_000_000
+#: Running sums of a product are taken inside blocks of this many consecutive checkout ids.
 CHECKOUT_BLOCK = 1 << 16
-#: Compact the admission state between passes once it has more rows than this.
-COMPACT_ROWS = 1_000_000
-
-
-def prescreen_checkouts(lines: DataFrame) -> DataFrame:
-    """Per checkout: ``user_id``, ``ts``, exact ``total`` and a stock-independent ``pre_reason``.
-
-    ``INVALID_QUANTITY`` if any line has quantity <= 0, else
-    ``TOTAL_TOO_LARGE`` if the total exceeds what ``decimal(10,2)`` holds.
-    """
-    per = lines.groupBy("checkout_id").agg(
-        F.min("user_id").alias("user_id"), F.min("ts").alias("ts"),
-        F.bool_or(F.col("quantity") <= 0).alias("_nonpos"),
-        F.sum(F.coalesce(F.col("price"), F.lit(0)) * F.col("quantity")).alias("total"))
-    return per.select("checkout_id", "user_id", "ts", "total", _pre_reason().alias("pre_reason"))
 
 
 def _pre_reason():
@@ -98,9 +79,7 @@ def checkout_pairs(lines: DataFrame, products: DataFrame) -> DataFrame:
         _pre_reason().alias("pre_reason"), (F.col("_missing") == 1).alias("missing"))
 
 
-def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100_000,
-                    rounds_per_pass: int = ROUNDS_PER_PASS, hot_rows: int = HOT_PRODUCT_ROWS,
-                    compact_rows: int = COMPACT_ROWS) -> DataFrame:
+def admit_checkouts(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Decide every checkout: ``checkout_id, user_id, ts, accepted, reason, total_amount``.
 
     ``lines`` holds ``checkout_id, user_id, ts, line_seq, product_id,
@@ -110,106 +89,75 @@ def admit_checkouts(lines: DataFrame, products: DataFrame, max_rounds: int = 100
     lowest ``line_seq`` names the reason.  ``total_amount`` is the sum of
     price times quantity at the line's own price, null when rejected.
 
-    Products whose total demand fits their stock can never reject a line,
-    so only contended products enter the rounds.  Each pass plans
-    ``rounds_per_pass`` rounds and writes the state once to the shared
-    checkpoint folder; the loop ends when no checkout is undecided.  A state
-    of more than ``compact_rows`` rows is compacted to the undecided frontier
-    between passes.  When a
-    contended product has more than ``hot_rows`` checkouts, running sums are
-    spread over blocks of checkout ids and each round is written, so that
-    product is not one task.  The decisions are written too, so every
-    output derived from them sees one decision.
+    Products that can never reject a line stay out: those whose stock covers
+    the demand of all checkouts still in play plus that of any single
+    checkout rejected for naming an unknown product, whose other lines may
+    still name the reason.  The rest is decided in rounds.  A round settles
+    every checkout whose answer is the same however the open ones before it
+    end, the earliest open one always, and writes the state to the shared
+    checkpoint folder; the next round reads only what still matters.  Running sums
+    are spread over blocks of checkout ids, so no product is one task.  The
+    decisions are written too, so every output derived from them sees one
+    decision.
     """
-    spark = lines.sparkSession
-    work = job_folder(spark, "admission")
+    work = job_folder(lines.sparkSession, "admission")
     pairs = materialize(checkout_pairs(lines, products), os.path.join(work, "pairs"))
     open_pairs = pairs.where(F.col("pre_reason").isNull() & F.col("stock").isNotNull())
-    live = open_pairs.where(~F.col("missing"))
-    contended = (live.groupBy("product_id").agg(F.sum("demand").alias("_all"), F.min("stock").alias("_s"))
-                 .where(F.col("_all") > F.col("_s")).select("product_id"))
+    demand = F.col("demand")
+    contended = (open_pairs.groupBy("product_id")
+                 .agg(F.sum(F.when(~F.col("missing"), demand)).alias("_all"), F.max(F.when(F.col("missing"), demand)).alias("_one"),
+                      F.min("stock").alias("_stock"))
+                 .where(F.coalesce("_all", F.lit(0)) + F.coalesce("_one", F.lit(0)) > F.col("_stock")).select("product_id"))
     state = (open_pairs.join(contended, "product_id", "left_semi")
-             .select("checkout_id", "product_id", "demand", "stock", "first_line",
-                     F.when(F.col("missing"), F.lit("R")).otherwise(F.lit("U")).alias("status")))
-    state = materialize(state, os.path.join(work, "state-initial"))
-    hottest = state.groupBy("product_id").count().agg(F.max("count")).first()[0] or 0
-    split = hottest > hot_rows
-    if split:
-        rounds_per_pass = 1
-    rounds, settled = 0, []
-    for step in itertools.count():
-        if step:
-            state = materialize(state, os.path.join(work, f"state-{step}"))
-            if state.count() > compact_rows:
-                state, done = _compact(state)
-                settled.append(done)
-        if state.where(F.col("status") == "U").limit(1).count() == 0:
+             .select("checkout_id", "product_id", "demand", "stock", F.col("stock").alias("room"), "first_line",
+                     F.when(F.col("missing"), F.lit("R")).otherwise(F.lit("U")).alias("status"), F.lit(0).alias("round")))
+    state = materialize(state, os.path.join(work, "round-0"))
+    settled = state.where(F.col("status") == "R")
+    for number in itertools.count(1):
+        if state.where(F.col("status") == "U").isEmpty():
             break
-        if rounds >= max_rounds:
-            raise RuntimeError(f"checkout admission did not settle in {max_rounds} rounds")
-        for _ in range(rounds_per_pass):
-            state = _admission_round(state, split)
-        rounds += rounds_per_pass
-    final = state.where(F.col("checkout_id") >= 0)
-    for done in settled:
-        final = final.unionByName(done)
-    return materialize(_decide(pairs, final, split), os.path.join(work, "decisions"))
-
-
-def _compact(state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the state into the rows later rounds need and rows that are settled.
-
-    Later rounds only look at a product from its first undecided checkout
-    on; everything before it counts only through the units it accepted.
-    Those rows, and all rows of products with nothing undecided, are set
-    aside (returned second) and replaced, per product still active, by one
-    offset row: status ``A``, the accepted units, and a negative checkout id
-    that sorts first and belongs to no real checkout.
-    """
-    first_open = (state.where(F.col("status") == "U").groupBy("product_id")
-                  .agg(F.min("checkout_id").alias("_first_open")))
-    tagged = state.join(first_open, "product_id", "left")
-    before = F.col("_first_open").isNull() | (F.col("checkout_id") < F.col("_first_open"))
-    cols = ["checkout_id", "product_id", "demand", "stock", "first_line", "status"]
-    done = tagged.where(before & (F.col("checkout_id") >= 0)).select(*cols)
-    active = tagged.where(~before).select(*cols)
-    offsets = (tagged.where(before & F.col("_first_open").isNotNull() & (F.col("status") == "A"))
-               .groupBy("product_id").agg(F.sum("demand").alias("demand"), F.min("stock").alias("stock"))
-               .select((-F.col("product_id") - 1).alias("checkout_id"), "product_id", "demand", "stock",
-                       F.lit(None).cast("bigint").alias("first_line"), F.lit("A").alias("status")))
-    return active.unionByName(offsets), done
-
-
-def _with_earlier_sums(state: DataFrame, values: dict[str, object], split: bool) -> DataFrame:
-    """Add per-row sums of ``values`` over earlier checkouts of the same product."""
-    if split:
-        return running_by_blocks(state, "product_id", "checkout_id",
-                                 {name: ("sum", expr) for name, expr in values.items()}, CHECKOUT_BLOCK)
-    earlier = Window.partitionBy("product_id").orderBy("checkout_id").rowsBetween(Window.unboundedPreceding, -1)
-    return state.select("*", *[F.coalesce(F.sum(expr).over(earlier), F.lit(0)).alias(name)
-                               for name, expr in values.items()])
+        state = materialize(_admission_round(_still_in_play(state), number), os.path.join(work, f"round-{number}"))
+        settled = settled.unionByName(state.where((F.col("status") != "U") & (F.col("round") == number)))
+    return materialize(_decide(pairs, settled), os.path.join(work, "decisions"))
 
 
-def _admission_round(state: DataFrame, split: bool = False) -> DataFrame:
-    """One round: decide every checkout the ``lo``/``hi`` bounds settle.
+def _still_in_play(state: DataFrame) -> DataFrame:
+    """The rows later rounds need: each product from its first open checkout on, without rejected ones.
 
-    Rejected rows stay in the state but count toward neither bound.
+    What accepted checkouts before that took is taken off the ``room`` of the
+    remaining rows.
     """
+    first_open = state.where(F.col("status") == "U").groupBy("product_id").agg(F.min("checkout_id").alias("_first"))
+    rows = state.where(F.col("status") != "R").join(first_open, "product_id")
+    before = F.col("checkout_id") < F.col("_first")
+    taken = rows.where(before).groupBy("product_id").agg(F.sum("demand").alias("_taken"))
+    return (rows.where(~before).join(taken, "product_id", "left")
+            .withColumn("room", F.col("room") - F.coalesce("_taken", F.lit(0))).select(*state.columns))
+
+
+def _with_earlier_sums(state: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Add per-row sums of ``values`` over earlier checkouts of the same product."""
+    return running_by_blocks(state, "product_id", "checkout_id",
+                             {name: ("sum", expr) for name, expr in values.items()}, CHECKOUT_BLOCK)
+
+
+def _admission_round(state: DataFrame, number: int) -> DataFrame:
+    """Decide every checkout the ``lo``/``hi`` bounds settle and note the round."""
     status = F.col("status")
-    bounded = _with_earlier_sums(state, {"lo": F.when(status == "A", F.col("demand")),
-                                         "hi": F.when(status != "R", F.col("demand"))}, split)
+    bounded = _with_earlier_sums(state, {"lo": F.when(status == "A", F.col("demand")), "hi": F.col("demand")})
     per_checkout = Window.partitionBy("checkout_id")
     undecided = status == "U"
-    fail = F.max((undecided & (F.col("lo") + F.col("demand") > F.col("stock"))).cast("int")).over(per_checkout)
-    fits = F.min((F.col("hi") + F.col("demand") <= F.col("stock")).cast("int")).over(per_checkout)
+    fail = F.max((undecided & (F.col("lo") + F.col("demand") > F.col("room"))).cast("int")).over(per_checkout)
+    fits = F.min((F.col("hi") + F.col("demand") <= F.col("room")).cast("int")).over(per_checkout)
     new_status = (F.when(~undecided, status).when(fail == 1, F.lit("R"))
                   .when(fits == 1, F.lit("A")).otherwise(F.lit("U")))
-    return bounded.select("checkout_id", "product_id", "demand", "stock", "first_line", new_status.alias("status"))
+    return bounded.select("checkout_id", "product_id", "demand", "stock", "room", "first_line", new_status.alias("status"),
+                          F.when(undecided, F.lit(number)).otherwise(F.col("round")).alias("round"))
 
 
-def _decide(pairs: DataFrame, state: DataFrame, split: bool = False) -> DataFrame:
+def _decide(pairs: DataFrame, state: DataFrame) -> DataFrame:
     """Decisions from the settled state: the lowest failing line names the reason."""
-    taken = _with_earlier_sums(state, {"taken": F.when(F.col("status") == "A", F.col("demand"))}, split)
+    taken = _with_earlier_sums(state, {"taken": F.when(F.col("status") == "A", F.col("demand"))})
     out_of_stock = (taken.where((F.col("status") == "R") & (F.col("taken") + F.col("demand") > F.col("stock")))
                     .select("checkout_id", "first_line", F.lit("OUT_OF_STOCK").alias("_r")))
     not_found = (pairs.where(F.col("pre_reason").isNull() & F.col("stock").isNull())

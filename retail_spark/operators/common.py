@@ -26,12 +26,6 @@ def dedupe_by(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
 
 
-def first_rows_by_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Keep, per ``keys``, only the row with the lowest ``order`` value."""
-    winner = df.groupBy(*keys).agg(F.min(order).alias("_keep"))
-    return (df.join(winner, keys, "inner").where(F.col(order) == F.col("_keep")).drop("_keep"))
-
-
 def running_by_blocks(df: DataFrame, part: str, order: str, values: dict[str, tuple[str, object]],
                       block_width: int, inclusive: bool = False) -> DataFrame:
     """Running sums or maxima per ``part`` in ``order``, spread over blocks.

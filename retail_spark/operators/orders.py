@@ -131,29 +131,11 @@ def attach_items(orders: DataFrame, items: DataFrame) -> DataFrame:
             .withColumn("items", F.coalesce(F.col("items"), _empty_items())))
 
 
-def nest_order_lines(lines: DataFrame) -> DataFrame:
-    """Fold flat ``order_lines`` rows into one row per order with ``items``.
-
-    A null line (order without items) contributes nothing, so such an order
-    gets ``[]`` rather than one all-null item.  An empty status becomes null.
-    """
-    item = F.when(F.col("item_id").isNotNull(), F.struct(
-        "item_id", "product_id", "product_name", "quantity", "price"))
-    nested = (lines.groupBy("order_id", "total_amount", "order_date", "user_id", "status")
-              .agg(F.array_sort(F.collect_list(item)).alias("_items")))
-    return nested.select(
-        "order_id", "total_amount", "order_date", empty_to_null(F.col("status")).alias("status"),
-        "user_id",
-        F.transform("_items", lambda x: F.struct(
-            x["product_id"].alias("product_id"), x["product_name"].alias("product_name"),
-            x["quantity"].alias("quantity"), x["price"].alias("price"))).cast(ITEMS_TYPE).alias("items"))
-
-
 def nest_orders(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Every order as one document with its ``items`` array.
 
-    Same result as :func:`nest_order_lines` over :func:`order_lines`, planned
-    as aggregate-then-join so items shuffle once, by ``order_id``.
+    Items are aggregated before they meet their orders, so they shuffle once,
+    by ``order_id``.
     """
     docs = attach_items(orders.select(*ORDER_COLUMNS), nested_items(order_items, products))
     return docs.select("order_id", "total_amount", "order_date",
@@ -320,9 +302,3 @@ def set_order_status(orders: DataFrame, changes: DataFrame) -> tuple[DataFrame,
     verdicts = status_change_verdicts(changes)
     rejected = verdicts.where(F.col("reason").isNotNull()).select("seq", "order_id", "reason")
     return apply_status_changes(orders, latest_status_changes(verdicts)), rejected
-
-
-def cancel_orders(orders: DataFrame, keys: DataFrame) -> DataFrame:
-    """Set ``cancelled`` on the orders named by ``seq, order_id`` rows."""
-    changes = keys.select("seq", F.lit("cancel").alias("action"), "order_id", F.lit(None).cast("string").alias("status"))
-    return set_order_status(orders, changes)[0]

@@ -71,7 +71,9 @@ def check_documents(docs: DataFrame) -> DataFrame:
     date_text = F.try_variant_get(v, "$.order_date", "string")
     total = F.round(F.try_variant_get(v, "$.total_amount", "decimal(38,10)"), 2).try_cast(schemas.MONEY)
     instant = date_text.try_cast("timestamp")
-    order_date = F.convert_timezone(F.current_timezone(), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    # counted from the epoch, so that no clock change of the session's zone can move it
+    order_date = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)"))
     reason = (F.when(v.isNull(), F.lit("unparsable"))
               .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_an_object"))
               .when(~F.coalesce(_is_integer(id_v), F.lit(False))

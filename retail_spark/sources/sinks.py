@@ -25,7 +25,8 @@ def write_table(df: DataFrame, name: str, target: str, mode: str = "errorifexist
                 partition_by: list[str] | None = None, fill_defaults: bool = True) -> DataFrame:
     """Write ``df`` as table ``name`` to ``target`` and return the written rows.
 
-    Missing columns with a database default get that default; columns are
+    Missing columns with a database default get that default, while nulls
+    stay as they are; columns are
     written in declared order and types.  ``mode`` is Spark's save mode
     (``append`` adds files, ``overwrite`` replaces the folder).
     """
@@ -37,8 +38,6 @@ def write_table(df: DataFrame, name: str, target: str, mode: str = "errorifexist
         for f in schema.fields:
             if f.name in present:
                 expr = F.col(f.name)
-                if f.name in defaults:
-                    expr = F.coalesce(expr, F.lit(defaults[f.name]).cast(f.dataType))
             elif f.name in defaults:
                 expr = F.lit(defaults[f.name])
             else:

@@ -234,16 +234,17 @@ def test_form_numbers_parse_like_the_shop(spark):
 
 def test_delete_refuses_ordered_products_and_cleans_carts(spark):
     p = products_df(spark, [(1, "A", 5, D("1.00"), None), (2, "B", 5, D("1.00"), None)])
-    items = spark.createDataFrame([(1, 1, 1, 1, D("1.00"))], schemas.ORDER_ITEMS)
+    items = spark.createDataFrame([(1, 1, 1, 1, D("1.00")), (2, 1, 77, 1, D("1.00"))], schemas.ORDER_ITEMS)
     cart = spark.createDataFrame([(1, 9, 2, 1, None), (2, 9, 1, 1, None)], schemas.CART_ITEMS)
     forms = spark.createDataFrame([(1, None, "delete", 1, None, None, None, None, None),
                                    (2, None, "delete", 2, None, None, None, None, None),
-                                   (3, None, "update", 2, "late", "1", "1", None, None)], schemas.PRODUCT_CHANGES)
+                                   (3, None, "update", 2, "late", "1", "1", None, None),
+                                   (4, None, "delete", 77, None, None, None, None, None)], schemas.PRODUCT_CHANGES)
     result = catalog.maintain_catalog(p, items, cart, forms)
     assert [r.id for r in result["products"].collect()] == [1]
     assert [r.id for r in result["cart_items"].collect()] == [2]
     assert [(r.seq, r.reason) for r in result["refused"].collect()] == [(1, "ordered")]
-    assert [(r.seq, r.reason) for r in result["ignored"].collect()] == [(3, "deleted_id")]
+    assert [(r.seq, r.reason) for r in result["ignored"].orderBy("seq").collect()] == [(3, "deleted_id"), (4, "unknown_id")]
 
 
 def test_upsert_sets_absolute_quantities(spark):

@@ -74,18 +74,13 @@ def test_admit_checkouts_equals_serial_loop(spark, tables):
     got = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
            for r in checkout.admit_checkouts(spark, sf001).collect()}
     assert got == want
-    t = ShopTables(spark, sf001)
-    compacted = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
-                 for r in checkout_ops.admit_checkouts(t.checkout_lines, t.products, rounds_per_pass=2,
-                                                      compact_rows=0).collect()}
-    assert compacted == want
 
 
 def test_admission_on_random_requests_equals_serial_loop(spark, monkeypatch):
     monkeypatch.setattr(checkout_ops, "CHECKOUT_BLOCK", 8)
     rng = random.Random(7)
     for trial in range(4):
-        stock = {p: rng.randint(0, 6) for p in range(1, 6)}
+        stock = {p: rng.randint(0, 6) for p in range(1, 5)} | {5: 100}
         rows, seq = [], 0
         for cid in range(1, 60):
             for _ in range(rng.randint(1, 3)):
@@ -100,15 +95,17 @@ def test_admission_on_random_requests_equals_serial_loop(spark, monkeypatch):
         products = spark.createDataFrame([(p, f"p{p}", s, Decimal("1.50"), None) for p, s in stock.items()],
                                          schemas.PRODUCTS)
         got = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
-               for r in checkout_ops.admit_checkouts(lines, products, rounds_per_pass=2).collect()}
+               for r in checkout_ops.admit_checkouts(lines, products).collect()}
         assert got == want, f"trial {trial}"
-        spread = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
-                  for r in checkout_ops.admit_checkouts(lines, products, hot_rows=0).collect()}
-        assert spread == want, f"trial {trial}, block-spread sums"
-        compacted = {r.checkout_id: (r.accepted, r.reason, r.total_amount)
-                     for r in checkout_ops.admit_checkouts(lines, products, rounds_per_pass=1,
-                                                          compact_rows=0).collect()}
-        assert compacted == want, f"trial {trial}, compacted state"
+
+
+def test_line_over_stock_before_an_unknown_product_names_the_reason(spark):
+    # Made-up checkout: ten of a product with stock five, then one of an unknown product.
+    lines = spark.createDataFrame([(1, 1, None, 1, 1, 10, Decimal("1.00")), (1, 1, None, 2, 99, 1, Decimal("1.00")),
+                                   (2, 1, None, 3, 1, 5, Decimal("1.00"))], schemas.CHECKOUT_LINES)
+    products = spark.createDataFrame([(1, "p", 5, Decimal("1.00"), None)], schemas.PRODUCTS)
+    got = {r.checkout_id: (r.accepted, r.reason) for r in checkout_ops.admit_checkouts(lines, products).collect()}
+    assert got == {1: (False, "OUT_OF_STOCK"), 2: (True, None)}
 
 
 def test_stock_after_admission_stays_non_negative_and_matches_units(spark, sf001):
@@ -219,8 +216,7 @@ def test_add_to_carts_by_admission_rounds_equals_serial_loop(spark, tables, monk
     _, verdicts = serial.replay(_events(tables), _products(tables), start=start, only_adds=True)
     t = ShopTables(spark, tables)
     got = {r.seq: (r.accepted, r.reason, r.line_quantity)
-           for r in cart_ops.add_to_carts(cart_ops.saved_lines(t.cart_items), t.cart_events, t.products,
-                                          hot_line_rows=0).collect()}
+           for r in cart_ops.add_to_carts(cart_ops.saved_lines(t.cart_items), t.cart_events, t.products).collect()}
     assert got == verdicts
 
 
