@@ -51,7 +51,7 @@ class TextEncoder:
 
     NORMALIZERS = ["NFC", "Replace", "Lowercase"]
 
-    def __init__(self, definition: str, room: int = 1_000_000):
+    def __init__(self, definition: str, room: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
