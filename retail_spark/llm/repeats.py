@@ -17,7 +17,6 @@ Strings are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-import hashlib
 import sys
 from collections.abc import Iterator
 from functools import lru_cache
