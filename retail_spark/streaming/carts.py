@@ -1,6 +1,6 @@
 """Live carts: every user's cart kept current as cart commands stream in.
 
-Commands are grouped by user and folded into per-user state with
+Commands are grouped by user and folded, in file order, into per-user state with
 ``applyInPandasWithState`` (no timeout: saved carts outlive sessions).  The
 state holds the cart, the highest ``seq`` applied and the number of late
 commands.  A command whose ``seq`` is at or below the highest applied one is
@@ -17,7 +17,6 @@ import sys
 from decimal import Decimal
 from typing import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,6 +40,9 @@ SNAPSHOT = T.StructType([
 ])
 pickle_by_value(sys.modules[__name__])
 
+#: Where a command stands in the log: files by age, then by name, then rows.
+FILE_ORDER = ("file_time", "file_path", "row_index")
+
 STATE = T.StructType([
     T.StructField("last_seq", T.LongType()),
     T.StructField("late", T.LongType()),
@@ -64,15 +66,15 @@ def _save(state: GroupState, last_seq: int, late: int, fold: CartFold) -> None:
 
 
 def fold_user_commands(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one user's new commands in ``seq`` order and emit the user's cart."""
+    """Apply one user's new commands in file order and emit the user's cart."""
     user_id = int(key[0])
-    parts = list(chunks)
-    batch = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    order = np.argsort(batch["seq"].to_numpy(), kind="stable")
-    columns = [batch[c].take(order).tolist()
-               for c in ("seq", "action", "product_id", "quantity", "stock", "price", "product_name")]
+    commands: list[tuple] = []
+    for chunk in chunks:
+        commands += zip(*(chunk[c].tolist() for c in (
+            *FILE_ORDER, "seq", "action", "product_id", "quantity", "stock", "price", "product_name")))
+    commands.sort(key=lambda c: c[:len(FILE_ORDER)])
     last_seq, late, fold = _load(state)
-    for seq, action, product_id, quantity, stock, price, name in zip(*columns):
+    for *_, seq, action, product_id, quantity, stock, price, name in commands:
         seq = int(seq)
         if seq <= last_seq:
             late += 1
@@ -89,16 +91,21 @@ def fold_user_commands(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupS
 
 
 def cart_snapshots(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Streaming per-user cart snapshots from a stream of cart commands.
+    """Streaming per-user cart snapshots from a stream of cart commands read from files.
 
     Only adds create lines, so only they carry the catalog price and name
-    to the Python workers.
+    to the Python workers.  Commands without a product, such as clears, look
+    up a negative number of their own, which no product has, so that they are
+    spread over the tasks of the join.
     """
-    catalog = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"),
+    catalog = products.select(F.col("id").alias("_id"), F.col("quantity").alias("stock"),
                               "price", "product_name")
     is_add = F.col("action") == "add"
-    enriched = events.join(catalog, "product_id", "left").select(
-        "user_id", "seq", "action", "product_id", "quantity", "stock",
+    placed = events.select("*", F.unix_micros("_metadata.file_modification_time").alias("file_time"),
+                           F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"),
+                           F.coalesce(F.col("product_id"), -F.col("seq") - 1).alias("_id"))
+    enriched = placed.join(catalog, "_id", "left").select(
+        *FILE_ORDER, "user_id", "seq", "action", "product_id", "quantity", "stock",
         F.when(is_add, F.col("price")).alias("price"), F.when(is_add, F.col("product_name")).alias("product_name"))
     return enriched.groupBy("user_id").applyInPandasWithState(
         fold_user_commands, SNAPSHOT, STATE, "update", GroupStateTimeout.NoTimeout)
@@ -135,8 +142,8 @@ def current_carts(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """
     written = T.StructType(SNAPSHOT.fields + [T.StructField("batch_id", T.LongType())])
     snaps = spark.read.schema(written).parquet(os.path.join(out, "snapshots"))
-    newest = snaps.withColumn("_top", F.max("batch_id").over(Window.partitionBy("user_id")))
-    latest = newest.where(F.col("batch_id") == F.col("_top"))
+    newest = snaps.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    latest = snaps.join(newest, ["user_id", "batch_id"], "left_semi")
     lines = latest.where(F.col("product_id").isNotNull())
     total = F.sum(F.col("price") * F.col("quantity")).over(Window.partitionBy("user_id"))
     lines = lines.select("user_id", "product_id", "quantity", "price", "product_name",

@@ -1,19 +1,23 @@
 """Checkouts arriving on a stream, turned into orders and stock changes exactly once.
 
 Each micro-batch holds whole checkouts (all lines of a checkout arrive
-together).  The batch is decided with the same admission as the batch job,
-against the stock left by the last committed batch, and its orders, order
-items, decisions and next stock are written under its batch id.  A row in
-the commit log, written last, marks the batch as done.  On restart Spark
-replays the uncommitted batch with the same id: a committed one is skipped,
-an uncommitted one overwrites its partial output.  Decisions therefore equal
-the batch admission over the whole table, for any split into batches.
+together), but a batch may bring lower checkout ids than an earlier one.
+Every batch therefore decides again from its lowest checkout id on: units
+sold by later checkouts go back into stock, and their stored lines join the
+new ones.  Where ids arrive in order nothing is decided twice.  Decisions
+equal the batch admission over the whole table, for any split into batches.
+
+A batch writes its lines, decisions, orders, order items and next stock under
+its batch id.  A row in the commit log, written last, marks all of them as
+done.  On restart Spark replays the uncommitted batch with the same id: a
+committed one is skipped, an uncommitted one overwrites its partial output.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,40 +26,77 @@ from retail_spark import schemas
 from retail_spark.operators import checkout as ops
 from retail_spark.streaming import read_log
 
-COMMITS = T.StructType([T.StructField("batch_id", T.LongType())])
-
-
-def _committed(spark: SparkSession, out: str) -> list[int]:
-    path = os.path.join(out, "commits")
+BATCH_ID = T.StructField("batch_id", T.LongType())
+DECISIONS = T.StructType([
+    T.StructField("checkout_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("accepted", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("total_amount", schemas.MONEY),
+    T.StructField("order_id", T.LongType()),
+])
+OUTPUTS = {"lines": schemas.CHECKOUT_LINES, "decisions": DECISIONS, "products": schemas.PRODUCTS,
+           "orders": schemas.TABLES["shop_orders"], "order_items": schemas.TABLES["order_items"]}
+
+
+def last_commit(spark: SparkSession, out: str) -> int:
+    """The highest committed batch id, -1 before the first commit."""
     try:
-        rows = spark.read.schema(COMMITS).parquet(path).agg(F.collect_set("batch_id")).first()[0]
-    except Exception as err:  # no commit yet: the folder does not exist
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
+        log = spark.read.schema(T.StructType([BATCH_ID])).parquet(os.path.join(out, "commits"))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return -1
         raise
-    return sorted(int(b) for b in rows or [])
+    return log.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+
+
+def committed(spark: SparkSession, out: str, name: str, last: int) -> DataFrame:
+    """Rows of one output with their ``batch_id``, of batches up to ``last``."""
+    schema = OUTPUTS[name]
+    if last < 0:
+        return spark.createDataFrame([], T.StructType([*schema.fields, BATCH_ID]))
+    rows = spark.read.schema(T.StructType([*schema.fields, BATCH_ID])).parquet(os.path.join(out, name))
+    return rows.where(F.col("batch_id") <= last)
+
+
+def newest_decisions(spark: SparkSession, out: str, last: int) -> DataFrame:
+    """The decision that counts for every checkout: that of the latest batch to decide it."""
+    decisions = committed(spark, out, "decisions", last)
+    newest = decisions.groupBy("checkout_id").agg(F.max_by(F.struct(*decisions.columns), "batch_id").alias("d"))
+    return newest.select("d.*")
 
 
 def process_batch(lines: DataFrame, batch_id: int, products: DataFrame, out: str,
                   order_id_base: int, item_id_base: int) -> None:
     """Decide one micro-batch of checkout lines and commit its outputs together."""
     spark = lines.sparkSession
-    done = _committed(spark, out)
-    if batch_id in done:
+    last = last_commit(spark, out)
+    if batch_id <= last:
         return
-    folder = os.path.join(out, "batches", f"batch_id={batch_id}")
-    previous = [b for b in done if b < batch_id]
-    stock = (spark.read.schema(schemas.PRODUCTS).parquet(
-        os.path.join(out, "batches", f"batch_id={previous[-1]}", "products")) if previous else products)
-    decisions = ops.admit_checkouts(lines, stock)
-    decisions.write.mode("overwrite").parquet(os.path.join(folder, "decisions"))
-    decisions = spark.read.schema(decisions.schema).parquet(os.path.join(folder, "decisions"))
-    sold = ops.accepted_lines(lines, decisions)
-    _, headers, items = ops.create_orders(lines, decisions, order_id_base, item_id_base)
-    headers.write.mode("overwrite").parquet(os.path.join(folder, "orders"))
-    items.write.mode("overwrite").parquet(os.path.join(folder, "order_items"))
-    ops.decrement_stock(stock, sold).write.mode("overwrite").parquet(os.path.join(folder, "products"))
-    spark.createDataFrame([(batch_id,)], COMMITS).write.mode("append").parquet(os.path.join(out, "commits"))
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        folder = os.path.join(out, name, f"batch_id={batch_id}")
+        df.select(*OUTPUTS[name].names).write.mode("overwrite").parquet(folder)
+        return spark.read.schema(OUTPUTS[name]).parquet(folder)
+
+    new = write(lines, "lines")
+    stock = products
+    if last >= 0:
+        from_here = F.col("checkout_id") >= F.lit(new.agg(F.min("checkout_id")).first()[0])
+        again = committed(spark, out, "lines", last).where(from_here).drop("batch_id")
+        returned = ops.accepted_lines(again, newest_decisions(spark, out, last).where(from_here))
+        stock = committed(spark, out, "products", last).where(F.col("batch_id") == last)
+        stock = ops.decrement_stock(stock, returned.withColumn("quantity", -F.col("quantity")))
+        new = new.unionByName(again)
+    decisions = write(ops.admit_checkouts(new, stock).withColumn(
+        "order_id", F.when(F.col("accepted"), F.lit(order_id_base) + F.col("checkout_id"))), "decisions")
+    _, headers, items = ops.create_orders(new, decisions, order_id_base, item_id_base)
+    write(headers, "orders")
+    write(items, "order_items")
+    write(ops.decrement_stock(stock, ops.accepted_lines(new, decisions)), "products")
+    spark.createDataFrame([(batch_id,)], T.StructType([BATCH_ID])).write.mode("append").parquet(
+        os.path.join(out, "commits"))
 
 
 def run_checkout_stream(spark: SparkSession, lines_path: str, products: DataFrame, out: str,
@@ -63,10 +104,9 @@ def run_checkout_stream(spark: SparkSession, lines_path: str, products: DataFram
                         max_files_per_trigger: int | None = None):
     """Start the checkout job over a folder of checkout-line files; returns the query."""
     lines = read_log(spark, lines_path, schemas.CHECKOUT_LINES, max_files_per_trigger)
-    catalog = products
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, catalog, out, order_id_base, item_id_base)
+        process_batch(batch, batch_id, products, out, order_id_base, item_id_base)
 
     return (lines.writeStream.foreachBatch(handle)
             .option("checkpointLocation", os.path.join(out, "checkpoint"))
@@ -74,10 +114,13 @@ def run_checkout_stream(spark: SparkSession, lines_path: str, products: DataFram
 
 
 def committed_decisions(spark: SparkSession, out: str) -> DataFrame:
-    """All decisions of committed batches."""
-    done = _committed(spark, out)
-    paths = [os.path.join(out, "batches", f"batch_id={b}", "decisions") for b in done]
-    if not paths:
-        return spark.createDataFrame([], "checkout_id bigint, user_id bigint, ts timestamp_ntz, "
-                                         "accepted boolean, reason string, total_amount decimal(10,2)")
-    return spark.read.parquet(*paths)
+    """The decision of every checkout committed so far."""
+    return newest_decisions(spark, out, last_commit(spark, out)).drop("batch_id", "order_id")
+
+
+def committed_orders(spark: SparkSession, out: str, name: str = "orders") -> DataFrame:
+    """The ``orders`` or ``order_items`` of checkouts whose newest decision accepts them."""
+    last = last_commit(spark, out)
+    valid = newest_decisions(spark, out, last).where(F.col("accepted")).select("order_id", "batch_id")
+    return (committed(spark, out, name, last).join(valid, ["order_id", "batch_id"], "left_semi")
+            .select(*OUTPUTS[name].names))
