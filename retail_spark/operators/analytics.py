@@ -189,3 +189,65 @@ def product_stock_outlook(orders: DataFrame, order_items: DataFrame, cart_items:
     return joined.select("product_id", "product_name", "stock", held_units.alias("saved_units"),
                          sold_units.alias("recent_units_sold"),
                          (held_units + sold_units > F.coalesce(F.col("stock"), F.lit(0))).alias("sells_out"))
+
+
+def abandoned_carts(cart_items: DataFrame, events: DataFrame, orders: DataFrame, products: DataFrame,
+                    days: int = 7) -> DataFrame:
+    """Saved carts whose owner ordered nothing within ``days`` days of their last cart command.
+
+    Now is the latest command time in the log; owners whose waiting time is
+    not over yet are left out, and so are owners without any command.  Carts are
+    valued at current catalog prices, a missing product at nothing.
+    """
+    wait = F.expr(f"INTERVAL {int(days)} DAYS")
+    last = events.groupBy("user_id").agg(F.max("ts").alias("last_command"))
+    now = events.agg(F.max("ts").cast("string")).first()[0]
+    due = last.where(F.col("last_command") + wait <= F.lit(now).cast("timestamp_ntz"))
+    bought = orders.select(F.col("user_id").alias("_buyer"), "order_date")
+    idle = due.join(bought, (F.col("user_id") == F.col("_buyer")) & (F.col("order_date") >= F.col("last_command"))
+                    & (F.col("order_date") <= F.col("last_command") + wait), "left_anti")
+    priced = cart_items.join(products.select(F.col("id").alias("product_id"), "price"), "product_id", "left")
+    carts = priced.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0)).cast(schemas.AMOUNT).alias("cart_value"))
+    return idle.join(carts, "user_id").select("user_id", "last_command", "line_count", "cart_value")
+
+
+def bought_together(orders: DataFrame, order_items: DataFrame, k: int = 5) -> DataFrame:
+    """For every product the ``k`` products that share most completed orders with it.
+
+    Each pair of an order's products is counted once, from the lower id, and
+    partly summed before the shuffle; both directions come from the summed
+    pairs.  Ties go to the lower companion id.
+    """
+    baskets = (order_items.join(_completed(orders).select("order_id"), "order_id", "left_semi")
+               .where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct())
+    other = baskets.select("order_id", F.col("product_id").alias("companion_id"))
+    pairs = (baskets.join(other, "order_id").where(F.col("product_id") < F.col("companion_id"))
+             .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))
+    sides = F.array(F.struct("product_id", "companion_id"),
+                    F.struct(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id")))
+    both = pairs.select(F.explode(sides).alias("p"), "orders_together").select("p.*", "orders_together")
+    position = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id"))
+    best = both.withColumn("position", position).where(F.col("position") <= k)
+    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets"))
+    return best.join(held, "product_id").select(
+        "product_id", "companion_id", "position", "orders_together",
+        (F.col("orders_together") / F.col("_baskets")).alias("share"))
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months, and their revenue.
+
+    Orders are first summed per customer and month, so a busy customer has at
+    most one row a month afterwards.
+    """
+    month = F.trunc(F.to_date("order_date"), "month")
+    monthly = (_completed(orders).where(F.col("user_id").isNotNull()).groupBy("user_id", month.alias("month"))
+               .agg(F.sum("total_amount").alias("_spent")))
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    after = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")).cast("int")
+    per = (monthly.withColumn("cohort_month", cohort).groupBy("cohort_month", after.alias("months_after"))
+           .agg(F.count(F.lit(1)).alias("customers"), F.sum("_spent").cast(schemas.AMOUNT).alias("revenue")))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return per.select("cohort_month", "months_after", size.alias("cohort_size"), "customers", "revenue")

@@ -91,3 +91,20 @@ def product_stock_outlook(spark: SparkSession, base: str, days: int = 30) -> Dat
     """Stock, saved-cart units and recent sales per catalog product, flagging likely sell-outs."""
     t = ShopTables(spark, base)
     return ops.product_stock_outlook(t.shop_orders, t.order_items, t.cart_items, t.products, days)
+
+
+def abandoned_carts(spark: SparkSession, base: str, days: int = 7) -> DataFrame:
+    """Saved carts without an order in the days after their owner's last cart command, with their value."""
+    t = ShopTables(spark, base)
+    return ops.abandoned_carts(t.cart_items, t.cart_events, t.shop_orders, t.products, days)
+
+
+def bought_together(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    """The products most often bought in the same order, for every product sold."""
+    t = ShopTables(spark, base)
+    return ops.bought_together(t.shop_orders, t.order_items, k)
+
+
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Returning customers and revenue by first-purchase month and months since."""
+    return ops.customer_retention(ShopTables(spark, base).shop_orders)
