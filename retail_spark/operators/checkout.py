@@ -44,6 +44,8 @@ from retail_spark.sources.sinks import materialize
 MAX_TOTAL = "99999999.99"
 #: Running sums of a product are taken inside blocks of this many consecutive checkout ids.
 CHECKOUT_BLOCK = 1 << 16
+#: Rounds between two removals of the accepted checkouts that no open one precedes.
+COMPACT_EVERY = 4
 
 
 def _pre_reason():
@@ -95,7 +97,8 @@ def admit_checkouts(lines: DataFrame, products: DataFrame) -> DataFrame:
     still name the reason.  The rest is decided in rounds.  A round settles
     every checkout whose answer is the same however the open ones before it
     end, the earliest open one always, and writes the state to the shared
-    checkpoint folder; the next round reads only what still matters.  Running sums
+    checkpoint folder; the next round leaves out rejected checkouts, every few rounds
+    also accepted ones that only lower the room of all that follow.  Running sums
     are spread over blocks of checkout ids, so no product is one task.  The
     decisions are written too, so every output derived from them sees one
     decision.
@@ -116,7 +119,8 @@ def admit_checkouts(lines: DataFrame, products: DataFrame) -> DataFrame:
     for number in itertools.count(1):
         if state.where(F.col("status") == "U").isEmpty():
             break
-        state = materialize(_admission_round(_still_in_play(state), number), os.path.join(work, f"round-{number}"))
+        state = _still_in_play(state) if number % COMPACT_EVERY == 0 else state.where(F.col("status") != "R")
+        state = materialize(_admission_round(state, number), os.path.join(work, f"round-{number}"))
         settled = settled.unionByName(state.where((F.col("status") != "U") & (F.col("round") == number)))
     return materialize(_decide(pairs, settled), os.path.join(work, "decisions"))
 
