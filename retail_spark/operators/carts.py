@@ -15,6 +15,7 @@ and are skipped there, so no separate shuffle removes them.
 
 from __future__ import annotations
 
+import os
 import sys
 from decimal import Decimal
 from typing import Iterator
@@ -26,7 +27,8 @@ from pyspark.sql import types as T
 
 from retail_spark import schemas
 from retail_spark.operators.common import max_value, running_by_blocks
-from retail_spark.session import pickle_by_value
+from retail_spark.session import job_folder, pickle_by_value
+from retail_spark.sources.sinks import materialize
 
 LINE_KEY = ["user_id", "product_id"]
 
@@ -493,40 +495,40 @@ def add_to_carts(lines: DataFrame, events: DataFrame, products: DataFrame) -> Da
     """Apply add commands in ``seq`` order to the saved carts; one verdict per add.
 
     Adds alone never interact across lines, and on one line an add is
-    accepted while the line still fits stock.  That is checkout admission with
-    every add a one-line checkout and the line's room its stock minus its
-    saved quantity, so adds are decided by the same rounds and no line is one
-    task.  An add without a product gets a key of its own that no stock row
-    matches, so it is rejected ``NOT_FOUND``.
+    accepted while the line still fits stock.  Where all adds of a line fit
+    the room that its saved quantity leaves, all are accepted.  The other
+    lines are settled like checkouts of one line each, in rounds that spread
+    a line over many tasks.  An add is rejected ``INVALID_QUANTITY`` below 0,
+    ``NOT_FOUND`` without a catalog product, else ``OUT_OF_STOCK``.
     """
     # Imported here: the checkout module itself builds on this one.
-    from retail_spark.operators.checkout import admit_checkouts
+    from retail_spark.operators.checkout import settle_in_order
 
-    adds = events.where(F.col("action") == "add")
-    unique = adds.groupBy("seq").agg(*[F.any_value(c).alias(c) for c in ("user_id", "product_id", "quantity")])
-    q = F.col("quantity")
-    line = F.concat_ws(":", F.col("user_id").cast("string"), F.col("product_id").cast("string"))
-    requests = unique.select("seq", "user_id", "product_id",
-                             F.when(q.isNull() | (q == 0), F.lit(1)).otherwise(q).alias("q"),
-                             F.when(F.col("product_id").isNotNull(), line).alias("line"))
-    saved = lines.select(*LINE_KEY, F.col("quantity").alias("q0"))
-    room = (requests.where(F.col("line").isNotNull()).select(*LINE_KEY, "line").distinct()
-            .join(products.select(F.col("id").alias("product_id"), F.col("quantity").alias("_stock")),
-                  "product_id", "inner")
-            .join(saved, LINE_KEY, "left")
-            .select(F.col("line").alias("id"),
-                    (F.col("_stock") - F.coalesce(F.col("q0"), F.lit(0))).alias("quantity")))
-    as_checkouts = requests.select(
-        F.col("seq").alias("checkout_id"), "user_id", F.lit(None).cast("timestamp_ntz").alias("ts"),
-        F.col("seq").alias("line_seq"), F.coalesce(F.col("line"), F.concat(F.lit("none:"), F.col("seq").cast("string")))
-        .alias("product_id"), F.col("q").alias("quantity"), F.lit(0).cast(schemas.MONEY).alias("price"))
-    decided = admit_checkouts(as_checkouts, room).select(F.col("checkout_id").alias("seq"), "accepted", "reason")
-    verdicts = requests.join(decided, "seq", "inner").join(saved, LINE_KEY, "left")
-    taken = running_by_blocks(verdicts.where(F.col("accepted")), "line", "seq",
-                              {"_upto": ("sum", F.col("q"))}, SEQ_BLOCK, inclusive=True)
-    line_q = taken.select("seq", (F.coalesce(F.col("q0"), F.lit(0)) + F.col("_upto")).cast("int").alias("line_quantity"))
-    return (verdicts.join(line_q, "seq", "left")
-            .select("seq", "user_id", "product_id", "accepted", "reason", "line_quantity"))
+    work = job_folder(events.sparkSession, "cart-adds")
+    asked = F.coalesce(F.nullif(F.col("quantity"), F.lit(0)), F.lit(1)).cast("bigint")
+    unique = (events.where(F.col("action") == "add").groupBy("seq")
+              .agg(*[F.any_value(c).alias(c) for c in ("user_id", "product_id", "quantity")]))
+    stock = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("_stock"))
+    saved = lines.select(*LINE_KEY, F.col("quantity").alias("_saved"))
+    adds = (unique.select("seq", *LINE_KEY, asked.alias("demand"))
+            .join(stock, "product_id", "left").join(saved, LINE_KEY, "left")
+            .select("seq", *LINE_KEY, "demand", F.coalesce("_saved", F.lit(0)).alias("saved"),
+                    (F.col("_stock") - F.coalesce("_saved", F.lit(0))).cast("bigint").alias("room"),
+                    F.concat_ws(":", *LINE_KEY).alias("line"),
+                    F.when(F.col("demand") < 0, "INVALID_QUANTITY").when(F.col("_stock").isNull(), "NOT_FOUND").alias("reason")))
+    adds = materialize(adds, os.path.join(work, "adds"))
+    valid = adds.where(F.col("reason").isNull())
+    contended = valid.groupBy("line").agg(F.sum("demand").alias("_all"), F.min("room").alias("_room")).where("_all > _room")
+    settled = settle_in_order(
+        valid.join(contended, "line", "left_semi")
+        .select(F.col("seq").alias("checkout_id"), F.col("line").alias("product_id"), "demand", F.col("room").alias("stock"),
+                F.lit("U").alias("status")), work)
+    refused = settled.where(F.col("status") == "R").select(F.col("checkout_id").alias("seq"), F.lit("OUT_OF_STOCK").alias("_refused"))
+    verdicts = adds.join(refused, "seq", "left").withColumn("reason", F.coalesce("reason", "_refused"))
+    accepted = F.col("reason").isNull()
+    taken = running_by_blocks(verdicts, "line", "seq", {"_upto": ("sum", F.when(accepted, F.col("demand")))}, SEQ_BLOCK, inclusive=True)
+    return taken.select("seq", *LINE_KEY, accepted.alias("accepted"), "reason",
+                        F.when(accepted, F.col("saved") + F.col("_upto")).cast("int").alias("line_quantity"))
 
 
 def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:

@@ -6,25 +6,22 @@ checkout consumes nothing -- so a single running sum of demand is wrong, and
 multi-line checkouts tie products together.  The decision is computed in
 rounds, each a handful of joins and windowed sums over the undecided rows:
 
-* ``lo`` -- units of the product taken by earlier accepted checkouts;
-* ``hi`` -- ``lo`` plus the units of earlier still-undecided checkouts.
-
-A checkout with a line where ``lo + demand > stock`` must fail whatever the
-undecided ones do; one where every line has ``hi + demand <= stock`` must
-pass.  The earliest undecided checkout always has ``lo == hi``, so every
-round decides at least one checkout and usually very many.  A few rounds
-are planned together and their state is written to the shared checkpoint
-folder, which cuts the lineage and lets a lost executor recompute only the
-current pass.  Between passes the state is compacted to the undecided
-frontier of each product (:func:`_compact`), so later rounds touch only the
-rows still in play.
+* ``room`` -- the stock less what earlier accepted checkouts took;
+* ``hi`` -- the units of earlier still-undecided checkouts.
+
+A checkout with a line where ``demand > room`` must fail whatever the
+undecided ones do; one where every line has ``hi + demand <= room`` must
+pass.  The earliest undecided checkout always has ``hi == 0``, so every
+round decides at least one checkout and usually very many.  Each round
+writes the rows it looked at to the shared checkpoint folder, which cuts
+the lineage and lets a lost executor recompute only the current round.  The
+next round reads the undecided ones and, to lower their room, those just
+accepted, so later rounds touch only the rows still in play.
 
 Products whose whole demand fits their stock can never reject a line and
 never enter the rounds, so the rounds only touch lines of contended
-products.  Running sums are windows partitioned by product; when one
-product holds very many contended checkouts they are taken over blocks of
-checkout ids instead (see :func:`running_by_blocks`), so a hot product is
-spread over many tasks.
+products.  Running sums are taken over blocks of checkout ids (see
+:func:`running_by_blocks`), so a hot product is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -44,8 +41,6 @@ from retail_spark.sources.sinks import materialize
 MAX_TOTAL = "99999999.99"
 #: Running sums of a product are taken inside blocks of this many consecutive checkout ids.
 CHECKOUT_BLOCK = 1 << 16
-#: Rounds between two removals of the accepted checkouts that no open one precedes.
-COMPACT_EVERY = 4
 
 
 def _pre_reason():
@@ -94,13 +89,8 @@ def admit_checkouts(lines: DataFrame, products: DataFrame) -> DataFrame:
     Products that can never reject a line stay out: those whose stock covers
     the demand of all checkouts still in play plus that of any single
     checkout rejected for naming an unknown product, whose other lines may
-    still name the reason.  The rest is decided in rounds.  A round settles
-    every checkout whose answer is the same however the open ones before it
-    end, the earliest open one always, and writes the state to the shared
-    checkpoint folder; the next round leaves out rejected checkouts, every few rounds
-    also accepted ones that only lower the room of all that follow.  Running sums
-    are spread over blocks of checkout ids, so no product is one task.  The
-    decisions are written too, so every output derived from them sees one
+    still name the reason.  The rest is decided in rounds (:func:`settle_in_order`).
+    The decisions are written too, so every output derived from them sees one
     decision.
     """
     work = job_folder(lines.sparkSession, "admission")
@@ -111,32 +101,29 @@ def admit_checkouts(lines: DataFrame, products: DataFrame) -> DataFrame:
                  .agg(F.sum(F.when(~F.col("missing"), demand)).alias("_all"), F.max(F.when(F.col("missing"), demand)).alias("_one"),
                       F.min("stock").alias("_stock"))
                  .where(F.coalesce("_all", F.lit(0)) + F.coalesce("_one", F.lit(0)) > F.col("_stock")).select("product_id"))
-    state = (open_pairs.join(contended, "product_id", "left_semi")
-             .select("checkout_id", "product_id", "demand", "stock", F.col("stock").alias("room"), "first_line",
-                     F.when(F.col("missing"), F.lit("R")).otherwise(F.lit("U")).alias("status"), F.lit(0).alias("round")))
-    state = materialize(state, os.path.join(work, "round-0"))
-    settled = state.where(F.col("status") == "R")
-    for number in itertools.count(1):
-        if state.where(F.col("status") == "U").isEmpty():
-            break
-        state = _still_in_play(state) if number % COMPACT_EVERY == 0 else state.where(F.col("status") != "R")
-        state = materialize(_admission_round(state, number), os.path.join(work, f"round-{number}"))
-        settled = settled.unionByName(state.where((F.col("status") != "U") & (F.col("round") == number)))
+    settled = settle_in_order(
+        open_pairs.join(contended, "product_id", "left_semi")
+        .select("checkout_id", "product_id", "demand", "stock", "first_line",
+                F.when(F.col("missing"), F.lit("R")).otherwise(F.lit("U")).alias("status")), work)
     return materialize(_decide(pairs, settled), os.path.join(work, "decisions"))
 
 
-def _still_in_play(state: DataFrame) -> DataFrame:
-    """The rows later rounds need: each product from its first open checkout on, without rejected ones.
+def settle_in_order(requests: DataFrame, work: str) -> DataFrame:
+    """Accept (``A``) or reject (``R``) each checkout in id order against the stock left.
 
-    What accepted checkouts before that took is taken off the ``room`` of the
-    remaining rows.
+    ``requests`` has one row per ``(checkout_id, product_id)`` with ``demand``,
+    the product's ``stock`` and ``status``: ``U`` for undecided, ``R`` for
+    rows rejected beforehand.  Every round writes the rows that were open when
+    it began to ``work``; each row is settled in exactly one of them, and all
+    are returned with their final ``status``.
     """
-    first_open = state.where(F.col("status") == "U").groupBy("product_id").agg(F.min("checkout_id").alias("_first"))
-    rows = state.where(F.col("status") != "R").join(first_open, "product_id")
-    before = F.col("checkout_id") < F.col("_first")
-    taken = rows.where(before).groupBy("product_id").agg(F.sum("demand").alias("_taken"))
-    return (rows.where(~before).join(taken, "product_id", "left")
-            .withColumn("room", F.col("room") - F.coalesce("_taken", F.lit(0))).select(*state.columns))
+    state = materialize(requests.withColumn("room", F.col("stock")), os.path.join(work, "round-0"))
+    for number in itertools.count(1):
+        if state.where(F.col("status") == "U").isEmpty():
+            break
+        state = materialize(_admission_round(state), os.path.join(work, f"round-{number}"))
+    rounds = requests.sparkSession.read.schema(state.schema).parquet(os.path.join(work, "round-*"))
+    return rounds.where(F.col("status") != "U").select(*requests.columns)
 
 
 def _with_earlier_sums(state: DataFrame, values: dict[str, object]) -> DataFrame:
@@ -145,18 +132,17 @@ def _with_earlier_sums(state: DataFrame, values: dict[str, object]) -> DataFrame
                              {name: ("sum", expr) for name, expr in values.items()}, CHECKOUT_BLOCK)
 
 
-def _admission_round(state: DataFrame, number: int) -> DataFrame:
-    """Decide every checkout the ``lo``/``hi`` bounds settle and note the round."""
-    status = F.col("status")
-    bounded = _with_earlier_sums(state, {"lo": F.when(status == "A", F.col("demand")), "hi": F.col("demand")})
+def _admission_round(state: DataFrame) -> DataFrame:
+    """The open rows of ``state``, less what it accepted, with every checkout decided that the bounds settle."""
+    accepted, undecided = F.col("status") == "A", F.col("status") == "U"
+    bounded = _with_earlier_sums(state.where(accepted | undecided),
+                                 {"lo": F.when(accepted, F.col("demand")), "hi": F.when(undecided, F.col("demand"))})
+    still_open = bounded.where(undecided).withColumn("room", F.col("room") - F.col("lo"))
     per_checkout = Window.partitionBy("checkout_id")
-    undecided = status == "U"
-    fail = F.max((undecided & (F.col("lo") + F.col("demand") > F.col("room"))).cast("int")).over(per_checkout)
-    fits = F.min((F.col("hi") + F.col("demand") <= F.col("room")).cast("int")).over(per_checkout)
-    new_status = (F.when(~undecided, status).when(fail == 1, F.lit("R"))
-                  .when(fits == 1, F.lit("A")).otherwise(F.lit("U")))
-    return bounded.select("checkout_id", "product_id", "demand", "stock", "room", "first_line", new_status.alias("status"),
-                          F.when(undecided, F.lit(number)).otherwise(F.col("round")).alias("round"))
+    fails = F.max(F.col("demand") > F.col("room")).over(per_checkout)
+    fits = F.min(F.col("hi") + F.col("demand") <= F.col("room")).over(per_checkout)
+    status = F.when(fails, F.lit("R")).when(fits, F.lit("A")).otherwise(F.lit("U"))
+    return still_open.withColumn("status", status).select(*state.columns)
 
 
 def _decide(pairs: DataFrame, state: DataFrame) -> DataFrame:
