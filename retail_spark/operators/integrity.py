@@ -2,9 +2,10 @@
 
 Parquet enforces no keys, so the database's declared rules are checked as
 queries: repeated primary keys, the saved-cart unique pair, required columns
-and foreign keys.  Each rule is an aggregate or an anti join; the
-required-column rule reads each table once and lists every null column of
-a row.  All rules of all five tables are unioned into one result in one job.
+and foreign keys.  Keys are counted by an aggregate over the key alone.  All
+other rules of a table are checked in one pass, which looks up each row's
+parents and lists everything the row breaks.  All rules of all five tables are
+unioned into one result in one job.
 """
 
 from __future__ import annotations
@@ -32,9 +33,31 @@ FOREIGN_KEYS = [
 ]
 
 
-def _rows(df: DataFrame, table: str, rule: str, row_id, detail: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                     row_id.cast("bigint").alias("row_id"), F.lit(detail).alias("detail"))
+#: Columns that only one row of a table may share: (table, columns).
+UNIQUE = [("cart_items", ("user_id", "product_id"))]
+
+
+def _repeated(df: DataFrame, *columns: str) -> DataFrame:
+    return df.groupBy(*columns).count().where(F.col("count") > 1).select(*columns)
+
+
+def _row_breaches(tables: dict[str, DataFrame], table: str) -> DataFrame:
+    """``rule, row_id, detail`` for every rule but the primary key that a row of ``table`` breaks."""
+    rows = tables[table]
+    row_id = rows.columns[0]
+    breach = lambda broken, rule, detail: F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(detail).alias("detail")))
+    breaches = [breach(F.col(c).isNull(), "not_null", c) for c in REQUIRED[table]]
+    for child, column, parent, key in FOREIGN_KEYS:
+        if child == table:
+            known = tables[parent].select(F.col(key).alias(column)).distinct().withColumn(f"_known_{column}", F.lit(True))
+            rows = rows.join(known, column, "left")
+            breaches.append(breach(F.col(column).isNotNull() & F.col(f"_known_{column}").isNull(), "fk", column))
+    for child, columns in UNIQUE:
+        if child == table:
+            rows = rows.join(_repeated(tables[table], *columns).withColumn("_repeated", F.lit(True)), list(columns), "left")
+            breaches.append(breach(F.col("_repeated"), "unique_cart", ",".join(columns)))
+    return (rows.select(F.col(row_id).cast("bigint").alias("row_id"), F.explode(F.array_compact(F.array(*breaches))).alias("b"))
+            .select("b.rule", "row_id", "b.detail"))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -43,25 +66,10 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     ``row_id`` is the row's first column (for ``pk``, the repeated value,
     listed once); ``detail`` names the column at fault.
     """
-    parts = []
-    for table, key in PRIMARY_KEYS.items():
-        dup = tables[table].groupBy(key).count().where(F.col("count") > 1)
-        parts.append(_rows(dup, table, "pk", F.col(key), key))
-    carts = tables["cart_items"]
-    pair = carts.groupBy("user_id", "product_id").count().where(F.col("count") > 1).drop("count")
-    repeated = carts.join(pair, ["user_id", "product_id"], "left_semi")
-    parts.append(_rows(repeated, "cart_items", "unique_cart", F.col("id"), "user_id,product_id"))
-    for table, columns in REQUIRED.items():
-        df = tables[table]
-        any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
-        null_names = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]),
-                              lambda name: name.isNotNull())
-        breaches = df.where(any_null).select(F.col(df.columns[0]).alias("_row"), F.explode(null_names).alias("_col"))
-        parts.append(breaches.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"),
-                                     F.col("_row").cast("bigint").alias("row_id"), F.col("_col").alias("detail")))
-    for table, column, parent, parent_key in FOREIGN_KEYS:
-        child = tables[table]
-        keys = tables[parent].select(F.col(parent_key).alias(column))
-        orphans = child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        parts.append(_rows(orphans, table, "fk", F.col(child.columns[0]), column))
-    return reduce(DataFrame.unionByName, parts)
+    parts = {table: [_repeated(tables[table], key).select(
+        F.lit("pk").alias("rule"), F.col(key).cast("bigint").alias("row_id"), F.lit(key).alias("detail"))]
+        for table, key in PRIMARY_KEYS.items()}
+    for table in REQUIRED:
+        parts[table].append(_row_breaches(tables, table))
+    return reduce(DataFrame.unionByName, [part.select(F.lit(table).alias("table_name"), "rule", "row_id", "detail")
+                                          for table, found in parts.items() for part in found])
