@@ -6,10 +6,11 @@ clear -- are counted per line and applied in one join.  ``add`` is different:
 whether an add fits stock depends on which earlier adds were accepted, so
 the command log is replayed as a fold.  A clear empties a whole cart, so
 each user's log is first cut into clear epochs by a window; inside an epoch
-lines never interact.  The fold then runs on executors per line: commands
-are hash-partitioned by ``(user, product, epoch)``, sorted by ``seq`` inside
-each partition and streamed through :class:`CartFold`, holding one line in
-memory.  Resent copies of a ``seq`` sit next to each other after the sort
+lines never interact.  The fold then runs on executors per line and block of
+``seq``, streamed through :class:`CartFold`, so a line with very many commands
+is many tasks: what a block makes of any quantity it may start from is found
+first, and these effects are chained (:func:`replay_carts`).
+Resent copies of a ``seq`` sit next to each other after the sort
 and are skipped there, so no separate shuffle removes them.
 """
 
@@ -17,13 +18,15 @@ from __future__ import annotations
 
 import os
 import sys
-from decimal import Decimal
+from itertools import chain, groupby
 from typing import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from retail_spark import schemas
 from retail_spark.operators.common import max_value, running_by_blocks
@@ -299,19 +302,13 @@ def upsert_cart_items(cart_items: DataFrame, events: DataFrame, users: DataFrame
 
 # --------------------------------------------------------------------------- the fold
 
-FOLD_OUTPUT = T.StructType([
-    T.StructField("kind", T.StringType()),          # 'verdict' or 'line'
-    T.StructField("user_id", T.LongType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("quantity", T.IntegerType()),
-    T.StructField("price", schemas.MONEY),
-    T.StructField("product_name", T.StringType()),
-    T.StructField("added_seq", T.LongType()),
-])
-_OUT_COLS = [f.name for f in FOLD_OUTPUT.fields]
+#: Commands of a cart line are folded in blocks of this many consecutive ``seq``.
+FOLD_BLOCK = 1 << 20
+FOLDED = "kind string, user_id long, product_id long, seq long, accepted boolean, reason string, quantity int, added_seq long"
+BLOCK_EFFECT = "user_id long, product_id long, epoch long, block long, final boolean, pieces array<struct<{}>>".format(
+    "first:bigint,last:bigint,value:bigint,moves:boolean,added:bigint")
+#: Marks a line that already existed when a block began.
+INHERITED = -1
 
 
 def missing_to_none(x):
@@ -376,58 +373,127 @@ class CartFold:
             self.remove(product_id)
         elif action == "clear":
             self.clear()
-        elif action == "start":
-            self.lines[product_id] = [int(quantity), price, name, None]
         return None
 
 
-def _fold_partitions(emit_lines: bool, emit_verdicts: bool):
-    """Build the ``mapInPandas`` function folding sorted per-line command streams.
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-    Rows arrive sorted by ``(user_id, product_id, epoch, seq)``; a new key
-    starts an empty line.  A line's final state is emitted only when its
-    epoch is the user's last one (later clears emptied the others).
+
+def _command_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, Iterator[tuple]]]:
+    """Stream sorted commands as ``(key, final, commands)``, one for each line and block, without resent copies."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for key, block in groupby(rows, key=lambda row: row[:4]):
+        first = next(block)
+        commands = (next(same)[5:] for _, same in groupby(chain([first], block), key=lambda row: row[5]))
+        yield key, first[4], commands
+
+
+def _fold_blocks(schema: pa.Schema):
+    """Build the function that folds every block from its starting quantity.
+
+    Emits a verdict for each add, and the line as it stands after its last block.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[tuple] = []
+        for (user_id, product_id, _, _), final, commands in _command_blocks(batches):
+            fold = CartFold()
+            for seq, action, quantity, stock, added_seq in commands:
+                if action == "start":
+                    fold.lines = {product_id: [quantity, None, None, added_seq]} if quantity else {}
+                elif verdict := fold.apply(action, product_id, quantity, stock, None, None, seq):
+                    out.append(("verdict", user_id, product_id, seq, *verdict, None))
+                if len(out) >= 10_000:
+                    yield _record_batch(out, schema)
+                    out = []
+            if final:
+                out += [("line", user_id, product_id, None, None, None, line[0], line[3]) for line in fold.lines.values()]
+        yield _record_batch(out, schema)
+
+    return run
+
+
+class BlockEffect:
+    """What a run of commands makes of every quantity that a line may have before it.
+
+    Starting quantities 0 (no line) to ``stock`` are held as pieces
+    ``[first, last, value, moves, added]``: starts from ``first`` to ``last``
+    end at ``value``, or at ``value`` plus their distance from ``first`` if
+    the piece ``moves``.  ``added`` is the add that created the line.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, fold, last_seq, keep = None, CartFold(), None, False
-        for pdf in batches:
-            out: list[tuple] = []
-            columns = [pdf[c].tolist() for c in ("user_id", "product_id", "epoch", "last_epoch", "seq",
-                                                 "action", "quantity", "stock", "price", "product_name")]
-            for user_id, product_id, epoch, last_epoch, seq, action, quantity, stock, price, name in zip(*columns):
-                pid = missing_to_none(product_id)
-                pid = int(pid) if pid is not None else None
-                line_key = (int(user_id), pid, int(epoch))
-                if line_key != key:
-                    if key is not None and emit_lines and keep:
-                        out.extend(_line_rows(key[0], fold))
-                    key, fold, last_seq, keep = line_key, CartFold(), None, int(epoch) == int(last_epoch)
-                seq = int(seq)
-                if seq == last_seq and action != "start":
-                    continue  # a resent copy of the command just applied
-                last_seq = seq
-                qty, stk = missing_to_none(quantity), missing_to_none(stock)
-                qty = int(qty) if qty is not None else None
-                stk = int(stk) if stk is not None else None
-                verdict = fold.apply(action, pid, qty, stk, missing_to_none(price), missing_to_none(name), seq)
-                if verdict is not None and emit_verdicts:
-                    accepted, reason, line_q = verdict
-                    out.append(("verdict", line_key[0], pid, seq, accepted, reason, line_q, None, None, None))
-            if out:
-                yield pd.DataFrame(out, columns=_OUT_COLS)
-        if key is not None and emit_lines and keep:
-            rows = _line_rows(key[0], fold)
-            if rows:
-                yield pd.DataFrame(rows, columns=_OUT_COLS)
+    def __init__(self, stock: int | None):
+        self.pieces = [[0, 0, 0, False, None]]
+        if stock is not None and stock > 0:
+            self.pieces.append([1, stock, 1, True, INHERITED])
+
+    def _cut(self, value: int) -> None:
+        """Split pieces so that none has quantities on both sides of ``value``."""
+        for i, (first, last, low, moves, added) in enumerate(self.pieces):
+            if moves and low < value <= low + last - first:
+                middle = first + value - low
+                self.pieces[i:i + 1] = [[first, middle - 1, low, True, added], [middle, last, value, True, added]]
+                self._cut(value)
+                return
+
+    def apply(self, seq: int, action: str, quantity: int | None, stock: int | None) -> None:
+        if stock is not None:  # between these quantities a command treats all alike
+            for value in {2, stock, stock + 1 - (quantity or 1)}:
+                self._cut(value)
+        merged: list[list] = []
+        for first, last, value, moves, added in self.pieces:
+            fold = CartFold({0: [value, None, None, added]} if value else {})
+            fold.apply(action, 0, quantity, stock, None, None, seq)
+            after, _, _, added = fold.lines.get(0, (0, None, None, None))
+            piece = [first, last, after, moves and after > 0, added]
+            if not merged or not self._join(merged[-1], piece):
+                merged.append(piece)
+        self.pieces = merged
+
+    @staticmethod
+    def _join(left: list, right: list) -> bool:
+        """Extend ``left`` by ``right`` if one piece can state both."""
+        if left[4] != right[4]:
+            return False
+        one_left, one_right = left[0] == left[1], right[0] == right[1]
+        if left[2] == right[2] and (one_left or not left[3]) and (one_right or not right[3]):
+            left[1], left[3] = right[1], False
+            return True
+        if right[2] == left[2] + right[0] - left[0] and (one_left or left[3]) and (one_right or right[3]):
+            left[1], left[3] = right[1], True
+            return True
+        return False
+
+
+def _block_effects(schema: pa.Schema):
+    """Build the function that finds the :class:`BlockEffect` of every block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("first", "last", "value", "moves", "added")
+        for key, final, commands in _command_blocks(batches):
+            effect = None
+            for seq, action, quantity, stock, _ in commands:
+                effect = effect or BlockEffect(stock)
+                effect.apply(seq, action, quantity, stock)
+            yield _record_batch([(*key, final, [dict(zip(names, p)) for p in effect.pieces])], schema)
 
     return run
 
 
-def _line_rows(user: int, fold: CartFold) -> list[tuple]:
-    return [("line", user, pid, None, None, None, int(line[0]),
-             Decimal(line[1]) if line[1] is not None else None, line[2], line[3])
-            for pid, line in fold.lines.items()]
+def _chain_blocks(blocks: pa.Table) -> pa.Table:
+    """The quantity each block of one line starts from; one row a block, however many commands it holds."""
+    rows, quantity, added = [], 0, None
+    ordered = blocks.sort_by("block").to_pylist()
+    for i, b in enumerate(ordered, 1):
+        rows.append({**b, "final": b["final"] and i == len(ordered), "quantity": quantity, "added_seq": added})
+        piece = next(p for p in b["pieces"] if p["first"] <= quantity <= p["last"])
+        quantity = piece["value"] + (quantity - piece["first"] if piece["moves"] else 0)
+        added = added if piece["added"] == INHERITED else piece["added"]
+    names = ("user_id", "product_id", "epoch", "block", "final", "quantity", "added_seq")
+    types = (*[pa.int64()] * 4, pa.bool_(), pa.int32(), pa.int64())
+    return pa.table({n: pa.array([r[n] for r in rows], t) for n, t in zip(names, types)})
 
 
 #: Width of a ``seq`` block when running maxima are spread over blocks.
@@ -456,41 +522,6 @@ def clear_epochs(events: DataFrame) -> DataFrame:
             .where(F.col("action") != "clear"))
 
 
-def fold_cart_events(events: DataFrame, products: DataFrame, start_lines: DataFrame | None = None,
-                     emit_lines: bool = True, emit_verdicts: bool = True, has_clears: bool = True) -> DataFrame:
-    """Replay cart commands in ``seq`` order (rows shaped as :data:`FOLD_OUTPUT`).
-
-    ``start_lines`` (``user_id, product_id, quantity``) seed the lines
-    before the first command.  Clears split each user's log into epochs
-    (:func:`clear_epochs`; skipped with ``has_clears=False`` when the log
-    holds no clears); within an epoch lines are independent, so the
-    fold is hash-partitioned by line, not by user, and a user with very
-    many commands is spread over many tasks.  Each task streams its sorted
-    lines through :class:`CartFold`, holding one line in memory.
-    """
-    catalog = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"),
-                              "price", "product_name")
-    log = events.select("user_id", "seq", "action", "product_id", "quantity")
-    if start_lines is not None:
-        log = log.unionByName(start_lines.select(
-            "user_id", F.lit(-1).cast("bigint").alias("seq"), F.lit("start").alias("action"),
-            "product_id", F.col("quantity").cast("int").alias("quantity")))
-    if has_clears:
-        log = clear_epochs(log)
-    else:
-        log = log.where(F.col("action") != "clear").withColumns(
-            {"epoch": F.lit(-1).cast("bigint"), "last_epoch": F.lit(-1).cast("bigint")})
-    line = ["user_id", "product_id", "epoch"]
-    creates = F.col("action").isin("add", "start")
-    stream = (log.join(catalog, "product_id", "left")
-              .select(*line, "last_epoch", "seq", "action", "quantity", "stock",
-                      F.when(creates, F.col("price")).alias("price"),
-                      F.when(creates, F.col("product_name")).alias("product_name"))
-              .repartition(*line)
-              .sortWithinPartitions(*line, "seq"))
-    return stream.mapInPandas(_fold_partitions(emit_lines, emit_verdicts), FOLD_OUTPUT)
-
-
 def add_to_carts(lines: DataFrame, events: DataFrame, products: DataFrame) -> DataFrame:
     """Apply add commands in ``seq`` order to the saved carts; one verdict per add.
 
@@ -532,5 +563,36 @@ def add_to_carts(lines: DataFrame, events: DataFrame, products: DataFrame) -> Da
 
 
 def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Final carts and add verdicts of the whole command log from empty carts."""
-    return fold_cart_events(events, products)
+    """Final carts and add verdicts of the whole command log from empty carts.
+
+    Returns ``kind`` (``verdict`` or ``line``), ``user_id``, ``product_id``,
+    ``seq``, ``accepted``, ``reason``, ``quantity``, ``price``,
+    ``product_name`` and ``added_seq``.  Clears split each user's log into epochs
+    (:func:`clear_epochs`), within which lines are independent.  A line is
+    folded in blocks of ``seq``.  Where it has several, each block's effect on
+    any starting quantity is found first; chaining the effects, one row a block,
+    tells where every block starts.
+    """
+    work = job_folder(events.sparkSession, "cart-replay")
+    line, block = [*LINE_KEY, "epoch"], [*LINE_KEY, "epoch", "block"]
+    catalog = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"))
+    log = (clear_epochs(events.select("user_id", "seq", "action", "product_id", "quantity")).join(catalog, "product_id", "left")
+           .select(*line, F.floor(F.col("seq") / FOLD_BLOCK).cast("bigint").alias("block"),
+                   (F.col("epoch") == F.col("last_epoch")).alias("final"), "seq", "action", "quantity", "stock",
+                   F.lit(None).cast("bigint").alias("added_seq")))
+    log = materialize(log, os.path.join(work, "log"))
+    several = log.groupBy(*line).agg(F.min("block").alias("_first"), F.max("block").alias("_last")).where("_first < _last")
+    in_order = lambda rows: rows.repartition(*block).sortWithinPartitions(*block, "seq")
+    effects = in_order(log.join(several, line, "left_semi")).mapInArrow(_block_effects(_arrow_schema(BLOCK_EFFECT)), BLOCK_EFFECT)
+    starts = (effects.groupBy(*line).applyInArrow(_chain_blocks, "user_id long, product_id long, epoch long, block long, "
+                                                  "final boolean, quantity int, added_seq long")
+              .select(*block, "final", F.lit(-1).cast("bigint").alias("seq"), F.lit("start").alias("action"), "quantity",
+                      F.lit(None).cast("int").alias("stock"), "added_seq"))
+    folded = in_order(log.unionByName(starts)).mapInArrow(_fold_blocks(_arrow_schema(FOLDED)), FOLDED)
+    prices = products.select(F.col("id").alias("product_id"), F.lit("line").alias("kind"), "price", "product_name")
+    return (folded.join(prices, ["product_id", "kind"], "left")
+            .select("kind", *LINE_KEY, "seq", "accepted", "reason", "quantity", "price", "product_name", "added_seq"))
+
+
+def _arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(T.StructType.fromDDL(ddl))

@@ -146,6 +146,35 @@ def test_replay_fold_skips_resent_copies(spark):
     assert out.where("kind = 'verdict'").count() == 2
 
 
+def test_replay_in_small_blocks_equals_serial_loop(spark, tables, monkeypatch):
+    monkeypatch.setattr(cart_ops, "FOLD_BLOCK", 64)
+    lines, verdicts = serial.replay(_events(tables), _products(tables))
+    t = ShopTables(spark, tables)
+    _assert_replayed(cart_ops.replay_carts(t.cart_events, t.products), lines, verdicts)
+
+
+def test_replay_of_one_line_over_many_blocks_equals_serial_loop(spark, monkeypatch):
+    # Made-up commands of one user for one product with little stock and one with more than could be listed.
+    monkeypatch.setattr(cart_ops, "FOLD_BLOCK", 50)
+    rng = random.Random(3)
+    actions = ["add"] * 5 + ["increase"] * 6 + ["decrease"] * 12 + ["remove"]
+    rows = [(seq, None, 5, rng.choice([7, 8]), rng.choice(actions), rng.choice([None, 0, 1, 2, 3, 6, -1, 1000]))
+            for seq in range(1, 4000)]
+    products = {7: (9, Decimal("2.00"), "Oat Milk"), 8: (2**31 - 1, Decimal("3.00"), "Rice")}
+    events = [dict(zip(("seq", "ts", "user_id", "product_id", "action", "quantity"), row)) for row in rows]
+    lines, verdicts = serial.replay(events, products)
+    catalog = spark.createDataFrame([(i, name, stock, price, None) for i, (stock, price, name) in products.items()], schemas.PRODUCTS)
+    log = spark.createDataFrame(rows, schemas.CART_EVENTS)
+    _assert_replayed(cart_ops.replay_carts(log, catalog), lines, verdicts)
+
+
+def _assert_replayed(replayed, lines, verdicts):
+    rows = replayed.collect()
+    assert {(r.user_id, r.product_id): [r.quantity, r.price, r.product_name, r.added_seq]
+            for r in rows if r.kind == "line"} == {k: list(v) for k, v in lines.items()}
+    assert {r.seq: (r.accepted, r.reason, r.quantity) for r in rows if r.kind == "verdict"} == verdicts
+
+
 def test_checkout_batch_equals_serial_purchase(spark, tables, scratch):
     sf001 = tables
     sel = pd.read_parquet(f"{sf001}/checkout_selections.parquet")
