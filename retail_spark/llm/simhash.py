@@ -7,7 +7,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_spark.llm.common import written
@@ -71,6 +71,14 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             .where((F.col("a") < F.col("b")) & near).select("a", "b").distinct())
 
 
+def rooted_fingerprints(docs: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Each distinct fingerprint of ``docs`` with its component's ``root`` and the smallest ``first`` of its rows."""
+    prints = docs.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    groups = connected_components(near_fingerprints(prints.select("fingerprint"), max_bits))
+    return written(prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                   .withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Add ``fingerprint`` and ``component_id`` to every row of ``docs``.
 
@@ -83,11 +91,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     kept; columns named like the two new ones are replaced.
     """
     docs = written(fingerprints(docs.drop("fingerprint", "component_id"), shingle_words), "fingerprints")
-    prints = docs.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(near_fingerprints(prints.select("fingerprint"), max_bits))
-    rooted = written(prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-                     .withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = rooted_fingerprints(docs, F.col("doc_id"), max_bits)
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return docs.join(named, "fingerprint").select(*docs.columns, "component_id")
 
@@ -95,10 +100,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One row of every group of near duplicates: the one with the smallest ``doc_id``.
 
-    Repeated rows with that same ``doc_id`` are reduced to one.  Rows without
-    words are near duplicates of each other.
+    Groups are told apart by their texts alone, so different texts without a
+    ``doc_id``, or with the same one, are all kept.  A row without a
+    ``doc_id`` is kept only where its group has no other.  Rows without words
+    are near duplicates of each other.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    rank = F.row_number().over(Window.partitionBy("component_id").orderBy("fingerprint"))
-    return first.withColumn("_rank", rank).where("_rank = 1").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "doc_id", "text")
+    rows = written(fingerprints(whole, shingle_words).drop("text").withColumn("place", F.monotonically_increasing_id()), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint", "place")
+    first = rooted_fingerprints(rows, order, max_bits).groupBy("root").agg(F.min("first")["place"].alias("place"))
+    return rows.join(first, "place", "left_semi").select("row.*")

@@ -75,6 +75,16 @@ def test_near_duplicates_equal_all_pairs(spark, odd_docs):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_different_texts_without_an_id_or_with_the_same_one_are_all_kept(spark):
+    rng = random.Random(12)
+    texts = [" ".join(str(rng.random()) for _ in range(40)) for _ in range(7)]
+    rows = [(None, texts[0], 1), (None, texts[1], 1), (None, texts[1], 1), (None, texts[2], 1), (5, texts[2], 2),
+            (7, texts[3], 1), (7, texts[4], 1), (7, texts[4], 1), (8, texts[5], 1), (6, texts[5], 1), (9, texts[6], 1)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, fingerprint long"))
+    want = [(None, texts[0], 1), (None, texts[1], 1), (5, texts[2], 2), (7, texts[3], 1), (7, texts[4], 1), (6, texts[5], 1), (9, texts[6], 1)]
+    assert sorted(map(key, kept.collect())) == sorted(map(key, want))
+
+
 def test_near_fingerprints_equal_all_pairs(spark):
     rng = random.Random(8)
     values = {rng.getrandbits(64) for _ in range(30)}
