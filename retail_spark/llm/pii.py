@@ -1,7 +1,7 @@
 """Finding and masking personal data, plainly written or disguised.
 
-Plain identifiers are found in the text as it is.  A second look reads the
-text through a chain of rewriting steps that undo common disguises; each
+Plain identifiers are found in the text as it is.  Further looks read the
+text through chains of rewriting steps that undo common disguises; each
 step remembers what it replaced, so whatever is found in the rewritten text
 is reported at its place in the source.
 """
@@ -103,8 +103,8 @@ LOOKALIKE = re.compile("[" + re.escape("".join(HOMOGLYPHS)) + "​-‍⁠﻿]")
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
            "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 NUMBER = "(?:" + "|".join(SPELLED) + ")"
-#: Four or more digits in a row of which the first is spelled out.
-LONG_SPELLED = re.compile(rf"(?i)(?<![a-z]){NUMBER}(?:[ -]+(?:{NUMBER}|[0-9]+)(?![a-z])){{3,}}")
+#: Digits in a row of which the first is spelled out.
+SPELLED_RUN = re.compile(rf"(?i)(?<![a-z]){NUMBER}(?![a-z])(?:[ -]+(?:{NUMBER}|[0-9]+)(?![a-z]))*")
 BRACKETED_DOT = r"\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*"
 BRACKETED_AT = r"\s*[\[({<]\s*(?:at|arroba)\s*[\])}>]\s*"
 DOT = re.compile(rf"(?i){BRACKETED_DOT}|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])")
@@ -146,15 +146,17 @@ def replaced(text: str, pattern: re.Pattern, new: Callable[[re.Match], str]) ->
 
 
 def spelled_edits(text: str) -> Rewrite | None:
-    """Runs of four or more spelled digits, each word replaced by its digit."""
-    if SPELLED.keys().isdisjoint(text.lower().replace("-", " ").split()):
-        return None
+    """Each spelled digit replaced by its figure; neighbours are joined, one space parts them from figures in the source."""
     edits = []
-    for run in LONG_SPELLED.finditer(text):
-        words = list(re.finditer(r"[A-Za-z]+|[0-9]+", run[0]))
-        for word, after in zip(words, [*words[1:], None]):
-            end = after.start() if after else word.end()
-            edits.append((run.start() + word.start(), run.start() + end, SPELLED.get(word[0].lower(), word[0])))
+    for run in SPELLED_RUN.finditer(text):
+        before = None
+        for word in re.finditer(r"[A-Za-z]+|[0-9]+", run[0]):
+            if before:
+                joined = before[0].isalpha() and word[0].isalpha()
+                edits.append((run.start() + before.end(), run.start() + word.start(), "" if joined else " "))
+            if word[0].isalpha():
+                edits.append((run.start() + word.start(), run.start() + word.end(), SPELLED[word[0].lower()]))
+            before = word
     return Rewrite(text, edits) if edits else None
 
 
@@ -167,22 +169,29 @@ def symbol_edits(pattern: re.Pattern, symbol: str) -> Callable[[str], Rewrite |
     return step
 
 
-STEPS: list[Callable[[str], Rewrite | None]] = [
-    lambda text: None if text.isascii() else replaced(text, LOOKALIKE, lambda m: HOMOGLYPHS.get(m[0], "")),
-    spelled_edits, symbol_edits(AT, "@"), symbol_edits(DOT, "."),
-]
+def lookalike_edits(text: str) -> Rewrite | None:
+    return None if text.isascii() else replaced(text, LOOKALIKE, lambda m: HOMOGLYPHS.get(m[0], ""))
+
+
+SYMBOLS = [symbol_edits(AT, "@"), symbol_edits(DOT, ".")]
+#: The second leaves number words alone: one that only stands before an identifier would spoil it.
+READINGS: list[list[Callable[[str], Rewrite | None]]] = [[lookalike_edits, spelled_edits, *SYMBOLS], [lookalike_edits, *SYMBOLS]]
 
 
 def find_spans(text: str | None) -> list[dict]:
     """Every identifier in a whole text; disguised ones only where no plain one of the kind lies."""
     text = text or ""
     found = [(a, b, kind, True) for a, b, kind in plain_spans(text)]
-    seen, steps = text, []
-    for step in STEPS:
-        if rewrite := step(seen):
-            steps.append(rewrite)
-            seen = rewrite.text
-    if steps:
+    read = {text}
+    for reading in READINGS:
+        seen, steps = text, []
+        for step in reading:
+            if rewrite := step(seen):
+                steps.append(rewrite)
+                seen = rewrite.text
+        if seen in read:
+            continue
+        read.add(seen)
         for start, end, kind in plain_spans(seen):
             for rewrite in reversed(steps):
                 start, end = rewrite.back(start, end)

@@ -163,6 +163,10 @@ def test_plain_identifiers_equal_their_patterns():
     ("mail jоhn@exаmple.com ok", "jоhn@exаmple.com", "email"),
     ("card four one one one 1111 1111 one one one one ok", "four one one one 1111 1111 one one one one", "card"),
     ("ring ＋１ ２１２ ５５５ ０１９９", "＋１ ２１２ ５５５ ０１９９", "phone"),
+    ("ring +1 (two one two) 555 0199 now", "+1 (two one two) 555 0199", "phone"),
+    ("host one two seven dot zero dot zero dot one 8080", "one two seven dot zero dot zero dot one", "ip"),
+    ("host two 90 dot 0 dot 0 dot 1 ok", "90 dot 0 dot 0 dot 1", "ip"),
+    ("card two ４１１１１１１１１１１１ １１１１ ok", "４１１１１１１１１１１１ １１１１", "card"),
 ])
 def test_disguised_identifiers_are_found_in_the_source(text, hidden, kind):
     assert [(text[s["start"]:s["end"]], s["kind"], s["plain"]) for s in pii.find_spans(text)] == [(hidden, kind, False)]
