@@ -9,11 +9,16 @@ suffix; its distribution is smoothed by that suffix's.
 The tree learns from distinct words, each counted once, and so knows how words
 are spelled.  Known words also keep their own counts, each lowered by a
 discount; what the discounts free goes to all words by the tree's
-probabilities.  These chances depend on the word alone, so each distinct word
-is scored once; states of two words that a text repeats are learned while
-reading it.  Texts are cut into blocks that carry their own dictionary:
-dictionaries, not tokens, are what is shuffled, and no word, however common,
-has more rows than there are blocks.
+probabilities.  Above the single words stand the contexts that cross into the
+word before: what followed each word in all training texts.  Such a context is
+kept, as in the tree, if it is frequent and predicts differently from the
+context without that word, and is smoothed by the latter.  States of two words
+that a text repeats are learned while reading it.
+
+Texts are cut into blocks that carry their own dictionary and the distinct
+pairs of neighbours in them.  Pairs are counted inside a block first and travel
+as arrays, so no word or pair, however common, has more entries than there are
+blocks.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +43,8 @@ pickle_by_value(sys.modules[__name__])
 
 DEPTH = 7
 END = b"\n"
+#: Groups that the words' contexts are dealt to, and classes of following words whose shares the divergence test knows.
+PARTS, CLASSES = 512, 1 << 16
 
 
 class Symbols:
@@ -210,11 +218,97 @@ def recall(tokens: np.ndarray, logs: np.ndarray) -> float:
     return float(logs.sum() - logs[at].sum() + np.where(true, expected, np.log10(1 - trust) + logs[at]).sum())
 
 
+def neighbours(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts and the token before each; a text starts after the ``end`` of another."""
+    tokens = np.concatenate(texts).astype(np.int64)
+    before = np.roll(tokens, 1)
+    before[np.cumsum([0, *map(len, texts[:-1])])] = end
+    return before, tokens
+
+
+def packed_pairs(texts: list[np.ndarray], learn: list[bool], words: list[bytes], end: int) -> Iterator[tuple[int, bytes]]:
+    """The distinct pairs of neighbours in a block's texts, as one array for each part of the contexts.
+
+    An array has the number of contexts, their hashes, numbers and numbers of
+    pairs, then each pair's second word as a hash and its count in training texts.
+    """
+    before, tokens = neighbours(texts, end)
+    pairs = np.sort(before << 32 | tokens << 1 | np.repeat(np.array(learn, np.int64), [len(t) for t in texts]))
+    first = np.flatnonzero(np.diff(pairs >> 1, prepend=-1))
+    times = np.add.reduceat(pairs & 1, first).astype(np.uint32)
+    context, word = pairs[first] >> 32, (pairs[first] & 0xFFFFFFFF) >> 1
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
+    part = (hashes[context] >> np.uint64(40)).astype(np.int64) % PARTS
+    order = np.argsort(part, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        numbers, sizes = np.unique(context[own], return_counts=True)
+        arrays = np.int64(len(numbers)), hashes[numbers], numbers.astype(np.int32), sizes.astype(np.int32), hashes[word[own]], times[own]
+        yield int(part[own[0]]), b"".join(a.tobytes() for a in arrays)
+
+
+def unpacked(data: bytes, *kinds: str) -> list[np.ndarray]:
+    """Arrays of the given kinds, each as long as the number in front says; the kinds after ``|`` share what is left."""
+    size, at, found = int(np.frombuffer(data, np.int64, 1)[0]), 8, []
+    split = kinds.index("|")
+    for kind in kinds[:split]:
+        found.append(np.frombuffer(data, kind, size, at))
+        at += found[-1].nbytes
+    size = (len(data) - at) // sum(np.dtype(k).itemsize for k in kinds[split + 1:])
+    for kind in kinds[split + 1:]:
+        found.append(np.frombuffer(data, kind, size, at))
+        at += found[-1].nbytes
+    return found
+
+
+def learn_contexts(packs: list[bytes], shares: np.ndarray, discount: float, least_times: int = 4, gain: float = 8.0) -> list[bytes]:
+    """What the contexts of one part predict, for the pairs of every block in the order they came in.
+
+    A context is kept if it was seen ``least_times`` and its count times the
+    divergence of what follows it from all words reaches ``gain``.  The
+    divergence is taken against ``shares`` of classes of words, so it is never
+    overstated.  Each pair gets its discounted share of its context, each
+    context the weight left for the chance of the word alone.
+    """
+    parts = [unpacked(p, "u8", "i4", "i4", "|", "u8", "u4") for p in packs]
+    contexts, of = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+    context = np.repeat(of, np.concatenate([p[2] for p in parts]))
+    follower = np.concatenate([p[3] for p in parts])
+    _, first, pair = np.unique(contexts[context] * np.uint64(3) + follower, return_index=True, return_inverse=True)
+    times = np.bincount(pair, np.concatenate([p[4] for p in parts]), len(first))
+    context, share = context[first], shares[(follower[first] % np.uint64(CLASSES)).astype(np.int64)]
+    total, distinct = (np.bincount(context, x, len(contexts)) for x in (times, times > 0))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = np.bincount(context, np.where(times > 0, times * np.log(times / total[context] / share), 0), len(contexts))
+        kept = (total >= least_times) & (gains >= gain)
+        own = np.where(kept[context], np.maximum(times - discount, 0) / total[context], 0).astype(np.float32)[pair]
+        weight = np.where(kept, discount * distinct / total, 1).astype(np.float32)[of]
+    out, at, begin = [], 0, 0
+    for hashes, numbers, _, followers, _ in parts:
+        out.append(b"".join(a.tobytes() for a in (np.int64(len(numbers)), numbers, weight[at:at + len(numbers)], own[begin:begin + len(followers)])))
+        at, begin = at + len(numbers), begin + len(followers)
+    return out
+
+
+def in_context(texts: list[np.ndarray], end: int, logs: np.ndarray, learned: list[bytes]) -> list[np.ndarray]:
+    """The log10 probability of every token after the word before it; ``logs`` are those of the words alone."""
+    before, tokens = neighbours(texts, end)
+    pairs, pair = np.unique(before << 32 | tokens, return_inverse=True)
+    own, weight = np.zeros(len(pairs)), np.ones(len(logs))
+    starts = np.searchsorted(pairs >> 32, np.arange(len(logs) + 1))
+    for numbers, weights, shares in (unpacked(x, "i4", "f4", "|", "f4") for x in learned):
+        sizes = starts[numbers + 1] - starts[numbers]
+        own[np.repeat(starts[numbers] - np.cumsum(sizes) + sizes, sizes) + np.arange(len(shares))] = shares
+        weight[numbers] = weights
+    with np.errstate(divide="ignore"):
+        found = np.logaddexp(np.log(own), np.log(weight[pairs >> 32]) + logs[pairs & 0xFFFFFFFF] * np.log(10)) / np.log(10)
+    return np.split(found[pair], np.cumsum([len(t) for t in texts[:-1]]))
+
+
 BLOCKS = "kind string, block string, doc_id {id}, number long, word binary, times long"
 
 
 def cut_blocks(docs: DataFrame, training: str, block_tokens: int) -> DataFrame:
-    """Texts as numbers into the dictionary of their block, and the dictionaries, as one written table."""
+    """Texts as numbers into the dictionary of their block, the dictionaries and the packed pairs, as one written table."""
     kind = docs.schema["doc_id"].dataType
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,18 +321,21 @@ def cut_blocks(docs: DataFrame, training: str, block_tokens: int) -> DataFrame:
 
         def dictionary() -> Iterator[pa.RecordBatch]:
             words, total = list(numbers), np.zeros(len(numbers), np.int64)
-            for part in learned:
-                total += np.bincount(part, minlength=len(total))
+            for part, learn in zip(whole, learned):
+                if learn:
+                    total += np.bincount(part, minlength=len(total))
             for at in range(0, len(words), 100_000):
                 here = slice(at, at + 100_000)
                 yield rows("word", np.arange(len(words))[here], words[here], total[here])
+            for part, pairs in packed_pairs(whole, learned, words, numbers[END]):
+                yield rows("pairs", [part], [pairs], [None])
 
-        numbers, learned, tokens = None, [], 0
+        numbers, whole, learned, tokens = None, [], [], 0
         for batch in batches:
             id_type = batch.column(0).type
             for first in range(0, batch.num_rows, 500):
                 if numbers is None:
-                    numbers, learned, tokens, block = defaultdict(count().__next__), [], 0, uuid.uuid4().hex
+                    numbers, whole, learned, tokens, block = defaultdict(count().__next__), [], [], 0, uuid.uuid4().hex
                 part = batch.slice(first, 500)
                 texts = []
                 for text, learn in zip(part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist()):
@@ -246,8 +343,8 @@ def cut_blocks(docs: DataFrame, training: str, block_tokens: int) -> DataFrame:
                     words.append(END)
                     texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
                     tokens += len(words)
-                    if learn:
-                        learned.append(texts[-1])
+                    learned.append(learn)
+                whole += texts
                 yield rows("text", [len(t) for t in texts], [t.tobytes() for t in texts], [None] * len(texts), part.column(0))
                 if tokens >= block_tokens:
                     yield from dictionary()
@@ -297,17 +394,30 @@ def score_texts(docs: DataFrame, training: str, block_tokens: int = 4_000_000, d
         spelled = tree.value.score(batch.to_pylist())
         return pa.array(mixed(times.to_numpy(), spelled, total, distinct, discount), pa.float64())
 
-    scored = (words.select("places", "times", word_score("word", "times").alias("log")).select(F.explode("places").alias("p"), "times", "log")
-              .select("p.block", "p.number", "times", "log"))
+    shares = np.ones(CLASSES)
+    for name, times in known.groupBy(F.xxhash64("word").bitwiseAND(CLASSES - 1)).agg(F.sum("times")).collect():
+        shares[name] = times / total
+
+    def learn(packs: pa.Table) -> pa.Table:
+        return pa.table({"block": packs["block"], "learned": pa.array(learn_contexts(packs["word"].to_pylist(), shares, discount), pa.binary())})
+
+    contexts = (cuts.where("kind = 'pairs'").select("block", "number", "word").groupBy("number")
+                .applyInArrow(learn, "block string, learned binary"))
+    scored = (words.select("word", "places", "times", word_score("word", "times").alias("log")).select("word", F.explode("places").alias("p"), "times", "log")
+              .select("p.block", "p.number", "times", "log", F.lit(None).cast("binary").alias("learned"), (F.col("word") == END).alias("end")))
+    scored = scored.unionByName(contexts, allowMissingColumns=True)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def add_up(texts: pa.Table, dictionary: pa.Table) -> pa.Table:
+        learned = dictionary["learned"].drop_null().to_pylist()
+        dictionary = dictionary.filter(dictionary["number"].is_valid())
         number = dictionary["number"].to_numpy()
         times, logs = np.zeros(len(number)), np.zeros(len(number))
         times[number], logs[number] = dictionary["times"].to_numpy(), dictionary["log"].to_numpy()
         base = np.log10(times + 0.5) - floor
-        found = [(len(t), int((times[t] > 0).sum()), float(base[t].sum()), recall(t, logs[t]))
-                 for t in (np.frombuffer(w.as_py(), np.int32) for w in texts["word"])]
+        tokens = [np.frombuffer(w.as_py(), np.int32) for w in texts["word"]]
+        after = in_context(tokens, number[dictionary["end"].to_numpy()][0], logs, learned) if tokens else []
+        found = [(len(t), int((times[t] > 0).sum()), float(base[t].sum()), recall(t, own)) for t, own in zip(tokens, after)]
         n, known_, base_, score = map(list, zip(*found)) if found else ([], [], [], [])
         return pa.table({"doc_id": texts["doc_id"], "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known_, pa.int64()),
                          "base_score": pa.array(base_, pa.float64()), "score": pa.array(score, pa.float64())})

@@ -262,6 +262,29 @@ def test_token_counts_and_a_proper_model(spark, odd_docs):
     assert all(r.score < 0 for r in found)
 
 
+def test_word_order_is_learned_from_other_texts(spark):
+    rows = [(i, f"{a} {b}", True) for i, (a, b) in enumerate([("red", "fish"), ("blue", "tree")] * 30)]
+    rows += [(100, "red fish", False), (101, "red tree", False), (102, "fish red", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3)
+    results = [{r.doc_id: r.score for r in suffix_tree.score_texts(docs, "learn", block_tokens=size).collect()} for size in (50, 4_000_000)]
+    assert results[0] == pytest.approx(results[1], rel=1e-5)
+    assert results[0][100] > results[0][101] + 1 and results[0][100] > results[0][102] + 1
+
+
+def test_chances_after_a_word_sum_to_one():
+    rng = np.random.default_rng(3)
+    texts, words = [np.append(rng.integers(1, 9, 40), 0).astype(np.int32) for _ in range(20)], [b"\n", *(b"w%d" % i for i in range(1, 9))]
+    every = np.array([x for a in range(9) for b in range(9) for x in (a, b)] + [0], np.int32)  # each word after each other
+    blocks = [(texts, [True] * 20), ([every], [False])]
+    packs = [dict(suffix_tree.packed_pairs(t, learn, words, 0)) for t, learn in blocks]
+    learned = [suffix_tree.learn_contexts([p[part] for p in packs if part in p], np.full(suffix_tree.CLASSES, 1 / 9), 0.75, gain=0.0)[-1]
+               for part in packs[1]]
+    logs = suffix_tree.in_context([every], 0, np.full(9, -math.log10(9)), learned)[0]
+    chances = {(a, b): 10 ** x for a, b, x in zip(every, every[1:], logs[1:])}
+    sums = [sum(chances[a, b] for b in range(9)) for a in range(9)]
+    assert np.allclose(sums, 1) and np.std(list(chances.values())) > 0.01
+
+
 def test_tree_probabilities_sum_to_one(spark):
     vocabulary = spark.createDataFrame([(w.encode(), 5) for w in WORDS] + [(b"\n", 3)], "word binary, times long")
     tree = suffix_tree.grow_tree(vocabulary, gain=0.5)
