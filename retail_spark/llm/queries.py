@@ -13,8 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_spark.llm import decontamination, nearest, packing, pii, quality, repeats, simhash, suffix_tree, toxicity, urls
+from retail_spark.llm import decontamination, nearest, packing, pii, quality, repeats, runs, simhash, suffix_tree, token_files, toxicity, urls, whitening
 from retail_spark.llm.common import fold
+from retail_spark.session import job_folder
 
 TOKENIZER = "word_bpe_49k.json"
 URL_RULES = [
@@ -128,3 +129,38 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the group of near duplicates it belongs to."""
     found = simhash.near_duplicates(table(spark, folder, "documents").select("doc_id", "text"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where every document's ids lie in the compressed token files, with their checksum, as read back from the files.
+
+    The tokenizer is found as for :func:`packed_sequences`.
+    """
+    target = job_folder(spark, "token-files")
+    token_files.write_tokens(table(spark, folder, "documents"), target, os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return (token_files.read_tokens(spark, target)
+            .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first eight whitened coordinates, one row each, with figures of the model behind them."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, "embedding", components=8)
+    white = whitening.whiten(vectors, "embedding", model)
+    explained = F.array(*map(F.lit, model.explained))
+    return (white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
+                    F.expr("try_cast(deviation as bigint)").alias("deviation"), "whitened",
+                    F.get(explained, "at").alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, with digests of all its runs and of the text without their repeats."""
+    found = runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.sha2(F.array_join(lines, "").cast("binary"), 256)
+                         .alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+                    (-F.col("longest.period")).alias("period"), F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))

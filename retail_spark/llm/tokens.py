@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import sys
 from array import array
 from pathlib import Path
@@ -26,16 +27,18 @@ def packed(ids: list[int]) -> bytes:
 
 
 class _Cache(dict):
-    """Computes a missing value from its key; forgets everything once ``room`` keys are held."""
+    """Computes a missing value from its key and holds ``room`` keys at most, those in use longest."""
 
     def __init__(self, make, room: int):
         super().__init__()
-        self.make, self.room = make, room
+        self.make, self.room, self.older = make, room, {}
 
     def __missing__(self, key):
-        if len(self) >= self.room:
+        if 2 * len(self) >= self.room:  # values not asked for until the next time are forgotten then
+            self.older = self.copy()
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.older.get(key)
+        self[key] = value = self.make(key) if value is None else value
         return value
 
 
@@ -45,11 +48,15 @@ class TextEncoder:
     Most running text repeats its words.  A tokenizer that normalises and
     splits at white space first (lower-casing, then pieces by a pattern, then
     byte-level BPE) gives a text exactly the ids of its words in turn, so
-    words are encoded once and looked up afterwards.  Any other tokenizer
-    encodes whole texts.  ``room`` bounds the words kept in memory.
+    words are encoded once and looked up afterwards.  Words of plain letters
+    are cut into pieces that are looked up too; rarer characters, which
+    libraries class and lower-case differently, are left to the tokenizer, as
+    are whole texts where its steps are others.  ``room`` bounds the words kept in memory.
     """
 
     NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+    #: Printable ASCII and composed Latin letters, without the one whose lower case is two characters.
+    PLAIN = re.compile("[!-~\u00c0-\u012f\u0131-\u017f]+").fullmatch
 
     def __init__(self, definition: str, room: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -66,28 +73,35 @@ class TextEncoder:
             and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"])
         if self.by_word:
             self.split = regex.compile(steps[0]["pattern"]["Regex"]).findall
-            self.normalize = self.tokenizer.normalizer.normalize_str
-            self.byte_level = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            mapped = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            self.letters = {ord(c): "".join(part for part, _ in mapped(c)) for c in map(chr, range(0xC0, 0x180))}
+            mapped = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            self.letters = {ord(c): "".join(part for part, _ in mapped(c)) for c in map(chr, range(0xC0, 0x180))}
             self.tokenize = self.tokenizer.model.tokenize
             self.pieces = _Cache(self._piece, room)
             self.words = _Cache(self._word, room)
 
     def _piece(self, piece: str) -> bytes:
-        if not piece.isascii():
-            piece = "".join(part for part, _ in self.byte_level(piece))
         return packed([token.id for token in self.tokenize(piece)])
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode()
-        text = text.lower() if text.isascii() else self.normalize(text)
-        return b"".join(map(self.pieces.__getitem__, self.split(text)))
+        if text.isascii() and text.isalpha():
+            return self.pieces[text.lower()]
+        if not self.PLAIN(text):
+            return self._whole(text)
+        pieces = self.split(text.lower())
+        return b"".join(map(self.pieces.__getitem__, pieces if text.isascii() else [p.translate(self.letters) for p in pieces]))
+
+    def _whole(self, text: str) -> bytes:
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: bytes | None) -> bytes:
         """The packed ids of a UTF-8 text; nothing for a null text."""
         if not text:
             return b""
         if not self.by_word or any(map(text.__contains__, self.special)):
-            return packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+            return self._whole(text.decode())
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
