@@ -42,8 +42,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
                 index, start, ids = [], [], []
-                for i, text in enumerate(rows.column(1).cast(pa.binary()).to_pylist()):
-                    tokens = encode(text) + end
+                for i, tokens in enumerate(encode(rows.column(1).cast(pa.binary()).to_pylist())):
+                    tokens += end
                     for at in range(0, len(tokens), step):
                         index.append(i)
                         start.append(at // 4)

@@ -20,6 +20,7 @@ import os
 import sys
 import zlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_spark.llm.common import written
-from retail_spark.llm.tokens import definition_of, encoder, packed
+from retail_spark.llm.tokens import definition_of, encoder, largest_id, packed
 from retail_spark.session import pickle_by_value
 
 pickle_by_value(sys.modules[__name__])
@@ -109,19 +110,28 @@ def shared_frequencies(counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
     return ids, shares
 
 
+def id_width(tokenizer_file: str, end_id: int) -> str:
+    """The little-endian integers that ids are held in until they are compressed."""
+    return "<u2" if max(end_id, largest_id(definition_of(tokenizer_file))) < 1 << 16 else "<u4"
+
+
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id, ids, size, digest, place`` of every row; ``place`` tells equal rows apart."""
+    """``doc_id, ids, size, digest, place`` of every row; ``place`` tells equal rows apart.
+
+    Ids take the fewest bytes that hold any id of the tokenizer.
+    """
     definition, end = docs.sparkSession.sparkContext.broadcast(definition_of(tokenizer_file)), packed([end_id])
+    width = id_width(tokenizer_file, end_id)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_text, place = encoder(definition.value).encode, 0
+        of_texts, place, size = encoder(definition.value).encode, 0, np.dtype(width).itemsize
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
-                ids = [of_text(text) + end for text in rows.column(1).cast(pa.binary()).to_pylist()]
+                ids = [np.frombuffer(ids + end, "<u4").astype(width).tobytes() for ids in of_texts(rows.column(1).cast(pa.binary()).to_pylist())]
                 yield pa.RecordBatch.from_arrays([
-                    rows.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()),
+                    rows.column(0), pa.array(ids, pa.binary()), pa.array([len(x) // size for x in ids], pa.int64()),
                     pa.array(map(zlib.crc32, ids), pa.int64()), pa.array(range(place, place + len(ids)), pa.int64())],
                     ["doc_id", "ids", "size", "digest", "place"])
                 place += len(ids)
@@ -130,11 +140,11 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         encode, f"doc_id {id_type}, ids binary, size long, digest long, place long")
 
 
-def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_ids(batches: Iterator[pa.RecordBatch], width: str) -> Iterator[pa.RecordBatch]:
     """How often each id occurs in one partition."""
     counts = np.zeros(0, np.int64)
     for batch in batches:
-        own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+        own = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), width))
         counts = np.pad(counts, (0, max(0, len(own) - len(counts))))
         counts[:len(own)] += own
     found = counts.nonzero()[0]
@@ -154,7 +164,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     """
     spark = docs.sparkSession
     tokens = written(tokenized(docs, tokenizer_file, end_id), "tokens")
-    counts = tokens.select("ids").mapInArrow(count_ids, "id long, times long").groupBy("id").agg(F.sum("times").alias("times"))
+    width = id_width(tokenizer_file, end_id)
+    counts = tokens.select("ids").mapInArrow(partial(count_ids, width=width), "id long, times long").groupBy("id").agg(F.sum("times").alias("times"))
     ids, shares = shared_frequencies({r["id"]: r["times"] for r in counts.collect()})
     (spark.createDataFrame(list(zip(ids.tolist(), shares.tolist())), "id long, frequency long").coalesce(1)
      .write.parquet(os.path.join(folder, "frequencies")))
@@ -168,7 +179,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
         def close() -> pa.RecordBatch:
             rows = pa.Table.from_batches(held).combine_chunks()
             held.clear()
-            ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), "<u4")
+            ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), width)
             words, checkpoints = coder.encode(ids)
             ends = pa.array([0, len(rows)], pa.int32())
             lists = [pa.ListArray.from_arrays(ends, rows[c].combine_chunks()) for c in ("doc_id", "size")]

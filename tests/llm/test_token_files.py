@@ -16,9 +16,17 @@ TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json
 
 def test_every_character_has_the_tokenizers_own_ids():
     encoder = TextEncoder(definition_of(TOKENIZER), room=1000)
-    for char in map(chr, range(0x3001)):
-        for text in (char, f"ab{char}Cd.", f"{char}{char} x{char}"):
-            assert encoder.encode(text.encode()) == packed(encoder.tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
+    for first in range(0, 0x3001, 64):
+        texts = [text for char in map(chr, range(first, first + 64)) for text in (char, f"ab{char}Cd.", f"{char}{char} x{char}")]
+        texts += ["<|endoftext|> a", "", "it's 12.5 Él"]
+        want = [packed(encoder.tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+        assert encoder.encode([text.encode() for text in texts]) == want
+    assert encoder.encode([None]) == [b""]
+
+
+def test_tokenizers_with_other_steps_encode_whole_texts():
+    encoder = TextEncoder(definition_of(TOKENIZER.replace("word_bpe_49k", "byte_bpe_50k")))
+    assert encoder.encode([b" Two  words\n"]) == [packed(encoder.tokenizer.encode(" Two  words\n", add_special_tokens=False).ids)]
 
 
 @pytest.mark.parametrize("size", [1, 127, 128, 129, 70_000, 300_000])
@@ -45,8 +53,8 @@ def test_files_hold_every_document_in_order(spark, scratch, monkeypatch):
     folder = os.path.join(scratch, "tokens")
     token_files.write_tokens(docs, folder, TOKENIZER)
     encoder = TextEncoder(definition_of(TOKENIZER))
-    want = [(i, encoder.encode((text or "").encode()) + packed([1])) for i, text in rows]
-    want.sort(key=lambda r: (r[0] is not None, r[0], len(r[1]), zlib.crc32(r[1])))
+    want = [(i, encoder.encode([(text or "").encode()])[0] + packed([1])) for i, text in rows]
+    want.sort(key=lambda r: (r[0] is not None, r[0], len(r[1]), zlib.crc32(np.frombuffer(r[1], "<u4").astype("<u2").tobytes())))
     starts = np.cumsum([0, *(len(ids) // 4 for _, ids in want)]).tolist()
     found = token_files.read_tokens(spark, folder).collect()
     assert sorted((r.start, r.doc_id, bytes(r.ids)) for r in found) == [(s, i, ids) for s, (i, ids) in zip(starts, want)]
