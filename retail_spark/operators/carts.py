@@ -439,6 +439,9 @@ class BlockEffect:
                 return
 
     def apply(self, seq: int, action: str, quantity: int | None, stock: int | None) -> None:
+        if action == "start":  # the quantity that the line was saved with
+            self.pieces = [[0, self.pieces[-1][1], quantity, False, None]]
+            return
         if stock is not None:  # between these quantities a command treats all alike
             for value in {2, stock, stock + 1 - (quantity or 1)}:
                 self._cut(value)
@@ -525,41 +528,49 @@ def clear_epochs(events: DataFrame) -> DataFrame:
 def add_to_carts(lines: DataFrame, events: DataFrame, products: DataFrame) -> DataFrame:
     """Apply add commands in ``seq`` order to the saved carts; one verdict per add.
 
-    Adds alone never interact across lines, and on one line an add is
-    accepted while the line still fits stock.  Where all adds of a line fit
-    the room that its saved quantity leaves, all are accepted.  The other
-    lines are settled like checkouts of one line each, in rounds that spread
-    a line over many tasks.  An add is rejected ``INVALID_QUANTITY`` below 0,
+    Adds alone never interact across lines, so every line is folded by itself
+    from its saved quantity (:func:`fold_log`); a line that is already above
+    stock rejects every add.  An add is rejected ``INVALID_QUANTITY`` below 0,
     ``NOT_FOUND`` without a catalog product, else ``OUT_OF_STOCK``.
     """
-    # Imported here: the checkout module itself builds on this one.
-    from retail_spark.operators.checkout import settle_in_order
-
     work = job_folder(events.sparkSession, "cart-adds")
-    asked = F.coalesce(F.nullif(F.col("quantity"), F.lit(0)), F.lit(1)).cast("bigint")
-    unique = (events.where(F.col("action") == "add").groupBy("seq")
-              .agg(*[F.any_value(c).alias(c) for c in ("user_id", "product_id", "quantity")]))
-    stock = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("_stock"))
-    saved = lines.select(*LINE_KEY, F.col("quantity").alias("_saved"))
-    adds = (unique.select("seq", *LINE_KEY, asked.alias("demand"))
-            .join(stock, "product_id", "left").join(saved, LINE_KEY, "left")
-            .select("seq", *LINE_KEY, "demand", F.coalesce("_saved", F.lit(0)).alias("saved"),
-                    (F.col("_stock") - F.coalesce("_saved", F.lit(0))).cast("bigint").alias("room"),
-                    F.concat_ws(":", *LINE_KEY).alias("line"),
-                    F.when(F.col("demand") < 0, "INVALID_QUANTITY").when(F.col("_stock").isNull(), "NOT_FOUND").alias("reason")))
-    adds = materialize(adds, os.path.join(work, "adds"))
-    valid = adds.where(F.col("reason").isNull())
-    contended = valid.groupBy("line").agg(F.sum("demand").alias("_all"), F.min("room").alias("_room")).where("_all > _room")
-    settled = settle_in_order(
-        valid.join(contended, "line", "left_semi")
-        .select(F.col("seq").alias("checkout_id"), F.col("line").alias("product_id"), "demand", F.col("room").alias("stock"),
-                F.lit("U").alias("status")), work)
-    refused = settled.where(F.col("status") == "R").select(F.col("checkout_id").alias("seq"), F.lit("OUT_OF_STOCK").alias("_refused"))
-    verdicts = adds.join(refused, "seq", "left").withColumn("reason", F.coalesce("reason", "_refused"))
-    accepted = F.col("reason").isNull()
-    taken = running_by_blocks(verdicts, "line", "seq", {"_upto": ("sum", F.when(accepted, F.col("demand")))}, SEQ_BLOCK, inclusive=True)
-    return taken.select("seq", *LINE_KEY, accepted.alias("accepted"), "reason",
-                        F.when(accepted, F.col("saved") + F.col("_upto")).cast("int").alias("line_quantity"))
+    adds = (events.where(F.col("action") == "add").join(_stock(products), "product_id", "left")
+            .select("*", F.lit(-1).cast("bigint").alias("epoch"), F.lit(False).alias("final")))
+    folded = fold_log(materialize(_fold_rows(adds), os.path.join(work, "log")), lines)
+    return folded.select("seq", *LINE_KEY, "accepted", "reason", F.col("quantity").alias("line_quantity"))
+
+
+def _stock(products: DataFrame) -> DataFrame:
+    return products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"))
+
+
+def _fold_rows(commands: DataFrame) -> DataFrame:
+    """Commands in the columns that :func:`fold_log` takes."""
+    return commands.select(*LINE_KEY, "epoch", F.floor(F.col("seq") / FOLD_BLOCK).cast("bigint").alias("block"),
+                           "final", "seq", "action", "quantity", "stock", F.lit(None).cast("bigint").alias("added_seq"))
+
+
+def fold_log(log: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """Fold the commands of every line and epoch: a verdict for each add, and lines as their ``final`` epoch leaves them.
+
+    Lines start from their quantity in ``saved``, or from nothing.  A line is
+    folded in blocks of ``seq``.  Where it has several, each block's effect on
+    any starting quantity is found first; chaining the effects, one row a block,
+    tells where every block starts.  ``log`` is read more than once and should be stored.
+    """
+    line, block = [*LINE_KEY, "epoch"], [*LINE_KEY, "epoch", "block"]
+    spans = log.groupBy(*line).agg(F.min("block").alias("_first"), F.max("block").alias("_last"))
+    start = lambda rows, seq: rows.select(*block, "final", F.lit(seq).cast("bigint").alias("seq"), F.lit("start").alias("action"),
+                                          "quantity", F.lit(None).cast("int").alias("stock"), "added_seq")
+    if saved is not None:
+        log = log.unionByName(start(spans.join(saved.where("quantity > 0"), LINE_KEY).select(
+            *line, F.col("_first").alias("block"), F.lit(False).alias("final"), "quantity", F.lit(None).cast("bigint").alias("added_seq")), -1))
+    in_order = lambda rows: rows.repartition(*block).sortWithinPartitions(*block, "seq")
+    effects = (in_order(log.join(spans.where("_first < _last"), line, "left_semi"))
+               .mapInArrow(_block_effects(_arrow_schema(BLOCK_EFFECT)), BLOCK_EFFECT))
+    starts = effects.groupBy(*line).applyInArrow(_chain_blocks, "user_id long, product_id long, epoch long, block long, "
+                                                 "final boolean, quantity int, added_seq long")
+    return in_order(log.unionByName(start(starts, -2))).mapInArrow(_fold_blocks(_arrow_schema(FOLDED)), FOLDED)
 
 
 def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -568,27 +579,12 @@ def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     Returns ``kind`` (``verdict`` or ``line``), ``user_id``, ``product_id``,
     ``seq``, ``accepted``, ``reason``, ``quantity``, ``price``,
     ``product_name`` and ``added_seq``.  Clears split each user's log into epochs
-    (:func:`clear_epochs`), within which lines are independent.  A line is
-    folded in blocks of ``seq``.  Where it has several, each block's effect on
-    any starting quantity is found first; chaining the effects, one row a block,
-    tells where every block starts.
+    (:func:`clear_epochs`), within which every line is folded by itself (:func:`fold_log`).
     """
     work = job_folder(events.sparkSession, "cart-replay")
-    line, block = [*LINE_KEY, "epoch"], [*LINE_KEY, "epoch", "block"]
-    catalog = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"))
-    log = (clear_epochs(events.select("user_id", "seq", "action", "product_id", "quantity")).join(catalog, "product_id", "left")
-           .select(*line, F.floor(F.col("seq") / FOLD_BLOCK).cast("bigint").alias("block"),
-                   (F.col("epoch") == F.col("last_epoch")).alias("final"), "seq", "action", "quantity", "stock",
-                   F.lit(None).cast("bigint").alias("added_seq")))
-    log = materialize(log, os.path.join(work, "log"))
-    several = log.groupBy(*line).agg(F.min("block").alias("_first"), F.max("block").alias("_last")).where("_first < _last")
-    in_order = lambda rows: rows.repartition(*block).sortWithinPartitions(*block, "seq")
-    effects = in_order(log.join(several, line, "left_semi")).mapInArrow(_block_effects(_arrow_schema(BLOCK_EFFECT)), BLOCK_EFFECT)
-    starts = (effects.groupBy(*line).applyInArrow(_chain_blocks, "user_id long, product_id long, epoch long, block long, "
-                                                  "final boolean, quantity int, added_seq long")
-              .select(*block, "final", F.lit(-1).cast("bigint").alias("seq"), F.lit("start").alias("action"), "quantity",
-                      F.lit(None).cast("int").alias("stock"), "added_seq"))
-    folded = in_order(log.unionByName(starts)).mapInArrow(_fold_blocks(_arrow_schema(FOLDED)), FOLDED)
+    tagged = clear_epochs(events.select("user_id", "seq", "action", "product_id", "quantity"))
+    log = tagged.join(_stock(products), "product_id", "left").withColumn("final", F.col("epoch") == F.col("last_epoch"))
+    folded = fold_log(materialize(_fold_rows(log), os.path.join(work, "log")))
     prices = products.select(F.col("id").alias("product_id"), F.lit("line").alias("kind"), "price", "product_name")
     return (folded.join(prices, ["product_id", "kind"], "left")
             .select("kind", *LINE_KEY, "seq", "accepted", "reason", "quantity", "price", "product_name", "added_seq"))

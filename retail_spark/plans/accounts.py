@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from retail_spark.operators import accounts as ops
 from retail_spark.operators.carts import load_carts
 from retail_spark.session import job_folder
-from retail_spark.sources.sinks import append_rows, write_result, write_table
-from retail_spark.sources.tables import ShopTables, table_path
+from retail_spark.sources.appends import add_rows, finish_append
+from retail_spark.sources.sinks import write_result, write_table
+from retail_spark.sources.tables import ShopTables
 
 
 def _kind(t: ShopTables, kind: str) -> DataFrame:
@@ -28,14 +29,16 @@ def account_registration(spark: SparkSession, base: str, out: str | None = None,
     """Validate sign-up forms and append valid ones as accounts.
 
     With ``append_in_place`` the accounts are appended to the user table
-    under ``base``; otherwise its next version is written to ``out``.
+    under ``base``; otherwise its next version is written to ``out``.  A run after one that was
+    interrupted while appending finishes that one and returns its outcomes.
     """
+    if append_in_place and (left := finish_append(spark, base, "account_registration")):
+        return spark.read.parquet(os.path.join(left, "outcomes"))
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "account_registration")
     outcomes, accounts = ops.register_users(t.shop_users, _kind(t, "register"))
     outcomes = write_result(outcomes, os.path.join(out, "outcomes"))
-    append_rows(t.shop_users, accounts, "shop_users", out,
-                table_path(base, "shop_users") if append_in_place else None)
+    add_rows(spark, base, "account_registration", out, {"shop_users": accounts}, append_in_place)
     return outcomes
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_spark.operators import catalog as ops
 from retail_spark.session import job_folder
-from retail_spark.sources.sinks import append_rows, export_json, materialize, write_result, write_table
-from retail_spark.sources.tables import ShopTables, table_path
+from retail_spark.sources.appends import add_rows, finish_append
+from retail_spark.sources.sinks import export_json, materialize, write_result, write_table
+from retail_spark.sources.tables import ShopTables
 
 
 def _ordered_products(t: ShopTables, out: str) -> DataFrame:
@@ -78,13 +79,15 @@ def catalog_ingest(spark: SparkSession, base: str, out: str | None = None,
     """Type add-product forms, give them new ids and append them to the catalog.
 
     With ``append_in_place`` the rows are appended to the catalog under
-    ``base``; otherwise the next catalog version is written to ``out``.
+    ``base``; otherwise the next catalog version is written to ``out``.  A run after one
+    that was interrupted while appending finishes that one and returns its rows.
     """
+    if append_in_place and (left := finish_append(spark, base, "catalog_ingest")):
+        return spark.read.parquet(os.path.join(left, "added"))
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "catalog_ingest")
     added = write_result(ops.ingest_products(t.products, t.product_changes), os.path.join(out, "added"))
-    append_rows(t.products, added.select(*ops.PRODUCT_COLUMNS), "products", out,
-                table_path(base, "products") if append_in_place else None)
+    add_rows(spark, base, "catalog_ingest", out, {"products": added.select(*ops.PRODUCT_COLUMNS)}, append_in_place)
     return added
 
 

@@ -10,8 +10,9 @@ from retail_spark.operators import checkout as ops
 from retail_spark.operators.carts import select_checkout_lines as choose_lines
 from retail_spark.operators.common import max_value
 from retail_spark.session import job_folder
-from retail_spark.sources.sinks import append_rows, write_result, write_table
-from retail_spark.sources.tables import ShopTables, table_path
+from retail_spark.sources.appends import add_rows, finish_append
+from retail_spark.sources.sinks import write_result, write_table
+from retail_spark.sources.tables import ShopTables
 
 
 def _decisions(t: ShopTables) -> DataFrame:
@@ -37,23 +38,22 @@ def create_orders(spark: SparkSession, base: str, out: str | None = None,
     """One completed order per accepted checkout; append headers and items.
 
     With ``append_in_place`` the new rows are appended to the orders and
-    order-items tables under ``base``; otherwise next versions go to ``out``.
+    order-items tables under ``base`` together; otherwise next versions go to
+    ``out``.  A run after one that was interrupted while appending finishes that
+    one and returns its rows.
     """
+    if append_in_place and (left := finish_append(spark, base, "create_orders")):
+        return spark.read.parquet(os.path.join(left, "order_rows"))
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "create_orders")
     rows, headers, items = ops.create_orders(
         t.checkout_lines, _decisions(t), max_value(t.shop_orders, "order_id"),
         max_value(t.order_items, "item_id"))
     rows = write_result(rows, os.path.join(out, "order_rows"))
-    append_rows(t.shop_orders, headers, "shop_orders", out, _live(base, "shop_orders", append_in_place))
-    append_rows(t.order_items, items, "order_items", out, _live(base, "order_items", append_in_place))
+    add_rows(spark, base, "create_orders", out, {"order_items": items, "shop_orders": headers}, append_in_place)
     return rows
 
 
-def _live(base: str, name: str, in_place: bool) -> str | None:
-    return table_path(base, name) if in_place else None
-
-
 def select_checkout_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Lines each checkout request buys; list requests with an empty cart."""
     t = ShopTables(spark, base)
@@ -76,20 +76,23 @@ def checkout_batch(spark: SparkSession, base: str, out: str | None = None,
     """Run every checkout request against saved carts and stock, all-or-nothing.
 
     With ``append_in_place`` new orders and items are appended to the tables
-    under ``base``; catalog and carts always get next versions under ``out``.
+    under ``base`` together; catalog and carts always get next versions under
+    ``out``.  A run after one that was interrupted while appending finishes that
+    one and returns its decisions.
 
     Writes the next catalog, orders, order items and saved carts, all derived
     from one written decision table.  Ids depend only on the input, so a
     rerun gives the same outputs.
     """
+    answer = ("checkout_id", "user_id", "accepted", "reason", "total_amount", "order_id")
+    if append_in_place and (left := finish_append(spark, base, "checkout_batch")):
+        return spark.read.parquet(os.path.join(left, "decisions")).select(*answer)
     t = ShopTables(spark, base)
     out = out or job_folder(spark, "checkout_batch")
     result = ops.run_checkouts(t.checkout_selections, t.cart_items, t.products,
                                max_value(t.shop_orders, "order_id"), max_value(t.order_items, "item_id"))
     decisions = write_result(result["decisions"], os.path.join(out, "decisions"))
     write_table(result["products"], "products", os.path.join(out, "products"))
-    append_rows(t.shop_orders, result["orders"], "shop_orders", out, _live(base, "shop_orders", append_in_place))
-    append_rows(t.order_items, result["order_items"], "order_items", out,
-                _live(base, "order_items", append_in_place))
     write_table(result["cart_items"], "cart_items", os.path.join(out, "cart_items"))
-    return decisions.select("checkout_id", "user_id", "accepted", "reason", "total_amount", "order_id")
+    add_rows(spark, base, "checkout_batch", out, {"order_items": result["order_items"], "shop_orders": result["orders"]}, append_in_place)
+    return decisions.select(*answer)

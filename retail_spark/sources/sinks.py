@@ -81,17 +81,8 @@ def export_json(df: DataFrame, target: str, keep_nulls: bool = True) -> None:
        .json(target))
 
 
-def append_rows(current: DataFrame, new_rows: DataFrame, name: str, out: str,
-                live_table: str | None = None) -> DataFrame:
-    """Append ``new_rows`` to table ``name``.
-
-    With ``live_table`` (the table's own folder) the rows are appended there
-    and nothing else is rewritten.  Without it the inputs stay untouched and
-    the next version of the table -- current rows plus new ones -- is
-    written to ``out/<name>``.
-    """
-    if live_table is not None:
-        return write_table(new_rows, name, live_table, mode="append")
+def next_version(current: DataFrame, new_rows: DataFrame, name: str, out: str) -> DataFrame:
+    """Write the next version of table ``name``, the current rows plus new ones, to ``out/<name>``."""
     target = os.path.join(out, name)
     write_table(current, name, target)
     return write_table(new_rows, name, target, mode="append")

@@ -4,10 +4,12 @@ import json
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from retail_spark import schemas
-from retail_spark.plans import catalog, orders
+from retail_spark.plans import catalog, checkout, orders
+from retail_spark.sources import appends
 from retail_spark.sources.documents import check_documents, read_order_documents, split_documents
 from retail_spark.sources.sinks import write_table
 from retail_spark.sources.tables import scan_table
@@ -118,3 +120,31 @@ def test_appending_jobs_can_append_to_live_tables(spark, sf0001, scratch):
     outcomes = accounts.account_registration(spark, scratch, out=os.path.join(scratch, "run2"), append_in_place=True)
     registered = outcomes.where("outcome = 'registered'").count()
     assert spark.read.parquet(os.path.join(scratch, "shop_users.parquet")).count() == before_users + registered
+
+
+@pytest.mark.parametrize("writes", [0, 2, 3])
+def test_an_interrupted_append_is_finished_by_the_next_run(spark, sf0001, scratch, monkeypatch, writes):
+    """The job stops before its rows are staged, before any table is appended to, or between items and orders."""
+    for name in ("products", "checkout_lines", "shop_orders", "order_items"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    table = lambda name: spark.read.parquet(os.path.join(scratch, f"{name}.parquet"))
+    orders_before, items_before = table("shop_orders").count(), table("order_items").count()
+    write, done = appends.write_table, []
+
+    def stopping(*args, **kwargs):
+        if len(done) == writes:
+            raise InterruptedError
+        done.append(args[1])
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(appends, "write_table", stopping)
+    with pytest.raises(InterruptedError):
+        checkout.create_orders(spark, scratch, append_in_place=True)
+    monkeypatch.setattr(appends, "write_table", write)
+    assert table("shop_orders").count() == orders_before
+    rows = checkout.create_orders(spark, scratch, append_in_place=True)
+    assert table("order_items").count() == items_before + rows.count()
+    assert table("shop_orders").count() == orders_before + rows.select("order_id").distinct().count()
+    assert table("shop_orders").select("order_id").distinct().count() == table("shop_orders").count()
+    items = table("order_items").join(rows.select("order_id").distinct(), "order_id", "left_semi")
+    assert items.count() == rows.count() and appends.finish_append(spark, scratch, "create_orders") is None

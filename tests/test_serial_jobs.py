@@ -236,8 +236,8 @@ def test_catalog_maintenance_equals_serial_loop(spark, tables, scratch):
     assert carts.where(carts.product_id.isin(list(deleted) or [-1])).count() == 0
 
 
-def test_add_to_carts_by_admission_rounds_equals_serial_loop(spark, tables, monkeypatch):
-    monkeypatch.setattr(cart_ops, "SEQ_BLOCK", 64)
+def test_add_to_carts_in_several_blocks_equals_serial_loop(spark, tables, monkeypatch):
+    monkeypatch.setattr(cart_ops, "FOLD_BLOCK", 64)
     items = pd.read_parquet(f"{tables}/cart_items.parquet").sort_values("id")
     start = {}
     for r in items.itertuples():

@@ -190,3 +190,19 @@ def test_checkout_stream_decides_again_when_lower_ids_arrive_later(spark, scratc
     assert {r[0]: r[1] for r in items} == bought
     left = spark.read.parquet(os.path.join(out, "products", "batch_id=2")).collect()
     assert {r.id: r.quantity for r in left} == {p: n - bought.get(p, 0) for p, n in stock.items()}
+
+
+def test_a_batch_reads_only_batches_that_it_reaches_back_to(spark, scratch):
+    """Made-up checkouts of one line each; what a plan reads shows in its input files."""
+    catalog = spark.createDataFrame([(1, "tea", 100, Decimal(1), None)], schemas.PRODUCTS)
+    lines = lambda ids: spark.createDataFrame([(c, c, None, c, 1, 1, Decimal(1)) for c in ids], schemas.CHECKOUT_LINES)
+    for batch, ids in enumerate(([1, 2], [5, 6], [8, 9])):
+        checkout.process_batch(lines(ids), batch, catalog, scratch, 100, 100)
+    read = lambda ids: {tuple(path.split("/")[-3:-1]) for df in checkout.open_work(lines(ids), catalog, scratch, 2) for path in df.inputFiles()}
+    assert read([10, 11]) == {("products", "batch_id=2")}
+    assert read([]) == {("products", "batch_id=2")}
+    assert read([7]) == {("products", "batch_id=2"), ("lines", "batch_id=2"), ("decisions", "batch_id=2")}
+    assert read([6]) == {(name, f"batch_id={b}") for name in ("lines", "decisions") for b in (1, 2)} | {("products", "batch_id=2")}
+    checkout.process_batch(lines([3, 10]), 3, catalog, scratch, 100, 100)  # decides 5 to 9 again
+    assert {r.highest for r in checkout.commits(spark, scratch).collect()} == {2, 6, 9, 10}
+    assert checkout.committed_orders(spark, scratch).count() == 8
