@@ -418,16 +418,14 @@ def _fold_blocks(schema: pa.Schema):
 class BlockEffect:
     """What a run of commands makes of every quantity that a line may have before it.
 
-    Starting quantities 0 (no line) to ``stock`` are held as pieces
+    Starting quantities from 0 (no line) on are held as pieces
     ``[first, last, value, moves, added]``: starts from ``first`` to ``last``
     end at ``value``, or at ``value`` plus their distance from ``first`` if
     the piece ``moves``.  ``added`` is the add that created the line.
     """
 
-    def __init__(self, stock: int | None):
-        self.pieces = [[0, 0, 0, False, None]]
-        if stock is not None and stock > 0:
-            self.pieces.append([1, stock, 1, True, INHERITED])
+    def __init__(self):
+        self.pieces = [[0, 0, 0, False, None], [1, (1 << 31) - 1, 1, True, INHERITED]]
 
     def _cut(self, value: int) -> None:
         """Split pieces so that none has quantities on both sides of ``value``."""
@@ -442,9 +440,8 @@ class BlockEffect:
         if action == "start":  # the quantity that the line was saved with
             self.pieces = [[0, self.pieces[-1][1], quantity, False, None]]
             return
-        if stock is not None:  # between these quantities a command treats all alike
-            for value in {2, stock, stock + 1 - (quantity or 1)}:
-                self._cut(value)
+        for value in {2} if stock is None else {2, stock, stock + 1 - (quantity or 1)}:  # between these a command treats all alike
+            self._cut(value)
         merged: list[list] = []
         for first, last, value, moves, added in self.pieces:
             fold = CartFold({0: [value, None, None, added]} if value else {})
@@ -476,9 +473,8 @@ def _block_effects(schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("first", "last", "value", "moves", "added")
         for key, final, commands in _command_blocks(batches):
-            effect = None
+            effect = BlockEffect()
             for seq, action, quantity, stock, _ in commands:
-                effect = effect or BlockEffect(stock)
                 effect.apply(seq, action, quantity, stock)
             yield _record_batch([(*key, final, [dict(zip(names, p)) for p in effect.pieces])], schema)
 
