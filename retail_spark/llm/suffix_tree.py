@@ -230,7 +230,7 @@ def packed_pairs(texts: list[np.ndarray], learn: list[bool], words: list[bytes],
     """The distinct pairs of neighbours in a block's texts, as one array for each part of the contexts.
 
     An array has the number of contexts, their hashes, numbers and numbers of
-    pairs, then each pair's second word as a hash and its count in training texts.
+    pairs, then each pair's second word as a hash of 32 bits and its count in training texts.
     """
     before, tokens = neighbours(texts, end)
     pairs = np.sort(before << 32 | tokens << 1 | np.repeat(np.array(learn, np.int64), [len(t) for t in texts]))
@@ -242,7 +242,7 @@ def packed_pairs(texts: list[np.ndarray], learn: list[bool], words: list[bytes],
     order = np.argsort(part, kind="stable")
     for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
         numbers, sizes = np.unique(context[own], return_counts=True)
-        arrays = np.int64(len(numbers)), hashes[numbers], numbers.astype(np.int32), sizes.astype(np.int32), hashes[word[own]], times[own]
+        arrays = np.int64(len(numbers)), hashes[numbers], numbers.astype(np.int32), sizes.astype(np.int32), hashes[word[own]].astype(np.uint32), times[own]
         yield int(part[own[0]]), b"".join(a.tobytes() for a in arrays)
 
 
@@ -269,13 +269,13 @@ def learn_contexts(packs: list[bytes], shares: np.ndarray, discount: float, leas
     overstated.  Each pair gets its discounted share of its context, each
     context the weight left for the chance of the word alone.
     """
-    parts = [unpacked(p, "u8", "i4", "i4", "|", "u8", "u4") for p in packs]
+    parts = [unpacked(p, "u8", "i4", "i4", "|", "u4", "u4") for p in packs]
     contexts, of = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
     context = np.repeat(of, np.concatenate([p[2] for p in parts]))
     follower = np.concatenate([p[3] for p in parts])
-    _, first, pair = np.unique(contexts[context] * np.uint64(3) + follower, return_index=True, return_inverse=True)
+    _, first, pair = np.unique(context << 32 | follower, return_index=True, return_inverse=True)
     times = np.bincount(pair, np.concatenate([p[4] for p in parts]), len(first))
-    context, share = context[first], shares[(follower[first] % np.uint64(CLASSES)).astype(np.int64)]
+    context, share = context[first], shares[follower[first] % CLASSES]
     total, distinct = (np.bincount(context, x, len(contexts)) for x in (times, times > 0))
     with np.errstate(divide="ignore", invalid="ignore"):
         gains = np.bincount(context, np.where(times > 0, times * np.log(times / total[context] / share), 0), len(contexts))
@@ -304,7 +304,16 @@ def in_context(texts: list[np.ndarray], end: int, logs: np.ndarray, learned: lis
     return np.split(found[pair], np.cumsum([len(t) for t in texts[:-1]]))
 
 
-BLOCKS = "kind string, block string, doc_id {id}, number long, word binary, times long"
+def planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all second ones and so on: the zeros of small numbers compress to nothing."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4")[:, 0]
+
+
+BLOCKS = "kind string, block long, doc_id {id}, number long, word binary, times long"
 
 
 def cut_blocks(docs: DataFrame, training: str, block_tokens: int) -> DataFrame:
@@ -315,7 +324,7 @@ def cut_blocks(docs: DataFrame, training: str, block_tokens: int) -> DataFrame:
         def rows(kind_: str, number, word, times, ids=None) -> pa.RecordBatch:
             n = len(number)
             return pa.RecordBatch.from_arrays(
-                [pa.array([kind_] * n, pa.string()), pa.array([block] * n, pa.string()),
+                [pa.array([kind_] * n, pa.string()), pa.array([block] * n, pa.int64()),
                  ids if ids is not None else pa.nulls(n, id_type), pa.array(number, pa.int64()), pa.array(word, pa.binary()),
                  pa.array(times, pa.int64())], ["kind", "block", "doc_id", "number", "word", "times"])
 
@@ -335,7 +344,7 @@ def cut_blocks(docs: DataFrame, training: str, block_tokens: int) -> DataFrame:
             id_type = batch.column(0).type
             for first in range(0, batch.num_rows, 500):
                 if numbers is None:
-                    numbers, whole, learned, tokens, block = defaultdict(count().__next__), [], [], 0, uuid.uuid4().hex
+                    numbers, whole, learned, tokens, block = defaultdict(count().__next__), [], [], 0, uuid.uuid4().int >> 65
                 part = batch.slice(first, 500)
                 texts = []
                 for text, learn in zip(part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist()):
@@ -345,7 +354,7 @@ def cut_blocks(docs: DataFrame, training: str, block_tokens: int) -> DataFrame:
                     tokens += len(words)
                     learned.append(learn)
                 whole += texts
-                yield rows("text", [len(t) for t in texts], [t.tobytes() for t in texts], [None] * len(texts), part.column(0))
+                yield rows("text", [len(t) for t in texts], [planes(t) for t in texts], [None] * len(texts), part.column(0))
                 if tokens >= block_tokens:
                     yield from dictionary()
                     numbers = None
@@ -355,7 +364,7 @@ def cut_blocks(docs: DataFrame, training: str, block_tokens: int) -> DataFrame:
     cuts = (docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce(F.col(training), F.lit(False)).alias("learn"))
             .mapInArrow(cut, BLOCKS.format(id=kind.simpleString())))
     folder = job_folder(docs.sparkSession, "blocks")
-    cuts.write.partitionBy("kind").parquet(folder)
+    cuts.write.partitionBy("kind").option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.schema(cuts.schema).parquet(folder)
 
 
@@ -402,7 +411,7 @@ def score_texts(docs: DataFrame, training: str, block_tokens: int = 4_000_000, d
         return pa.table({"block": packs["block"], "learned": pa.array(learn_contexts(packs["word"].to_pylist(), shares, discount), pa.binary())})
 
     contexts = (cuts.where("kind = 'pairs'").select("block", "number", "word").groupBy("number")
-                .applyInArrow(learn, "block string, learned binary"))
+                .applyInArrow(learn, "block long, learned binary"))
     scored = (words.select("word", "places", "times", word_score("word", "times").alias("log")).select("word", F.explode("places").alias("p"), "times", "log")
               .select("p.block", "p.number", "times", "log", F.lit(None).cast("binary").alias("learned"), (F.col("word") == END).alias("end")))
     scored = scored.unionByName(contexts, allowMissingColumns=True)
@@ -415,7 +424,7 @@ def score_texts(docs: DataFrame, training: str, block_tokens: int = 4_000_000, d
         times, logs = np.zeros(len(number)), np.zeros(len(number))
         times[number], logs[number] = dictionary["times"].to_numpy(), dictionary["log"].to_numpy()
         base = np.log10(times + 0.5) - floor
-        tokens = [np.frombuffer(w.as_py(), np.int32) for w in texts["word"]]
+        tokens = [from_planes(w.as_py()) for w in texts["word"]]
         after = in_context(tokens, number[dictionary["end"].to_numpy()][0], logs, learned) if tokens else []
         found = [(len(t), int((times[t] > 0).sum()), float(base[t].sum()), recall(t, own)) for t, own in zip(tokens, after)]
         n, known_, base_, score = map(list, zip(*found)) if found else ([], [], [], [])
