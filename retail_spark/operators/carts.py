@@ -436,10 +436,11 @@ class BlockEffect:
                 self._cut(value)
                 return
 
+    def start(self, quantity: int, added: int | None) -> None:
+        """The line was saved with ``quantity`` before its first command."""
+        self.pieces = [[0, self.pieces[-1][1], quantity, False, added]]
+
     def apply(self, seq: int, action: str, quantity: int | None, stock: int | None) -> None:
-        if action == "start":  # the quantity that the line was saved with
-            self.pieces = [[0, self.pieces[-1][1], quantity, False, None]]
-            return
         for value in {2} if stock is None else {2, stock, stock + 1 - (quantity or 1)}:  # between these a command treats all alike
             self._cut(value)
         merged: list[list] = []
@@ -474,8 +475,8 @@ def _block_effects(schema: pa.Schema):
         names = ("first", "last", "value", "moves", "added")
         for key, final, commands in _command_blocks(batches):
             effect = BlockEffect()
-            for seq, action, quantity, stock, _ in commands:
-                effect.apply(seq, action, quantity, stock)
+            for seq, action, quantity, stock, added in commands:
+                effect.start(quantity, added) if action == "start" else effect.apply(seq, action, quantity, stock)
             yield _record_batch([(*key, final, [dict(zip(names, p)) for p in effect.pieces])], schema)
 
     return run
@@ -530,43 +531,44 @@ def add_to_carts(lines: DataFrame, events: DataFrame, products: DataFrame) -> Da
     ``NOT_FOUND`` without a catalog product, else ``OUT_OF_STOCK``.
     """
     work = job_folder(events.sparkSession, "cart-adds")
-    adds = (events.where(F.col("action") == "add").join(_stock(products), "product_id", "left")
-            .select("*", F.lit(-1).cast("bigint").alias("epoch"), F.lit(False).alias("final")))
-    folded = fold_log(materialize(_fold_rows(adds), os.path.join(work, "log")), lines)
+    adds = events.where(F.col("action") == "add").select("*", F.lit(-1).cast("bigint").alias("epoch"), F.lit(-2).alias("last_epoch"))
+    folded = fold_log(materialize(fold_rows(adds, products), os.path.join(work, "log")), lines.withColumn("added_seq", F.lit(None).cast("bigint")))
     return folded.select("seq", *LINE_KEY, "accepted", "reason", F.col("quantity").alias("line_quantity"))
 
 
-def _stock(products: DataFrame) -> DataFrame:
-    return products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"))
-
-
-def _fold_rows(commands: DataFrame) -> DataFrame:
-    """Commands in the columns that :func:`fold_log` takes."""
-    return commands.select(*LINE_KEY, "epoch", F.floor(F.col("seq") / FOLD_BLOCK).cast("bigint").alias("block"),
-                           "final", "seq", "action", "quantity", "stock", F.lit(None).cast("bigint").alias("added_seq"))
+def fold_rows(commands: DataFrame, products: DataFrame) -> DataFrame:
+    """Commands with their ``epoch`` and the user's ``last_epoch``, in the columns that :func:`fold_log` takes."""
+    stock = products.select(F.col("id").alias("product_id"), F.col("quantity").alias("stock"))
+    return commands.join(stock, "product_id", "left").select(
+        *LINE_KEY, "epoch", F.floor(F.col("seq") / FOLD_BLOCK).cast("bigint").alias("block"),
+        (F.col("epoch") == F.col("last_epoch")).alias("final"), "seq", "action", "quantity", "stock",
+        F.lit(None).cast("bigint").alias("added_seq"))
 
 
 def fold_log(log: DataFrame, saved: DataFrame | None = None) -> DataFrame:
     """Fold the commands of every line and epoch: a verdict for each add, and lines as their ``final`` epoch leaves them.
 
-    Lines start from their quantity in ``saved``, or from nothing.  A line is
+    Lines start from their quantity in ``saved``, or from nothing; in epochs after a clear always from nothing.  A line is
     folded in blocks of ``seq``.  Where it has several, each block's effect on
     any starting quantity is found first; chaining the effects, one row a block,
     tells where every block starts.  ``log`` is read more than once and should be stored.
     """
     line, block = [*LINE_KEY, "epoch"], [*LINE_KEY, "epoch", "block"]
-    spans = log.groupBy(*line).agg(F.min("block").alias("_first"), F.max("block").alias("_last"))
+    spans = log.groupBy(*line).agg(F.min("block").alias("_first"), F.max("block").alias("_last"), F.any_value("final").alias("final"))
     start = lambda rows, seq: rows.select(*block, "final", F.lit(seq).cast("bigint").alias("seq"), F.lit("start").alias("action"),
                                           "quantity", F.lit(None).cast("int").alias("stock"), "added_seq")
     if saved is not None:
-        log = log.unionByName(start(spans.join(saved.where("quantity > 0"), LINE_KEY).select(
-            *line, F.col("_first").alias("block"), F.lit(False).alias("final"), "quantity", F.lit(None).cast("bigint").alias("added_seq")), -1))
+        kept = saved.where("quantity > 0").select(*LINE_KEY, "quantity", "added_seq")
+        log = log.unionByName(start(spans.where("epoch = -1").join(kept, LINE_KEY).withColumn("block", F.col("_first")), -1))
     in_order = lambda rows: rows.repartition(*block).sortWithinPartitions(*block, "seq")
-    effects = (in_order(log.join(spans.where("_first < _last"), line, "left_semi"))
-               .mapInArrow(_block_effects(_arrow_schema(BLOCK_EFFECT)), BLOCK_EFFECT))
-    starts = effects.groupBy(*line).applyInArrow(_chain_blocks, "user_id long, product_id long, epoch long, block long, "
-                                                 "final boolean, quantity int, added_seq long")
-    return in_order(log.unionByName(start(starts, -2))).mapInArrow(_fold_blocks(_arrow_schema(FOLDED)), FOLDED)
+    first, last = log.agg(F.min("block"), F.max("block")).first()
+    if first != last:
+        effects = (in_order(log.join(spans.where("_first < _last"), line, "left_semi"))
+                   .mapInArrow(_block_effects(_arrow_schema(BLOCK_EFFECT)), BLOCK_EFFECT))
+        starts = effects.groupBy(*line).applyInArrow(_chain_blocks, "user_id long, product_id long, epoch long, block long, "
+                                                     "final boolean, quantity int, added_seq long")
+        log = log.unionByName(start(starts, -2))
+    return in_order(log).mapInArrow(_fold_blocks(_arrow_schema(FOLDED)), FOLDED)
 
 
 def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -578,9 +580,8 @@ def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:
     (:func:`clear_epochs`), within which every line is folded by itself (:func:`fold_log`).
     """
     work = job_folder(events.sparkSession, "cart-replay")
-    tagged = clear_epochs(events.select("user_id", "seq", "action", "product_id", "quantity"))
-    log = tagged.join(_stock(products), "product_id", "left").withColumn("final", F.col("epoch") == F.col("last_epoch"))
-    folded = fold_log(materialize(_fold_rows(log), os.path.join(work, "log")))
+    log = fold_rows(clear_epochs(events.select("user_id", "seq", "action", "product_id", "quantity")), products)
+    folded = fold_log(materialize(log, os.path.join(work, "log")))
     prices = products.select(F.col("id").alias("product_id"), F.lit("line").alias("kind"), "price", "product_name")
     return (folded.join(prices, ["product_id", "kind"], "left")
             .select("kind", *LINE_KEY, "seq", "accepted", "reason", "quantity", "price", "product_name", "added_seq"))

@@ -130,8 +130,13 @@ def write_files(spark, groups, schema, folder, first=0):
 
 
 @pytest.mark.parametrize("cuts", [[], [50, 120, 121, 300]])
-def test_cart_stream_follows_file_order(spark, scratch, cuts):
-    """Made-up commands out of ``seq`` order give the same carts and late counts for any split and a restart."""
+def test_cart_stream_follows_file_order(spark, scratch, cuts, monkeypatch):
+    """Made-up commands out of ``seq`` order give the same carts and late counts for any split and a restart.
+
+    Each user's commands fill several blocks.
+    """
+    for module, name in ((carts, "SEQ_BLOCK"), (cart_ops, "SEQ_BLOCK"), (cart_ops, "FOLD_BLOCK")):
+        monkeypatch.setattr(module, name, 60)
     rng = random.Random(7)
     events = [{"seq": seq, "user_id": rng.randint(1, 4), "product_id": rng.choice([1, 2, 3, 99]), "quantity": rng.choice([None, 1, 2, 5]),
                "action": rng.choice(["add", "add", "add", "increase", "decrease", "remove"])} for seq in range(1, 401)]
