@@ -33,6 +33,14 @@ def per_worker(key: str, make: Callable[[], Any]) -> Any:
     return store[key]
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or one made from it that no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def fold(doc_id: str | Column, folds: int) -> Column:
     """The fold of a document: CRC-32 of its id written as text, modulo ``folds``."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string")) % folds

@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_spark.llm.common import written
+from retail_spark.llm.common import free_name, written
 from retail_spark.session import pickle_by_value
 
 pickle_by_value(sys.modules[__name__])
@@ -62,9 +62,9 @@ class Pattern:
         return best, end
 
     def find(self, text: str, diagonals: list[int]) -> tuple[int, int, int] | None:
-        """The first stretch within budget near where pieces were hit: ``(start, end, distance)``."""
+        """The closest stretch near where pieces were hit, if within budget: ``(start, end, distance)``; of equals the first."""
         diagonals.sort()
-        first = 0
+        first, best = 0, None
         for i, diagonal in enumerate(diagonals):
             if i + 1 < len(diagonals) and diagonals[i + 1] - diagonal <= 2 * self.budget + 1:
                 continue
@@ -77,10 +77,10 @@ class Pattern:
                 start = max(0, low - self.budget)
                 window = text[start:high + self.size + self.budget]
                 distance, end = self.closest_end(window, self.forward)
-                if distance <= self.budget:
+                if distance <= self.budget and (best is None or distance < best[2]):
                     _, length = self.closest_end(window[:end][::-1], self.backward)
-                    return start + end - length, start + end, distance
-        return None
+                    best = start + end - length, start + end, distance
+        return best
 
 
 class ItemFinder:
@@ -130,31 +130,31 @@ def finder(items: Broadcast, error_rate: float) -> Callable[[Column], Column]:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08,
-               block_chars: int = 20_000_000) -> DataFrame:
-    """Add ``leaks``: the items of ``benchmark(item_id, text)`` that each whole ``text`` contains.
+               block_chars: int = 20_000_000, column: str = "leaks") -> DataFrame:
+    """Add ``leaks`` (or ``column``): the items of ``benchmark(item_id, text)`` that each whole ``text`` contains.
 
     Both sides are compared in lower case with white space collapsed.  An
     item counts when some stretch of the document is within ``error_rate``
     times the item's length in edit distance.  Pigeonhole: an item with a
     budget of k edits is split into k + 1 pieces, one of which such a stretch
     must hold unchanged; pieces are found by one automaton and only their
-    surroundings are measured.  ``leaks`` lists each item once, with its first
+    surroundings are measured.  ``leaks`` lists each item once, with its closest
     stretch's place in the folded text; it is empty for null and empty texts.
     Items without text are ignored, repeated items are listed each.
 
     Items are sent to the workers in blocks of about ``block_chars``
     characters, one pass over the documents for each block.  Other columns
-    are kept; a column named ``leaks`` is replaced.
+    are kept; a column of the same name is replaced.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = total // block_chars + 1
-    docs = docs.withColumn("leaks", F.array().cast(LEAK))
+    docs = docs.withColumn(column, F.array().cast(LEAK))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block).orderBy("item_id", "text")
         shared = spark.sparkContext.broadcast([(r.item_id, t) for r in own.collect() if (t := folded(r.text))])
-        docs = docs.withColumn("leaks", F.concat("leaks", finder(shared, error_rate)(F.col("text").cast("string"))))
+        docs = docs.withColumn(column, F.concat(column, finder(shared, error_rate)(F.col("text").cast("string"))))
         if block + 1 < blocks:
             docs = written(docs, "leaks")
     return docs
@@ -162,4 +162,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08,
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08) -> DataFrame:
     """The documents that contain no benchmark item, with their columns as they were."""
-    return find_leaks(docs, benchmark, error_rate).where(F.size("leaks") == 0).select(*docs.columns)
+    column = free_name(docs, "leaks")
+    return find_leaks(docs, benchmark, error_rate, column=column).where(F.size(column) == 0).select(*docs.columns)

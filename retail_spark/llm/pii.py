@@ -105,8 +105,9 @@ SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
 NUMBER = "(?:" + "|".join(SPELLED) + ")"
 #: Digits in a row of which the first is spelled out.
 SPELLED_RUN = re.compile(rf"(?i)(?<![a-z]){NUMBER}(?![a-z])(?:[ -]+(?:{NUMBER}|[0-9]+)(?![a-z]))*")
-BRACKETED_DOT = r"\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*"
-BRACKETED_AT = r"\s*[\[({<]\s*(?:at|arroba)\s*[\])}>]\s*"
+#: White space before a bracket is tried from its beginning only, however long it is.
+BRACKETED_DOT = r"(?<!\s)\s*+[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*"
+BRACKETED_AT = r"(?<!\s)\s*+[\[({<]\s*(?:at|arroba)\s*[\])}>]\s*"
 DOT = re.compile(rf"(?i){BRACKETED_DOT}|(?<=[a-z0-9])\s+dot\s+(?=[a-z0-9])")
 #: A bare "at" counts only before a name that goes on with a disguised dot.
 AT = re.compile(rf"(?i){BRACKETED_AT}|(?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:{BRACKETED_DOT}|\s+dot\s))")

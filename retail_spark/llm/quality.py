@@ -142,11 +142,11 @@ def fit_quality(good: DataFrame, unlabelled: DataFrame, max_rows: int = 20_000)
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``quality_score``, from 0 to 1, to every row of ``docs`` from its whole ``text``.
+def score_quality(docs: DataFrame, model: QualityModel, column: str = "quality_score") -> DataFrame:
+    """Add ``quality_score`` (or ``column``), from 0 to 1, to every row of ``docs`` from its whole ``text``.
 
     Null and empty texts are described by zeros and scored like any other.
-    Other columns are kept; a column named ``quality_score`` is replaced.
+    Other columns are kept; a column of the same name is replaced.
     """
     shared, table = docs.sparkSession.sparkContext.broadcast(model), _class_table()
 
@@ -155,4 +155,4 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         rows = np.array([describe(t.as_py(), table) for t in texts.cast(pa.binary())]).reshape(-1, FEATURES)
         return pa.array(shared.value.score(rows), pa.float64())
 
-    return docs.withColumn("quality_score", score(F.col("text").cast("string")))
+    return docs.withColumn(column, score(F.col("text").cast("string")))

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 import sys
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +91,9 @@ class Lexicon:
                 excused.append((start, end))
             else:  # one weight a word: that of its strongest term
                 best[start] = max(best.get(start, weight), weight)
-        found = [w for at, w in best.items() if not any(a <= at < b for a, b in excused)]
+        excused.sort()
+        starts, ends = [start for start, _ in excused], [0, *accumulate((end for _, end in excused), max)]
+        found = [w for at, w in best.items() if at >= ends[bisect_right(starts, at)]]
         total = sum(found)
         return [total / math.sqrt(len(words)), math.log1p(total), max(found, default=0.0), math.log1p(len(found))]
 
@@ -116,7 +120,7 @@ def fit_toxicity(labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, ma
     ``min_texts`` toxic texts whose smoothed log odds are high, strongest
     ``max_terms`` first.  The rest fit the curve, so that it sees terms as new
     texts will.  Rows without a label are ignored; with no toxic example the
-    model scores everything alike.
+    model scores everything alike, and without any example close to 0.
     """
     rows = written(sampled(labelled.where("toxic is not null").select("doc_id", "text", "toxic"), "doc_id", max_rows),
                    "toxicity-sample")
@@ -139,7 +143,7 @@ def fit_toxicity(labelled: DataFrame, exceptions: Sequence[str] = EXCEPTIONS, ma
                .where(F.col("toxic") >= min_texts).withColumn("weight", weight).where("weight > 1")
                .orderBy(F.desc(F.col("weight") * F.sqrt("toxic")), "term").limit(max_terms).collect())
     weights = {r["term"]: r["weight"] for r in lexicon}
-    model = ToxicityModel(weights, tuple(exceptions), [0.0] * 5)
+    model = ToxicityModel(weights, tuple(exceptions), [-20.0, 0.0, 0.0, 0.0, 0.0])
     seen = with_evidence(rows.where(part == 0), model).select("_evidence", "toxic").collect()
     if seen:
         model.curve = fit_curve(np.array([r[0] for r in seen], float), np.array([r[1] == 1 for r in seen], float))

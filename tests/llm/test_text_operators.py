@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -348,3 +349,32 @@ def test_empty_tables(spark, odd_docs):
                packing.best_fit_pack(packing.token_pieces(none, TOKENIZER)), toxicity.score_toxicity(none, model),
                quality.score_quality(none, quality.fit_quality(none, none)), suffix_tree.score_texts(none.withColumn("learn", F.lit(True)), "learn")]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_the_closest_stretch_counts():
+    finder = decontamination.ItemFinder([(1, "the quick brown fox jumps over the lazy dog today")], 0.08)
+    text = "the quikc brown fox jumps over the lazy dog today and " * 2 + "the quick brown fox jumps over the lazy dog today"
+    assert finder.find(text) == [{"item_id": 1, "start": 108, "end": 157, "distance": 0}]
+    assert finder.find(text[:107]) == [{"item_id": 1, "start": 0, "end": 49, "distance": 2}]
+
+
+def test_dropping_documents_leaves_columns_of_any_name_alone(spark):
+    docs = spark.createDataFrame([(1, "a made up item here", 3, "own"), (2, "fish", 4, None)], "doc_id long, text string, leaks int, _leaks string")
+    items = spark.createDataFrame([(1, "made up item")], "item_id long, text string")
+    kept = decontamination.drop_leaks(docs, items)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(2, "fish", 4, None)]
+
+
+def test_long_texts_take_time_in_proportion():
+    lexicon = toxicity.Lexicon({" grolf ": 3.0}, ["grolf tree"])
+    start = time.process_time()
+    spans = pii.find_spans("dot" + " " * 200_000 + "x" + " " * 200_000 + "[at] x")
+    found = lexicon.evidence("grolf tree fish grolf fish " * 60_000)
+    assert time.process_time() - start < 5
+    assert not spans and found[3] == pytest.approx(math.log1p(60_000))
+
+
+def test_toxicity_without_labels(spark):
+    model = toxicity.fit_toxicity(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    scores = toxicity.score_toxicity(spark.createDataFrame([(1, "any text")], "doc_id long, text string"), model).collect()
+    assert scores[0].toxicity < 0.01
