@@ -11,14 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_spark.llm import decontamination, packing, pii, quality, simhash
-from retail_spark.llm.common import written
+from retail_spark.llm.common import free_name, written
 from retail_spark.llm.queries import THRESHOLD, TOKENIZER, quality_model, table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = quality.score_quality(docs, quality_model(spark, folder))
-    return scored.where(scored["quality_score"] >= THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "quality_score")
+    return quality.score_quality(docs, quality_model(spark, folder), score).where(f"{score} >= {THRESHOLD}").select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
