@@ -42,7 +42,7 @@ class TextEncoder:
     #: Printable ASCII and composed Latin letters, without the one whose lower case is two characters.
     PLAIN = re.compile("[!-~\u00c0-\u012f\u0131-\u017f]+").fullmatch
 
-    def __init__(self, definition: str, room: int = 400_000):
+    def __init__(self, definition: str, room: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import WhitespaceSplit
