@@ -75,7 +75,7 @@ def job_folder(spark: SparkSession, job: str) -> str:
 def pickle_by_value(module: ModuleType) -> None:
     """Ship this module's code to Python workers inside the tasks that use it.
 
-    Functions that run on executors (the cart fold, the live-cart state) are
+    Functions that run on executors (the cart fold, the text operators) are
     pickled together with their code instead of by import path, so
     executors need no installed copy of this package and nothing is staged
     in any folder.
