@@ -15,23 +15,23 @@ kept, as in the tree, if it is frequent and predicts differently from the
 context without that word, and is smoothed by the latter.  States of two words
 that a text repeats are learned while reading it.
 
-Texts are cut into blocks that carry their own dictionary and the distinct
-pairs of neighbours in them.  Pairs are counted inside a block first and travel
-as arrays, so no word or pair, however common, has more entries than there are
-blocks.
+Texts are cut into blocks.  A block numbers its distinct words, counts its
+distinct pairs of neighbours, and deals both to parts by the hash of the (first)
+word.  A part adds up the counts of all blocks and answers each with what its
+words and pairs are worth in the whole corpus.  Everything travels as arrays, and
+no word or pair, however common, has more entries than there are blocks.
 """
 
 from __future__ import annotations
 
 import sys
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,8 +43,10 @@ pickle_by_value(sys.modules[__name__])
 
 DEPTH = 7
 END = b"\n"
-#: Groups that the words' contexts are dealt to, and classes of following words whose shares the divergence test knows.
-PARTS, CLASSES = 512, 1 << 16
+#: Classes of following words whose shares of all tokens the divergence test knows.
+CLASSES = 1 << 16
+#: Bytes of text for each part that words are dealt to, and words that a worker handles at once.
+PART_BYTES, CHUNK = 1 << 24, 50_000
 
 
 class Symbols:
@@ -111,6 +113,20 @@ class SuffixTree:
         return np.bincount(symbols.word, logs, len(words))
 
 
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The words and times of all batches, joined to chunks: contexts counted in a larger chunk leave fewer rows."""
+    words: list[bytes] = []
+    times: list[np.ndarray] = []
+    for batch in batches:
+        words += batch.column(0).to_pylist()
+        times.append(batch.column(1).to_numpy())
+        if len(words) >= CHUNK:
+            yield words, np.concatenate(times)
+            words, times = [], []
+    if words:
+        yield words, np.concatenate(times)
+
+
 def count_contexts(vocabulary: DataFrame, depths: range, within: np.ndarray | None, least: float) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """For each depth the ``context << 8 | next`` codes and counts of contexts seen at least ``least`` times.
 
@@ -121,9 +137,9 @@ def count_contexts(vocabulary: DataFrame, depths: range, within: np.ndarray | No
     shared = vocabulary.sparkSession.sparkContext.broadcast(within)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            symbols = Symbols(batch.column(0).to_pylist())
-            times = batch.column(1).to_numpy()[symbols.word]
+        for words, of_words in chunks(batches):
+            symbols = Symbols(words)
+            times = of_words[symbols.word]
             usable = np.ones(len(times), bool)
             if shared.value is not None:
                 usable, _ = holds(shared.value, symbols.history[depths[0] - 1])
@@ -218,154 +234,218 @@ def recall(tokens: np.ndarray, logs: np.ndarray) -> float:
     return float(logs.sum() - logs[at].sum() + np.where(true, expected, np.log10(1 - trust) + logs[at]).sum())
 
 
-def neighbours(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts and the token before each; a text starts after the ``end`` of another."""
-    tokens = np.concatenate(texts).astype(np.int64)
-    before = np.roll(tokens, 1)
-    before[np.cumsum([0, *map(len, texts[:-1])])] = end
-    return before, tokens
+def planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all second ones and so on: the zeros of small numbers compress to nothing."""
+    return np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def packed_pairs(texts: list[np.ndarray], learn: list[bool], words: list[bytes], end: int) -> Iterator[tuple[int, bytes]]:
-    """The distinct pairs of neighbours in a block's texts, as one array for each part of the contexts.
+def from_planes(data: bytes, kind: str = "<i4") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(kind)[:, 0]
 
-    An array has the number of contexts, their hashes, numbers and numbers of
-    pairs, then each pair's second word as a hash of 32 bits and its count in training texts.
-    """
-    before, tokens = neighbours(texts, end)
-    pairs = np.sort(before << 32 | tokens << 1 | np.repeat(np.array(learn, np.int64), [len(t) for t in texts]))
-    first = np.flatnonzero(np.diff(pairs >> 1, prepend=-1))
-    times = np.add.reduceat(pairs & 1, first).astype(np.uint32)
-    context, word = pairs[first] >> 32, (pairs[first] & 0xFFFFFFFF) >> 1
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
-    part = (hashes[context] >> np.uint64(40)).astype(np.int64) % PARTS
-    order = np.argsort(part, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        numbers, sizes = np.unique(context[own], return_counts=True)
-        arrays = np.int64(len(numbers)), hashes[numbers], numbers.astype(np.int32), sizes.astype(np.int32), hashes[word[own]].astype(np.uint32), times[own]
-        yield int(part[own[0]]), b"".join(a.tobytes() for a in arrays)
-
-
-def unpacked(data: bytes, *kinds: str) -> list[np.ndarray]:
-    """Arrays of the given kinds, each as long as the number in front says; the kinds after ``|`` share what is left."""
-    size, at, found = int(np.frombuffer(data, np.int64, 1)[0]), 8, []
-    split = kinds.index("|")
-    for kind in kinds[:split]:
-        found.append(np.frombuffer(data, kind, size, at))
-        at += found[-1].nbytes
-    size = (len(data) - at) // sum(np.dtype(k).itemsize for k in kinds[split + 1:])
-    for kind in kinds[split + 1:]:
-        found.append(np.frombuffer(data, kind, size, at))
-        at += found[-1].nbytes
-    return found
 
+def joined(data: list[bytes], kind: str = "<i4") -> np.ndarray:
+    return np.concatenate([from_planes(d, kind) for d in data]) if data else np.zeros(0, kind)
 
-def learn_contexts(packs: list[bytes], shares: np.ndarray, discount: float, least_times: int = 4, gain: float = 8.0) -> list[bytes]:
-    """What the contexts of one part predict, for the pairs of every block in the order they came in.
 
-    A context is kept if it was seen ``least_times`` and its count times the
-    divergence of what follows it from all words reaches ``gain``.  The
-    divergence is taken against ``shares`` of classes of words, so it is never
-    overstated.  Each pair gets its discounted share of its context, each
-    context the weight left for the chance of the word alone.
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, A-Z lower-cased, and the number of the text each is in.
+
+    White space at a text's ends, and an empty text, leave empty words.
     """
-    parts = [unpacked(p, "u8", "i4", "i4", "|", "u4", "u4") for p in packs]
-    contexts, of = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    context = np.repeat(of, np.concatenate([p[2] for p in parts]))
-    follower = np.concatenate([p[3] for p in parts])
-    _, first, pair = np.unique(context << 32 | follower, return_index=True, return_inverse=True)
-    times = np.bincount(pair, np.concatenate([p[4] for p in parts]), len(first))
-    context, share = context[first], shares[follower[first] % CLASSES]
-    total, distinct = (np.bincount(context, x, len(contexts)) for x in (times, times > 0))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gains = np.bincount(context, np.where(times > 0, times * np.log(times / total[context] / share), 0), len(contexts))
-        kept = (total >= least_times) & (gains >= gain)
-        own = np.where(kept[context], np.maximum(times - discount, 0) / total[context], 0).astype(np.float32)[pair]
-        weight = np.where(kept, discount * distinct / total, 1).astype(np.float32)[of]
-    out, at, begin = [], 0, 0
-    for hashes, numbers, _, followers, _ in parts:
-        out.append(b"".join(a.tobytes() for a in (np.int64(len(numbers)), numbers, weight[at:at + len(numbers)], own[begin:begin + len(followers)])))
-        at, begin = at + len(numbers), begin + len(followers)
-    return out
-
-
-def in_context(texts: list[np.ndarray], end: int, logs: np.ndarray, learned: list[bytes]) -> list[np.ndarray]:
-    """The log10 probability of every token after the word before it; ``logs`` are those of the words alone."""
-    before, tokens = neighbours(texts, end)
-    pairs, pair = np.unique(before << 32 | tokens, return_inverse=True)
-    own, weight = np.zeros(len(pairs)), np.ones(len(logs))
-    starts = np.searchsorted(pairs >> 32, np.arange(len(logs) + 1))
-    for numbers, weights, shares in (unpacked(x, "i4", "f4", "|", "f4") for x in learned):
-        sizes = starts[numbers + 1] - starts[numbers]
-        own[np.repeat(starts[numbers] - np.cumsum(sizes) + sizes, sizes) + np.arange(len(shares))] = shares
-        weight[numbers] = weights
-    with np.errstate(divide="ignore"):
-        found = np.logaddexp(np.log(own), np.log(weight[pairs >> 32]) + logs[pairs & 0xFFFFFFFF] * np.log(10)) / np.log(10)
-    return np.split(found[pair], np.cumsum([len(t) for t in texts[:-1]]))
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    return lists.flatten(), np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
 
 
-def planes(numbers: np.ndarray) -> bytes:
-    """32-bit numbers as all their first bytes, then all second ones and so on: the zeros of small numbers compress to nothing."""
-    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def neighbours(tokens: np.ndarray) -> np.ndarray:
+    """Each token with the one before it, as one number; a text starts after the end of another."""
+    return np.roll(tokens, 1).astype(np.int64) << 32 | tokens
 
 
-def from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4")[:, 0]
+@dataclass
+class Block:
+    """Texts as numbers into the ordered distinct words of all of them.
 
+    ``tokens`` are those of all texts, each with its end; text ``i`` has ``sizes[i]`` of them.
+    """
 
-BLOCKS = "kind string, block long, doc_id {id}, number long, word binary, times long"
+    words: list[bytes]
+    hashes: np.ndarray
+    part: np.ndarray
+    tokens: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, words: list[pa.Array], text: np.ndarray, texts: int, parts: int) -> Block:
+        """The block of ``texts`` texts with these words, which are in the texts numbered ``text``; words are ordered by part."""
+        coded = pa.concat_arrays([*words, pa.array([""])]).dictionary_encode()
+        codes = coded.indices.to_numpy()
+        end, real = codes[-1], codes[:-1] != codes[-1]  # no word is empty, so the empty one stands for the end
+        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+        distinct[end] = END
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in distinct), np.uint64, len(distinct))
+        part = ((hashes >> np.uint64(20)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        number = np.empty(len(order), np.int32)
+        number[order] = np.arange(len(order))
+        sizes = np.bincount(text[real], minlength=texts)
+        tokens = np.insert(number[codes[:-1][real]], np.cumsum(sizes), number[end])
+        return cls([distinct[i] for i in order], hashes[order], part[order], tokens, sizes + 1)
+
+    def counted(self, learn: np.ndarray) -> Iterator[dict]:
+        """For each part its words and the pairs that start with them, with their counts in the texts to learn from.
+
+        ``followers`` is the number of different words after each word,
+        ``after`` their hashes of 32 bits in the order of their numbers.
+        """
+        training = np.repeat(learn, self.sizes)
+        times = np.bincount(self.tokens[training], minlength=len(self.words))
+        pairs = neighbours(self.tokens)
+        pairs = np.sort((pairs >> 32) << 32 | (pairs & 0xFFFFFFFF) << 1 | training)
+        first = np.flatnonzero(np.diff(pairs >> 1, prepend=-1))
+        together, pairs = np.add.reduceat(pairs & 1, first), pairs[first]
+        followers = np.bincount(pairs >> 32, minlength=len(self.words))
+        after = self.hashes[(pairs & 0xFFFFFFFF) >> 1].astype("<u4")
+        starts = np.flatnonzero(np.diff(self.part, prepend=-1))
+        begins = np.concatenate([[0], np.cumsum(followers)])
+        for a, b in zip(starts, [*starts[1:], len(self.words)]):
+            own = slice(begins[a], begins[b])
+            yield {"part": int(self.part[a]), "words": b" ".join(self.words[a:b]), "times": planes(times[a:b]),
+                   "followers": planes(followers[a:b]), "after": after[own].tobytes(), "together": planes(together[own])}
+
+    def classes(self, learn: np.ndarray) -> np.ndarray:
+        """How many tokens to learn from are of each class of words."""
+        kinds = (self.hashes % np.uint64(CLASSES)).astype(np.int64)
+        return np.bincount(kinds[self.tokens[np.repeat(learn, self.sizes)]], minlength=CLASSES)
+
+
+BLOCKS = ("kind string, block long, doc_id {id}, part int, words binary, tokens binary, times binary, followers binary, "
+          "after binary, together binary")
+
+
+def stored(df: DataFrame, job: str, kind: str) -> DataFrame:
+    """``df`` computed once into the cluster's shared folder, tightly compressed, with a folder for each ``kind``."""
+    folder = job_folder(df.sparkSession, job)
+    df.write.partitionBy(kind).option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def cut_blocks(docs: DataFrame, training: str, block_tokens: int) -> DataFrame:
-    """Texts as numbers into the dictionary of their block, the dictionaries and the packed pairs, as one written table."""
-    kind = docs.schema["doc_id"].dataType
+    """Every text as numbers, and every block's counts by part and by class of words, as one written table."""
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+    schema = docs.sparkSession.createDataFrame([], BLOCKS.format(id=docs.schema["doc_id"].dataType.simpleString())).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(kind_: str, number, word, times, ids=None) -> pa.RecordBatch:
-            n = len(number)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([kind_] * n, pa.string()), pa.array([block] * n, pa.int64()),
-                 ids if ids is not None else pa.nulls(n, id_type), pa.array(number, pa.int64()), pa.array(word, pa.binary()),
-                 pa.array(times, pa.int64())], ["kind", "block", "doc_id", "number", "word", "times"])
-
-        def dictionary() -> Iterator[pa.RecordBatch]:
-            words, total = list(numbers), np.zeros(len(numbers), np.int64)
-            for part, learn in zip(whole, learned):
-                if learn:
-                    total += np.bincount(part, minlength=len(total))
-            for at in range(0, len(words), 100_000):
-                here = slice(at, at + 100_000)
-                yield rows("word", np.arange(len(words))[here], words[here], total[here])
-            for part, pairs in packed_pairs(whole, learned, words, numbers[END]):
-                yield rows("pairs", [part], [pairs], [None])
-
-        numbers, whole, learned, tokens = None, [], [], 0
+        def rows(kind: str, n: int, **columns) -> pa.RecordBatch:
+            columns |= {"kind": pa.array([kind] * n), "block": pa.array([block] * n, pa.int64())}
+            types = {"kind": pa.string(), "doc_id": id_type, "part": pa.int32()}
+            arrays = [columns[f] if isinstance(columns.get(f), pa.Array) else pa.array(columns.get(f, [None] * n), types.get(f, pa.binary()))
+                      for f in names]
+            return pa.RecordBatch.from_arrays(arrays, names)
+
+        def finished() -> Iterator[pa.RecordBatch]:
+            made, learn = Block.of(words, np.concatenate(text), texts, parts), np.concatenate(learned)
+            ends, at = np.cumsum(made.sizes), 0
+            for own in ids:
+                here = range(at, at + len(own))
+                yield rows("text", len(own), doc_id=own, tokens=[planes(made.tokens[ends[i] - made.sizes[i]:ends[i]]) for i in here])
+                at += len(own)
+            for counts in made.counted(learn):
+                yield rows("part", 1, **{name: [value] for name, value in counts.items()})
+            yield rows("classes", 1, times=[planes(made.classes(learn))])
+
+        words, text, learned, ids, texts, tokens = [], [], [], [], 0, 0
         for batch in batches:
             id_type = batch.column(0).type
             for first in range(0, batch.num_rows, 500):
-                if numbers is None:
-                    numbers, whole, learned, tokens, block = defaultdict(count().__next__), [], [], 0, uuid.uuid4().int >> 65
+                if not ids:
+                    block = uuid.uuid4().int >> 65
                 part = batch.slice(first, 500)
-                texts = []
-                for text, learn in zip(part.column(1).cast(pa.binary()).to_pylist(), part.column(2).to_pylist()):
-                    words = (text or b"").lower().split()
-                    words.append(END)
-                    texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                    tokens += len(words)
-                    learned.append(learn)
-                whole += texts
-                yield rows("text", [len(t) for t in texts], [planes(t) for t in texts], [None] * len(texts), part.column(0))
+                found, of = split_words(part.column(1))
+                words.append(found)
+                text.append(of + texts)
+                learned.append(part.column(2).to_numpy(zero_copy_only=False).astype(bool))
+                ids.append(part.column(0))
+                texts, tokens = texts + part.num_rows, tokens + len(found)
                 if tokens >= block_tokens:
-                    yield from dictionary()
-                    numbers = None
-        if numbers is not None:
-            yield from dictionary()
+                    yield from finished()
+                    words, text, learned, ids, texts, tokens = [], [], [], [], 0, 0
+        if ids:
+            yield from finished()
 
+    names = schema.names
     cuts = (docs.select("doc_id", F.col("text").cast("string").alias("text"), F.coalesce(F.col(training), F.lit(False)).alias("learn"))
-            .mapInArrow(cut, BLOCKS.format(id=kind.simpleString())))
-    folder = job_folder(docs.sparkSession, "blocks")
-    cuts.write.partitionBy("kind").option("compression", "zstd").parquet(folder)
-    return docs.sparkSession.read.schema(cuts.schema).parquet(folder)
+            .mapInArrow(cut, schema))
+    return stored(cuts, "blocks", "kind")
+
+
+def class_sizes(cuts: DataFrame) -> np.ndarray:
+    """How many tokens of all training texts are of each class of words."""
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES, np.int64)
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                total += from_planes(data)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(total[at])], ["class", "times"])
+
+    sizes = np.zeros(CLASSES, np.int64)
+    for name, times in (cuts.where("kind = 'classes'").select("times").mapInArrow(added, "class long, times long")
+                        .groupBy("class").agg(F.sum("times")).collect()):  # a row for each class at most
+        sizes[name] = times
+    return sizes
+
+
+def learn_contexts(counts: list[dict], shares: np.ndarray, discount: float, least_times: int = 4,
+                   gain: float = 8.0) -> tuple[list[bytes], list[dict]]:
+    """What the words of one part predict, from the counts of every block: the known words, and an answer to each block.
+
+    A context is kept if it was seen ``least_times`` and its count times the
+    divergence of what follows it from all words reaches ``gain``.  The
+    divergence is taken against ``shares`` of classes of words, so it is never
+    overstated.  ``times`` are the words' counts in all training texts,
+    ``together`` those of the pairs, 0 if their context is not kept, and
+    ``weights`` what each context leaves for the chance of the word alone once
+    every pair has given up ``discount``.
+    """
+    words = [c["words"].split(b" ") for c in counts]
+    coded = pa.array([w for own in words for w in own], pa.binary()).dictionary_encode()
+    of, n = coded.indices.to_numpy(), len(coded.dictionary)
+    total = np.bincount(of, joined([c["times"] for c in counts]), n)
+    context = np.repeat(of.astype(np.int64), joined([c["followers"] for c in counts]))
+    follower = np.concatenate([np.frombuffer(c["after"], "<u4") for c in counts]).astype(np.int64)
+    _, first, pair = np.unique(context << 32 | follower, return_index=True, return_inverse=True)
+    times = np.bincount(pair, joined([c["together"] for c in counts]), len(first))
+    context, share = context[first], shares[follower[first] % CLASSES]
+    freed = np.bincount(context, np.minimum(times, discount), n)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gains = np.bincount(context, np.where(times > 0, times * np.log(times / total[context] / share), 0), n)
+        kept = (total >= least_times) & (gains >= gain)
+        weight = np.where(kept, freed / total, 1).astype("<f4")[of]
+    together = np.where(kept[context], times, 0)[pair]
+    answers, at, begin = [], 0, 0
+    for c, block_words in zip(counts, words):
+        end, last = at + len(block_words), begin + len(c["after"]) // 4
+        answers.append({"times": planes(total[of[at:end]]), "weights": planes(weight[at:end].view("<i4")),
+                        "together": planes(together[begin:last])})
+        at, begin = end, last
+    return coded.dictionary.filter(pa.array(total > 0)).to_pylist(), answers
+
+
+def in_context(tokens: np.ndarray, logs: np.ndarray, times: np.ndarray, weights: np.ndarray, together: np.ndarray,
+               discount: float) -> np.ndarray:
+    """The log10 probability of every token of a block after the one before it.
+
+    ``logs`` are those of the words alone; ``times``, ``weights`` and
+    ``together`` are what :func:`learn_contexts` answers for the block's words
+    and for its distinct pairs, in their order.
+    """
+    pairs, pair = np.unique(neighbours(tokens), return_inverse=True)
+    own = np.maximum(together - discount, 0) / np.maximum(times[pairs >> 32], 1)
+    with np.errstate(divide="ignore"):
+        found = np.logaddexp(np.log(own), np.log(weights[pairs >> 32]) + logs[pairs & 0xFFFFFFFF] * np.log(10)) / np.log(10)
+    return found[pair]
 
 
 def mixed(times: np.ndarray, spelled: np.ndarray, total: int, distinct: int, discount: float) -> np.ndarray:
@@ -387,50 +467,52 @@ def score_texts(docs: DataFrame, training: str, block_tokens: int = 4_000_000, d
     counts alone) and ``score`` (the model's).  A null text is an
     empty one: just its end.  Without training rows nothing is known and the
     tree gives every byte the same chance.
+
+    ``discount`` is taken from the count of every word, and of every pair, for
+    those not seen.
     """
     spark = docs.sparkSession
     cuts = cut_blocks(docs, training, block_tokens)
-    place = F.struct("block", F.col("number").cast("int").alias("number"))
-    words = written(cuts.where("kind = 'word'").groupBy("word").agg(F.sum("times").alias("times"), F.collect_list(place).alias("places")),
-                    "vocabulary")
-    known = words.where("times > 0")
-    total, distinct = known.agg(F.sum("times"), F.count(F.lit(1))).first()
-    total, floor = total or 0, np.log10((total or 0) + 0.5 * (distinct + 1))
-    tree = spark.sparkContext.broadcast(grow_tree(known.select("word", F.lit(1).cast("long").alias("times"))))
-
-    @F.arrow_udf("double")
-    def word_score(batch: pa.Array, times: pa.Array) -> pa.Array:
-        spelled = tree.value.score(batch.to_pylist())
-        return pa.array(mixed(times.to_numpy(), spelled, total, distinct, discount), pa.float64())
-
-    shares = np.ones(CLASSES)
-    for name, times in known.groupBy(F.xxhash64("word").bitwiseAND(CLASSES - 1)).agg(F.sum("times")).collect():
-        shares[name] = times / total
-
-    def learn(packs: pa.Table) -> pa.Table:
-        return pa.table({"block": packs["block"], "learned": pa.array(learn_contexts(packs["word"].to_pylist(), shares, discount), pa.binary())})
-
-    contexts = (cuts.where("kind = 'pairs'").select("block", "number", "word").groupBy("number")
-                .applyInArrow(learn, "block long, learned binary"))
-    scored = (words.select("word", "places", "times", word_score("word", "times").alias("log")).select("word", F.explode("places").alias("p"), "times", "log")
-              .select("p.block", "p.number", "times", "log", F.lit(None).cast("binary").alias("learned"), (F.col("word") == END).alias("end")))
-    scored = scored.unionByName(contexts, allowMissingColumns=True)
+    sizes = class_sizes(cuts)
+    total = int(sizes.sum())
+    shares = sizes / max(total, 1)
+
+    def learn(blocks: pa.Table) -> pa.Table:
+        known, answers = learn_contexts(blocks.to_pylist(), shares, discount)
+        n = len(known)
+        return pa.table({"kind": ["word"] * n + ["answer"] * len(answers), "block": pa.array([None] * n + blocks["block"].to_pylist(), pa.int64()),
+                         "part": pa.array([None] * n + blocks["part"].to_pylist(), pa.int32()),
+                         "word": pa.array(known + [None] * len(answers), pa.binary()),
+                         **{name: pa.array([None] * n + [a[name] for a in answers], pa.binary()) for name in ("times", "weights", "together")}})
+
+    learned = stored(cuts.where("kind = 'part'").select("block", "part", "words", "times", "followers", "after", "together").groupBy("part")
+                      .applyInArrow(learn, "kind string, block long, part int, word binary, times binary, weights binary, together binary"),
+                     "contexts", "kind")
+    known = learned.where("kind = 'word'").select("word", F.lit(1).cast("long").alias("times"))
+    distinct = known.count()
+    floor = np.log10(total + 0.5 * (distinct + 1))
+    tree = spark.sparkContext.broadcast(vars(grow_tree(known)))  # as plain arrays, which workers can read without this module
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def add_up(texts: pa.Table, dictionary: pa.Table) -> pa.Table:
-        learned = dictionary["learned"].drop_null().to_pylist()
-        dictionary = dictionary.filter(dictionary["number"].is_valid())
-        number = dictionary["number"].to_numpy()
-        times, logs = np.zeros(len(number)), np.zeros(len(number))
-        times[number], logs[number] = dictionary["times"].to_numpy(), dictionary["log"].to_numpy()
+    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = block.filter(block["part"].is_null())
+        block, answers = block.filter(block["part"].is_valid()).sort_by("part"), answers.sort_by("part")
+        words = b" ".join(block["words"].to_pylist()).split(b" ")
+        times, weights, together = (joined(answers[name].to_pylist(), kind)
+                                    for name, kind in (("times", "<i4"), ("weights", "<f4"), ("together", "<i4")))
+        spelling = SuffixTree(**tree.value)
+        spelled = np.concatenate([spelling.score(words[at:at + CHUNK]) for at in range(0, len(words), CHUNK)])
+        tokens = [from_planes(t) for t in texts["tokens"].to_pylist()]
+        ends = np.cumsum([len(t) for t in tokens])[:-1]
+        alone = mixed(times, spelled, total, distinct, discount)
+        after = np.split(in_context(np.concatenate(tokens), alone, times, weights, together, discount), ends)
         base = np.log10(times + 0.5) - floor
-        tokens = [from_planes(w.as_py()) for w in texts["word"]]
-        after = in_context(tokens, number[dictionary["end"].to_numpy()][0], logs, learned) if tokens else []
-        found = [(len(t), int((times[t] > 0).sum()), float(base[t].sum()), recall(t, own)) for t, own in zip(tokens, after)]
-        n, known_, base_, score = map(list, zip(*found)) if found else ([], [], [], [])
-        return pa.table({"doc_id": texts["doc_id"], "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known_, pa.int64()),
-                         "base_score": pa.array(base_, pa.float64()), "score": pa.array(score, pa.float64())})
-
-    return (cuts.where("kind = 'text'").select("block", "doc_id", "word").groupBy("block").cogroup(scored.groupBy("block"))
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": pa.array([len(t) for t in tokens], pa.int64()),
+                         "n_known": pa.array([int((times[t] > 0).sum()) for t in tokens], pa.int64()),
+                         "base_score": pa.array([float(base[t].sum()) for t in tokens], pa.float64()),
+                         "score": pa.array([recall(t, logs) for t, logs in zip(tokens, after)], pa.float64())})
+
+    return (cuts.where("kind in ('text', 'part')").select("block", "doc_id", "part", "words", "tokens").groupBy("block")
+            .cogroup(learned.where("kind = 'answer'").drop("kind", "word").groupBy("block"))
             .applyInArrow(add_up, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")
             .select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -9,6 +9,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -273,17 +274,25 @@ def test_word_order_is_learned_from_other_texts(spark):
 
 
 def test_chances_after_a_word_sum_to_one():
-    rng = np.random.default_rng(3)
-    texts, words = [np.append(rng.integers(1, 9, 40), 0).astype(np.int32) for _ in range(20)], [b"\n", *(b"w%d" % i for i in range(1, 9))]
-    every = np.array([x for a in range(9) for b in range(9) for x in (a, b)] + [0], np.int32)  # each word after each other
-    blocks = [(texts, [True] * 20), ([every], [False])]
-    packs = [dict(suffix_tree.packed_pairs(t, learn, words, 0)) for t, learn in blocks]
-    learned = [suffix_tree.learn_contexts([p[part] for p in packs if part in p], np.full(suffix_tree.CLASSES, 1 / 9), 0.75, gain=0.0)[-1]
-               for part in packs[1]]
-    logs = suffix_tree.in_context([every], 0, np.full(9, -math.log10(9)), learned)[0]
-    chances = {(a, b): 10 ** x for a, b, x in zip(every, every[1:], logs[1:])}
-    sums = [sum(chances[a, b] for b in range(9)) for a in range(9)]
-    assert np.allclose(sums, 1) and np.std(list(chances.values())) > 0.01
+    rng = random.Random(3)
+    names = [f"w{i}" for i in range(1, 9)]
+    texts = [" ".join(rng.choices(names, k=40)) for _ in range(20)]
+    every = [" ".join(x for a in names for b in names for x in (a, b)), "", *names]  # each word after each other, first and last
+    blocks = []
+    for part in (texts, every):
+        words, text = suffix_tree.split_words(pa.array(part))
+        blocks.append(suffix_tree.Block.of([words], text, len(part), 1))
+    counts = [next(block.counted(np.full(len(block.sizes), learn))) for block, learn in zip(blocks, (True, False))]
+    for discount in (0.75, 1.0):
+        known, answers = suffix_tree.learn_contexts(counts, np.full(suffix_tree.CLASSES, 1 / 9), discount, gain=0.0)
+        assert sorted(known) == sorted([b"\n", *(n.encode() for n in names)])
+        times, weights, together = (suffix_tree.from_planes(answers[1][name], kind)
+                                    for name, kind in (("times", "<i4"), ("weights", "<f4"), ("together", "<i4")))
+        tokens = blocks[1].tokens
+        logs = suffix_tree.in_context(tokens, np.full(9, -math.log10(9)), times, weights, together, discount)
+        chances = {(a, b): 10 ** x for a, b, x in zip(np.roll(tokens, 1), tokens, logs)}
+        assert len(chances) == 81
+        assert np.allclose([sum(chances[a, b] for b in range(9)) for a in range(9)], 1) and np.std(list(chances.values())) > 0.01
 
 
 def test_tree_probabilities_sum_to_one(spark):
