@@ -105,7 +105,7 @@ def admit_checkouts(lines: DataFrame, products: DataFrame) -> DataFrame:
         open_pairs.join(contended, "product_id", "left_semi")
         .select("checkout_id", "product_id", "demand", "stock", "first_line",
                 F.when(F.col("missing"), F.lit("R")).otherwise(F.lit("U")).alias("status")), work)
-    return materialize(_decide(pairs, settled), os.path.join(work, "decisions"))
+    return materialize(decide(pairs, _out_of_stock(settled)), os.path.join(work, "decisions"))
 
 
 def settle_in_order(requests: DataFrame, work: str) -> DataFrame:
@@ -145,15 +145,23 @@ def _admission_round(state: DataFrame) -> DataFrame:
     return still_open.withColumn("status", status).select(*state.columns)
 
 
-def _decide(pairs: DataFrame, state: DataFrame) -> DataFrame:
-    """Decisions from the settled state: the lowest failing line names the reason."""
+def _out_of_stock(state: DataFrame) -> DataFrame:
+    """``checkout_id, first_line, reason`` of rejected rows that ask for more than was left."""
     taken = _with_earlier_sums(state, {"taken": F.when(F.col("status") == "A", F.col("demand"))})
-    out_of_stock = (taken.where((F.col("status") == "R") & (F.col("taken") + F.col("demand") > F.col("stock")))
-                    .select("checkout_id", "first_line", F.lit("OUT_OF_STOCK").alias("_r")))
+    return (taken.where((F.col("status") == "R") & (F.col("taken") + F.col("demand") > F.col("stock")))
+            .select("checkout_id", "first_line", F.lit("OUT_OF_STOCK").alias("reason")))
+
+
+def decide(pairs: DataFrame, failures: DataFrame) -> DataFrame:
+    """Decisions on all checkouts of ``pairs``: the lowest failing line names the reason.
+
+    ``failures`` holds ``checkout_id, first_line, reason`` of failing lines;
+    lines with products missing from the catalog are added here.
+    """
     not_found = (pairs.where(F.col("pre_reason").isNull() & F.col("stock").isNull())
-                 .select("checkout_id", "first_line", F.lit("NOT_FOUND").alias("_r")))
-    reasons = (out_of_stock.unionByName(not_found).groupBy("checkout_id")
-               .agg(F.min_by("_r", "first_line").alias("_stock_reason")))
+                 .select("checkout_id", "first_line", F.lit("NOT_FOUND").alias("reason")))
+    reasons = (failures.unionByName(not_found).groupBy("checkout_id")
+               .agg(F.min_by("reason", "first_line").alias("_stock_reason")))
     heads = pairs.groupBy("checkout_id").agg(
         F.any_value("user_id").alias("user_id"), F.any_value("ts").alias("ts"),
         F.any_value("total").alias("total"), F.any_value("pre_reason").alias("pre_reason"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_spark.sources.sinks import materialize
+
 
 def max_value(df: DataFrame, column: str, default: int = 0) -> int:
     """The largest value of an id column (``default`` when empty).
@@ -26,6 +28,22 @@ def dedupe_by(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(*[F.any_value(c).alias(c) for c in others]).select(*df.columns)
 
 
+def numbered(df: DataFrame, order: list[str], name: str, work: str) -> DataFrame:
+    """Add ``name``, the row's place from 1 in the order of the columns ``order``, which must be unique.
+
+    Rows are dealt to tasks by ranges of ``order`` and written to ``work``;
+    places inside a range are then shifted by the rows of the ranges before,
+    so no task sees more than one range.
+    """
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), work)
+    sizes = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranges.withColumn("_inside", inside).join(F.broadcast(starts), "_range")
+            .withColumn(name, F.col("_before") + F.col("_inside")).drop("_range", "_inside", "_before"))
+
+
 def running_by_blocks(df: DataFrame, part: str, order: str, values: dict[str, tuple[str, object]],
                       block_width: int, inclusive: bool = False) -> DataFrame:
     """Running sums or maxima per ``part`` in ``order``, spread over blocks.

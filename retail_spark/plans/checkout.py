@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from retail_spark.operators import checkout as ops
 from retail_spark.operators.carts import select_checkout_lines as choose_lines
 from retail_spark.operators.common import max_value
+from retail_spark.operators.shop_log import replay_shop_log
 from retail_spark.session import job_folder
 from retail_spark.sources.appends import add_rows, finish_append
 from retail_spark.sources.sinks import write_result, write_table
@@ -96,3 +97,19 @@ def checkout_batch(spark: SparkSession, base: str, out: str | None = None,
     write_table(result["cart_items"], "cart_items", os.path.join(out, "cart_items"))
     add_rows(spark, base, "checkout_batch", out, {"order_items": result["order_items"], "shop_orders": result["orders"]}, append_in_place)
     return decisions.select(*answer)
+
+
+def shop_log_replay(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Replay catalog forms and checkouts in one timeline and decide every checkout.
+
+    Writes the catalog and saved carts after the last event, and the forms
+    that were refused or had no product to change.
+    """
+    t = ShopTables(spark, base)
+    out = out or job_folder(spark, "shop_log_replay")
+    result = replay_shop_log(t.product_changes, t.checkout_lines, t.products, t.order_items, t.cart_items)
+    write_table(result["products"], "products", os.path.join(out, "products"))
+    write_table(result["cart_items"], "cart_items", os.path.join(out, "cart_items"))
+    write_result(result["refused"], os.path.join(out, "refused"))
+    write_result(result["ignored"], os.path.join(out, "ignored"))
+    return result["decisions"].select("checkout_id", "accepted", "reason", "total_amount")

@@ -104,3 +104,33 @@ def admit(lines, stock):
         else:
             out[cid] = (False, reason, None)
     return out
+
+
+def replay_shop(forms, lines, stock, ordered):
+    """Forms and checkouts one at a time, by time.
+
+    forms: dicts with seq, ts, action, id, quantity (typed).  lines: as for
+    :func:`admit`, with ts.  stock: {product_id: units}.  ordered: products of
+    earlier orders.  Returns (decisions, units left, refused deletes by seq).
+    """
+    left, sold, out, refused = dict(stock), set(ordered), {}, []
+    by_checkout = {}
+    for line in lines:
+        by_checkout.setdefault(line["checkout_id"], []).append(line)
+    events = [(f["ts"], 0, f["seq"], f) for f in forms]
+    events += [(min(r["ts"] for r in rows), 1, cid, rows) for cid, rows in by_checkout.items()]
+    for _, is_checkout, key, event in sorted(events, key=lambda e: e[:3]):
+        if is_checkout:
+            out |= admit(event, left)
+            if out[key][0]:
+                for row in event:
+                    left[row["product_id"]] -= row["quantity"]
+                    sold.add(row["product_id"])
+        elif event["id"] in left and event["action"] == "update":
+            left[event["id"]] = event["quantity"]
+        elif event["id"] in left and event["action"] == "delete":
+            if event["id"] in sold:
+                refused.append(key)
+            else:
+                del left[event["id"]]
+    return out, left, sorted(refused)
