@@ -1,18 +1,22 @@
 """Filtering web pages by their address: host rules, then learned path templates.
 
 Everything is expressed with built-in functions.  Pages are counted once per
-host and path shape; the template tree is grown on those counts, and a page
-finds its template by its host and shape.
+host and path shape; each host's template tree is grown on those counts, and a
+page finds its template by its host and shape.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_spark.session import job_folder
+from retail_spark.sources.sinks import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,47 +48,84 @@ def path_shape(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "(?i)[0-9a-f]{8}[0-9a-f-]{4,}", "*"), "[0-9]+", "*")
 
 
-def path_templates(shapes: DataFrame, depth: int = 4, many: int = 20, spread: float = 0.5) -> DataFrame:
-    """Add ``template`` to ``shapes(host, shape, pages, ...)``: the tree's branch of each path.
-
-    The tree is grown from the host downwards, ``depth`` segments deep; what
-    lies deeper is one wildcard.  A segment becomes a wildcard where its
-    branch has at least ``many`` different segments there and over
-    ``spread`` times as many as pages, that is, where most of them hardly repeat.
+def _joined(segments: Column) -> Column:
+    return F.array_join(F.transform(segments, lambda s: F.concat(F.lit("/"), s)), "")
+
+
+def _grow(state: DataFrame, many: int, spread: float) -> DataFrame:
+    """One step down every open branch of ``state``; rows that reach their template are marked ``done``."""
+    ahead = F.get("rest", F.lit(0))
+    by_segment = (state.groupBy("host", "template", ahead.alias("_next"))
+                  .agg(F.sum("pages").alias("_pages"), F.count(F.lit(1)).alias("_shapes"), F.sum("good").alias("_good"),
+                       F.sum("bad").alias("_bad"), F.min("rest").alias("_first"), F.max("rest").alias("_last")))
+    branch = by_segment.groupBy("host", "template").agg(
+        F.count("_next").alias("_kinds"), F.sum(F.when(F.col("_next").isNotNull(), F.col("_pages"))).alias("_pages"),
+        F.sum("_shapes").alias("_shapes"), F.struct(F.sum("_good").alias("good"), F.sum("_bad").alias("bad")).alias("_counts"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    # Segments that the first and last path of a branch share from the start are shared by all its paths.
+    differs = F.array_position(F.zip_with("_first", "_last", lambda a, b: a.eqNullSafe(b)), False)
+    branch = branch.select(
+        "host", "template", "_counts", (F.col("_shapes") < many).alias("_small"),
+        F.when(differs > 0, differs - 1).otherwise(F.size("_first")).cast("int").alias("_shared"),
+        ((F.col("_kinds") >= many) & (F.col("_kinds") > spread * F.col("_pages"))).alias("_wild"))
+    ends = F.col("_small") | (F.size("rest") == 0)
+    taken = F.when(ends, F.size("rest")).otherwise(F.greatest("_shared", F.lit(1)))
+    step = F.when(~ends & F.col("_wild"), F.lit("/*")).otherwise(_joined(F.slice("rest", F.lit(1), taken)))
+    only_shared = ~ends & (F.col("_shared") > 0)
+    return (state.join(branch, ["host", "template"])
+            .select("host", "shape", "pages", "good", "bad", F.concat("template", step).alias("template"),
+                    F.slice("rest", taken + 1, F.size("rest")).alias("rest"),
+                    F.when(only_shared, F.col("above")).otherwise(F.array_append("above", F.col("_counts"))).alias("above"), ends.alias("done")))
+
+
+def path_templates(shapes: DataFrame, many: int = 20, spread: float = 0.5) -> DataFrame:
+    """Add ``template`` and ``above`` to ``shapes(host, shape, pages, good, bad)``, one row per host and shape.
+
+    Every host has a tree of its own, grown from the host downwards.  A
+    segment becomes a wildcard where its branch has at least ``many``
+    different segments there and over ``spread`` times as many as pages, that
+    is, where most of them hardly repeat; what lies below a wildcard is one
+    branch.  A branch with fewer than ``many`` shapes can hold no further
+    wildcard, so its paths keep the rest as it is, however deep.  Each step is
+    written, and only branches that are still open take the next one.
+    ``above`` holds the counts ``good`` and ``bad`` of the branches passed, the
+    host first.
     """
-    segment = lambda i: F.get(F.split("shape", "/"), F.lit(i))
-    tree = shapes.withColumn("template", F.lit(""))
-    for level in range(1, depth + 1):
-        branch = (tree.where(segment(level).isNotNull()).groupBy("host", "template")
-                  .agg(F.approx_count_distinct(segment(level)).alias("_kinds"), F.sum("pages").alias("_pages"))
-                  .withColumn("_open", (F.col("_kinds") >= many) & (F.col("_kinds") > spread * F.col("_pages")))
-                  .select("host", "template", "_open"))
-        step = F.when(segment(level).isNull(), "").when(F.col("_open"), "/*").otherwise(F.concat(F.lit("/"), segment(level)))
-        tree = tree.join(branch, ["host", "template"], "left").withColumn("template", F.concat("template", step)).drop("_open")
-    deeper = F.when(segment(depth + 1).isNotNull(), "/**").otherwise("")
-    return tree.withColumn("template", F.concat("template", deeper))
-
-
-def template_purity(templates: DataFrame, weight: float = 5.0, alike: float = 1.96) -> DataFrame:
-    """The smoothed share of good pages for every ``(host, template)`` of ``templates(host, template, good, bad)``.
-
-    Counts are smoothed by ``weight`` imagined pages of the level above: the
-    template over all hosts, then the host, then the branch.
-    A branch whose share of good pages differs from that of the same template
-    elsewhere by less than ``alike`` standard errors is merged with it and
-    takes its purity.
+    folder = job_folder(shapes.sparkSession, "path-tree")
+    state = materialize(shapes.select(
+        "host", "shape", "pages", "good", "bad", F.lit("").alias("template"), F.slice(F.split("shape", "/"), 2, 1 << 30).alias("rest"),
+        F.expr("cast(array() as array<struct<good:bigint,bad:bigint>>)").alias("above"), F.lit(False).alias("done")), f"{folder}/step-0")
+    for step in itertools.count(1):
+        is_open = state.where("not done")
+        if is_open.isEmpty():
+            break
+        state = materialize(_grow(is_open, many, spread), f"{folder}/step-{step}")
+    return (shapes.sparkSession.read.schema(state.schema).parquet(f"{folder}/step-*").where("done")
+            .select("host", "shape", "pages", "good", "bad", "template", "above"))
+
+
+def template_purity(tree: DataFrame, weight: float = 5.0, alike: float = 1.96) -> DataFrame:
+    """``host, shape, template, purity``: the smoothed share of good pages of every path's template.
+
+    Starting from the share over all hosts, purity is carried down the host's
+    own tree: to the host, the branches below and the template.  A branch whose
+    share differs from the purity above it by less than ``alike`` standard
+    errors, or that has no labelled page, is merged with what lies above and
+    keeps that purity; any other takes its own share, smoothed by ``weight``
+    imagined pages of the purity above.
     """
-    share = lambda good, bad, above: (good + weight * above) / (good + bad + weight)
-    by_template = templates.groupBy("template").agg(F.sum("good").alias("_t_good"), F.sum("bad").alias("_t_bad"))
-    by_host = templates.groupBy("host").agg(F.sum("good").alias("_h_good"), F.sum("bad").alias("_h_bad"))
-    own = templates.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    everywhere = share(F.col("_t_good"), F.col("_t_bad"), F.lit(0.5))
-    rows = (own.join(by_template, "template").join(by_host, "host")
-            .withColumn("_wide", everywhere).withColumn("_n", F.col("good") + F.col("bad")))
-    error = F.sqrt(F.col("_wide") * (1 - F.col("_wide")) / F.greatest("_n", F.lit(1)))
-    merged = (F.col("_n") == 0) | (F.abs(F.col("good") / F.greatest("_n", F.lit(1)) - F.col("_wide")) < alike * error)
-    local = share(F.col("good"), F.col("bad"), share(F.col("_h_good"), F.col("_h_bad"), F.col("_wide")))
-    return rows.select("host", "template", F.when(merged, F.col("_wide")).otherwise(local).alias("purity"))
+    total = tree.agg(((F.coalesce(F.sum("good"), F.lit(0)) + weight * 0.5) / (F.coalesce(F.sum(F.col("good") + F.col("bad")), F.lit(0)) + weight)).alias("_all"))
+    own = tree.groupBy("host", "template").agg(F.struct(F.sum("good").alias("good"), F.sum("bad").alias("bad")).alias("_own"))
+
+    def down(above: Column, counts: Column) -> Column:
+        pages = (counts["good"] + counts["bad"]).cast("double")
+        error = F.sqrt(above * (1 - above) / F.greatest(pages, F.lit(1.0)))
+        merged = (pages == 0) | (F.abs(counts["good"] / F.greatest(pages, F.lit(1.0)) - above) < alike * error)
+        return F.when(merged, above).otherwise((counts["good"] + weight * above) / (pages + weight))
+
+    everywhere = float(total.first()["_all"])
+    return (tree.join(own, ["host", "template"])
+            .select("host", "shape", "template", F.aggregate(F.array_append("above", F.col("_own")), F.lit(everywhere), down).alias("purity")))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], least_purity: float = 0.5) -> DataFrame:
@@ -106,9 +147,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], least_purity: float
     counts = (judged.groupBy("host", F.col("_shape").alias("shape"))
               .agg(F.count(F.lit(1)).alias("pages"), F.count_if(F.col("_rule.verdict") == "allow").alias("good"),
                    F.count_if(F.col("_rule.verdict") == "block").alias("bad")))
-    tree = path_templates(counts)
-    known = (tree.join(template_purity(tree), ["host", "template"])
-             .select("host", F.col("shape").alias("_shape"), "template", "purity"))
+    known = template_purity(path_templates(counts)).withColumnRenamed("shape", "_shape")
     learned = F.when(F.col("purity") < least_purity, "block").otherwise("allow")
     return (judged.drop("template", "purity").join(known, ["host", "_shape"])
             .withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", learned)})
