@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_spark.operators import analytics as ops
+from retail_spark.operators import demand
 from retail_spark.operators.checkout import admit_checkouts
 from retail_spark.operators.integrity import check_constraints
 from retail_spark.sources.tables import ShopTables
@@ -108,3 +109,21 @@ def bought_together(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 def customer_retention(spark: SparkSession, base: str) -> DataFrame:
     """Returning customers and revenue by first-purchase month and months since."""
     return ops.customer_retention(ShopTables(spark, base).shop_orders)
+
+
+def cart_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Shoppers who tried to put each product into their cart, and how many bought it within a week."""
+    t = ShopTables(spark, base)
+    return demand.cart_conversion(t.cart_events, t.shop_orders, t.order_items)
+
+
+def price_period_sales(spark: SparkSession, base: str) -> DataFrame:
+    """When each price of a product applied and how much sold a day at it."""
+    t = ShopTables(spark, base)
+    return demand.price_period_sales(t.product_changes, t.products, t.shop_orders, t.order_items)
+
+
+def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Expected units of every product in each of the next four weeks, for ordering stock."""
+    t = ShopTables(spark, base)
+    return demand.demand_forecast(t.products, t.shop_orders, t.order_items)
