@@ -2,17 +2,20 @@
 
 All of these are grouped aggregates whose partial aggregation runs before
 the shuffle, so a hot product or a busy day is reduced map-side.  The
-approximate ones use HyperLogLog++ sketches and Greenwald-Khanna quantile
+approximate ones use HyperLogLog sketches and Greenwald-Khanna quantile
 summaries, which merge across partitions in bounded memory.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_spark import schemas
 from retail_spark.functions.text import equals_ignore_case
+from retail_spark.operators.common import task_count
 
 #: Relative standard error asked of distinct-count sketches (the target is 2%).
 DISTINCT_RSD = 0.01
@@ -107,10 +110,16 @@ def product_cart_demand(events: DataFrame, products: DataFrame) -> DataFrame:
 
 def approx_buyers_per_product(orders: DataFrame, order_items: DataFrame,
                               rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct registered buyers per product (HyperLogLog++)."""
-    buyers = orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id")
-    return (order_items.select("order_id", "product_id").join(buyers, "order_id", "inner")
-            .groupBy("product_id").agg(F.approx_count_distinct("user_id", rsd).alias("buyers_estimate")))
+    """Approximate distinct registered buyers per product (HyperLogLog).
+
+    The sketches start as short lists and grow with their buyers, so a large
+    catalog of rarely bought products needs little memory.
+    """
+    tasks = task_count(order_items)
+    buyers = orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id").repartition(tasks, "order_id")
+    sketch = F.hll_sketch_agg("user_id", math.ceil(2 * math.log2(1.04 / rsd)))  # standard error 1.04 / sqrt(registers)
+    return (order_items.select("order_id", "product_id").repartition(tasks, "order_id").join(buyers, "order_id", "inner")
+            .groupBy("product_id").agg(F.hll_sketch_estimate(sketch).alias("buyers_estimate")))
 
 
 def order_value_percentiles(orders: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:

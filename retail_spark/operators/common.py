@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,21 @@ def max_value(df: DataFrame, column: str, default: int = 0) -> int:
     return default if row is None or row["m"] is None else int(row["m"])
 
 
+#: Rows that one task of a large join or aggregate takes, about.
+TASK_ROWS = 1 << 19
+
+
+def task_count(df: DataFrame, rows: int | None = None) -> int:
+    """Into how many parts to deal ``df``, or ``rows`` rows made from it, so that each has about ``TASK_ROWS``.
+
+    Spark merges small shuffle partitions until about one for each core is
+    left, whose memory then grows with the table.  A count given to
+    ``repartition`` is kept.
+    """
+    rows = df.count() if rows is None else rows
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS))
+
+
 def dedupe_by(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key`` when rows sharing the key are identical copies.
 
