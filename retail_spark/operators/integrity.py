@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_spark.operators.common import task_count
+
 #: Primary key of each table.
 PRIMARY_KEYS = {"shop_orders": "order_id", "order_items": "item_id", "cart_items": "id",
                 "products": "id", "shop_users": "id"}
@@ -38,7 +40,9 @@ UNIQUE = [("cart_items", ("user_id", "product_id"))]
 
 
 def _repeated(df: DataFrame, *columns: str) -> DataFrame:
-    return df.groupBy(*columns).count().where(F.col("count") > 1).select(*columns)
+    """Values that several rows share; nearly all are distinct, so they are dealt to tasks before they are counted."""
+    values = df.select(*columns).repartition(task_count(df), *columns)
+    return values.groupBy(*columns).count().where(F.col("count") > 1).select(*columns)
 
 
 def _row_breaches(tables: dict[str, DataFrame], table: str) -> DataFrame:
@@ -49,7 +53,8 @@ def _row_breaches(tables: dict[str, DataFrame], table: str) -> DataFrame:
     breaches = [breach(F.col(c).isNull(), "not_null", c) for c in REQUIRED[table]]
     for child, column, parent, key in FOREIGN_KEYS:
         if child == table:
-            known = tables[parent].select(F.col(key).alias(column)).distinct().withColumn(f"_known_{column}", F.lit(True))
+            known = (tables[parent].select(F.col(key).alias(column)).repartition(task_count(tables[parent]), column).distinct()
+                     .withColumn(f"_known_{column}", F.lit(True)))
             rows = rows.join(known, column, "left")
             breaches.append(breach(F.col(column).isNotNull() & F.col(f"_known_{column}").isNull(), "fk", column))
     for child, columns in UNIQUE:
