@@ -225,21 +225,28 @@ def abandoned_carts(cart_items: DataFrame, events: DataFrame, orders: DataFrame,
 def bought_together(orders: DataFrame, order_items: DataFrame, k: int = 5) -> DataFrame:
     """For every product the ``k`` products that share most completed orders with it.
 
-    Each pair of an order's products is counted once, from the lower id, and
-    partly summed before the shuffle; both directions come from the summed
-    pairs.  Ties go to the lower companion id.
+    Each pair of an order's products is counted once, from the lower id; both
+    directions come from the summed pairs.  Ties go to the lower companion id.
+    Orders make many more pairs than they have lines, so pairs are dealt to
+    tasks by their own number.
     """
-    baskets = (order_items.join(_completed(orders).select("order_id"), "order_id", "left_semi")
-               .where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct())
-    other = baskets.select("order_id", F.col("product_id").alias("companion_id"))
-    pairs = (baskets.join(other, "order_id").where(F.col("product_id") < F.col("companion_id"))
+    n = F.col("count")
+    lines = task_count(order_items)
+    of_order = order_items.select("order_id", "product_id").repartition(lines, "order_id")
+    most = of_order.groupBy("order_id").count().agg(F.sum(n * (n - 1) / 2)).first()[0]
+    tasks = task_count(order_items, int(most or 0))
+    done = _completed(orders).select("order_id").repartition(lines, "order_id")
+    baskets = of_order.join(done, "order_id", "left_semi").groupBy("order_id").agg(F.collect_set("product_id").alias("_basket"))
+    products = baskets.select(F.explode("_basket").alias("product_id"), "_basket")
+    pairs = (products.select("product_id", F.explode("_basket").alias("companion_id")).where(F.col("product_id") < F.col("companion_id"))
+             .repartition(tasks, "product_id", "companion_id")
              .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))
     sides = F.array(F.struct("product_id", "companion_id"),
                     F.struct(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id")))
-    both = pairs.select(F.explode(sides).alias("p"), "orders_together").select("p.*", "orders_together")
+    both = pairs.select(F.explode(sides).alias("p"), "orders_together").select("p.*", "orders_together").repartition(tasks, "product_id")
     position = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id"))
     best = both.withColumn("position", position).where(F.col("position") <= k)
-    held = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets"))
+    held = products.groupBy("product_id").agg(F.count(F.lit(1)).alias("_baskets"))
     return best.join(held, "product_id").select(
         "product_id", "companion_id", "position", "orders_together",
         (F.col("orders_together") / F.col("_baskets")).alias("share"))

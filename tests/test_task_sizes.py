@@ -3,7 +3,7 @@
 import pytest
 
 from retail_spark.operators import common
-from retail_spark.operators.analytics import approx_buyers_per_product
+from retail_spark.operators.analytics import approx_buyers_per_product, bought_together
 from retail_spark.operators.integrity import check_constraints
 
 ITEMS = ["id AS item_id", "id DIV 4 AS order_id", "id % 4 + id DIV 400 AS product_id", "1 AS quantity", "1.00 AS price_at_time_of_purchase"]
@@ -19,6 +19,16 @@ def most_rows(df) -> int:
     return max(df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())
 
 
+def test_pairs_are_dealt_by_their_number(spark, small_tasks):
+    orders, items = spark.range(1000).selectExpr(*ORDERS), spark.range(4000).selectExpr(*ITEMS)
+    found = bought_together(orders, items)
+    assert found.rdd.getNumPartitions() >= 6000 // 50
+    best = {(r.product_id, r.position): (r.companion_id, r.orders_together, r.share) for r in found.collect()}
+    assert best[0, 1] == (1, 100, 1.0)
+    assert best[3, 1] == (2, 300, 0.75)
+    assert best[3, 2] == (4, 300, 0.75)
+
+
 def test_keys_are_dealt_by_the_size_of_their_table(spark, small_tasks):
     items = spark.range(4000).selectExpr(*ITEMS)
     tables = {"shop_orders": spark.range(1000).selectExpr(*ORDERS), "order_items": items.union(items.where("item_id < 900")),
