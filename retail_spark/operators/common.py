@@ -62,7 +62,7 @@ def numbered(df: DataFrame, order: list[str], name: str, work: str) -> DataFrame
 
 
 def running_by_blocks(df: DataFrame, part: str, order: str, values: dict[str, tuple[str, object]],
-                      block_width: int, inclusive: bool = False) -> DataFrame:
+                      block_width: int, inclusive: bool = False, known: DataFrame | None = None) -> DataFrame:
     """Running sums or maxima per ``part`` in ``order``, spread over blocks.
 
     ``values`` maps an output name to ``(kind, expr)`` with kind ``"sum"``
@@ -72,7 +72,9 @@ def running_by_blocks(df: DataFrame, part: str, order: str, values: dict[str, tu
     window over the per-block totals (one row per block) adds everything
     before the block.  A ``part`` holding a large share of all rows is thus
     spread over its blocks instead of landing in one task.  ``order`` must
-    be unique within ``part`` when ``inclusive`` is false.
+    be unique within ``part`` when ``inclusive`` is false.  The columns of
+    ``known``, at most one row per ``part``, are added through the block totals,
+    so the rows themselves are not dealt anew for them.
     """
     agg = {"sum": F.sum, "max": F.max}
     blk = F.floor(F.col(order) / F.lit(block_width)).cast("bigint")
@@ -86,6 +88,8 @@ def running_by_blocks(df: DataFrame, part: str, order: str, values: dict[str, tu
     before = Window.partitionBy(part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(part, "_blk", *[agg[kind](f"_t_{n}").over(before).alias(f"_b_{n}")
                                            for n, (kind, _) in values.items()])
+    if known is not None:
+        totals = totals.join(known, part, "left")
     out = staged.join(totals, [part, "_blk"], "inner")
     for name, (kind, _) in values.items():
         if kind == "sum":

@@ -48,15 +48,15 @@ def in_file_order(events: DataFrame) -> DataFrame:
     files = events.groupBy("file_time", "file_path").agg((F.max("row_index") + 1).alias("_rows"))
     earlier = Window.orderBy("file_time", "file_path").rowsBetween(Window.unboundedPreceding, -1)  # over one row a file
     files = files.select("file_path", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    return events.join(files, "file_path").withColumn("place", F.col("_before") + F.col("row_index")).drop("_before")
+    return events.join(F.broadcast(files), "file_path").withColumn("place", F.col("_before") + F.col("row_index")).drop("_before")
 
 
 def fold_batch(events: DataFrame, products: DataFrame, lines: DataFrame, users: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
     """The lines and users after the commands of one batch; ``work`` takes what is read more than once."""
-    before = running_by_blocks(in_file_order(events), "user_id", "place", {"_highest": ("max", F.col("seq"))}, SEQ_BLOCK)
+    before = running_by_blocks(in_file_order(events), "user_id", "place", {"_highest": ("max", F.col("seq"))}, SEQ_BLOCK,
+                               known=users.select("user_id", "last_seq"))
     late = F.col("seq") <= F.coalesce(F.greatest("_highest", "last_seq"), F.lit(-1))
-    marked = materialize(before.join(users.select("user_id", "last_seq"), "user_id", "left")
-                         .select(*LINE_KEY, "seq", "action", "quantity", late.alias("late")), os.path.join(work, "commands"))
+    marked = materialize(before.select(*LINE_KEY, "seq", "action", "quantity", late.alias("late")), os.path.join(work, "commands"))
     counts = marked.groupBy("user_id").agg(F.max("seq").alias("last_seq"), F.count_if("late").alias("late"))
     users = users.unionByName(counts).groupBy("user_id").agg(F.max("last_seq").alias("last_seq"), F.sum("late").alias("late"))
 
@@ -76,7 +76,8 @@ def fold_batch(events: DataFrame, products: DataFrame, lines: DataFrame, users:
 def stored(spark: SparkSession, out: str, name: str, batch_id: int) -> DataFrame:
     """All ``lines`` or ``users`` as they were after a batch; none before the first."""
     if batch_id < 0:
-        return spark.createDataFrame([], OUTPUTS[name])
+        nothing = spark.range(0).where(F.lit(False))  # known to be empty when planned, so joins with it are left out
+        return nothing.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in OUTPUTS[name]])
     return spark.read.schema(OUTPUTS[name]).parquet(os.path.join(out, "carts", f"batch_id={batch_id}", name))
 
 
