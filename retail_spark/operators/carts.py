@@ -513,11 +513,10 @@ def clear_epochs(events: DataFrame) -> DataFrame:
     task.
     """
     clear_seq = F.when(F.col("action") == "clear", F.col("seq"))
-    tagged = running_by_blocks(events, "user_id", "seq", {"epoch": ("max", clear_seq)}, SEQ_BLOCK,
-                               inclusive=True)
     last = events.where(F.col("action") == "clear").groupBy("user_id").agg(F.max("seq").alias("last_epoch"))
-    return (tagged.join(last, "user_id", "left")
-            .select(*events.columns, F.coalesce(F.col("epoch"), F.lit(-1)).alias("epoch"),
+    tagged = running_by_blocks(events, "user_id", "seq", {"epoch": ("max", clear_seq)}, SEQ_BLOCK,
+                               inclusive=True, known=last)
+    return (tagged.select(*events.columns, F.coalesce(F.col("epoch"), F.lit(-1)).alias("epoch"),
                     F.coalesce(F.col("last_epoch"), F.lit(-1)).alias("last_epoch"))
             .where(F.col("action") != "clear"))
 

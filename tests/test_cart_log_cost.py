@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from retail_spark.operators import carts
 from retail_spark.streaming.carts import in_file_order
 
 
@@ -25,3 +26,10 @@ def test_file_order_leaves_commands_where_they_are(spark, large_tables):
     placed = in_file_order(events)
     assert dealt_by(placed, "file_path") == 0
     assert {r.id: r.place for r in placed.collect()} == {i: i for i in range(6)}
+
+
+def test_clear_epochs_add_the_last_clear_through_blocks(spark, large_tables):
+    events = spark.createDataFrame([(1, 1, "add"), (1, 2, "clear"), (1, 3, "add"), (2, 4, "add")], "user_id long, seq long, action string")
+    tagged = carts.clear_epochs(events)
+    assert dealt_by(tagged, "user_id") == 2  # clears and block totals, not the commands
+    assert {(r.seq, r.epoch, r.last_epoch) for r in tagged.collect()} == {(1, -1, 2), (3, 2, 2), (4, -1, -1)}
