@@ -18,18 +18,20 @@ from __future__ import annotations
 
 import os
 import sys
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from retail_spark import schemas
-from retail_spark.operators.common import max_value, running_by_blocks
+from retail_spark.operators.common import max_value, running_by_blocks, task_count
 from retail_spark.session import job_folder, pickle_by_value
 from retail_spark.sources.sinks import materialize
 
@@ -302,8 +304,12 @@ def upsert_cart_items(cart_items: DataFrame, events: DataFrame, users: DataFrame
 
 # --------------------------------------------------------------------------- the fold
 
-#: Commands of a cart line are folded in blocks of this many consecutive ``seq``.
+#: Commands of a long cart line are folded in blocks of this many consecutive ``seq``.
 FOLD_BLOCK = 1 << 20
+#: A line is long if it has more commands than this part of a block.
+LONG_LINE = 1 / 16
+#: Lines are counted in this many groups to find out where long ones can be.
+LINE_GROUPS = 1 << 16
 FOLDED = "kind string, user_id long, product_id long, seq long, accepted boolean, reason string, quantity int, added_seq long"
 BLOCK_EFFECT = "user_id long, product_id long, epoch long, block long, final boolean, pieces array<struct<{}>>".format(
     "first:bigint,last:bigint,value:bigint,moves:boolean,added:bigint")
@@ -382,23 +388,67 @@ def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _command_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, Iterator[tuple]]]:
-    """Stream sorted commands as ``(key, final, commands)``, one for each line and block, without resent copies."""
+    """Stream sorted commands as ``(key, final, commands)``, one for each line and block, without resent copies.
+
+    A saved line does not know whether it is ``final``; the command after it does.
+    """
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     for key, block in groupby(rows, key=lambda row: row[:4]):
-        first = next(block)
-        commands = (next(same)[5:] for _, same in groupby(chain([first], block), key=lambda row: row[5]))
-        yield key, first[4], commands
+        head = list(islice(block, 2))
+        commands = (next(same)[5:] for _, same in groupby(chain(head, block), key=lambda row: row[5]))
+        yield key, next((row[4] for row in head if row[4] is not None), False), commands
+
+
+def _lone(batch: pa.RecordBatch) -> np.ndarray:
+    """Rows that are all there is of their line and block; the first and last row of a batch may go on outside it."""
+    joined = np.ones(len(batch) + 1, bool)
+    for column in batch.columns[:4]:
+        values = column.fill_null(0).to_numpy(zero_copy_only=False)
+        joined[1:-1] &= values[1:] == values[:-1]
+    return ~joined[1:] & ~joined[:-1]
+
+
+def _first_adds(rows: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """Verdicts and lines of lone commands, which meet no line: only an add does anything, as in :meth:`CartFold.add`."""
+    adds = rows.filter(pc.equal(rows["action"], "add"))
+    asked, stock = adds["quantity"].fill_null(1), adds["stock"]
+    asked = pc.if_else(pc.equal(asked, 0), pa.scalar(1, pa.int32()), asked)
+    reason = pc.if_else(pc.less(asked, 0), "INVALID_QUANTITY", pc.if_else(
+        pc.or_(adds["product_id"].is_null(), stock.is_null()), "NOT_FOUND",
+        pc.if_else(pc.greater(asked, stock.fill_null(0)), "OUT_OF_STOCK", pa.scalar(None, pa.string()))))
+    accepted = reason.is_null()
+    taken = pc.if_else(accepted, asked, pa.scalar(None, pa.int32()))
+    part = lambda kind, **columns: pa.table(
+        [columns[f.name].cast(f.type) if f.name in columns else pa.array([kind] * len(columns["user_id"]) if f.name == "kind"
+         else [None] * len(columns["user_id"]), f.type) for f in schema], schema=schema)
+    verdicts = part("verdict", user_id=adds["user_id"], product_id=adds["product_id"], seq=adds["seq"], accepted=accepted,
+                    reason=reason, quantity=taken)
+    stays = pc.and_(accepted, adds["final"].fill_null(False))
+    lines = part("line", user_id=adds["user_id"].filter(stays), product_id=adds["product_id"].filter(stays),
+                 quantity=taken.filter(stays), added_seq=adds["seq"].filter(stays))
+    return pa.concat_tables([verdicts, lines]).combine_chunks()
 
 
 def _fold_blocks(schema: pa.Schema):
     """Build the function that folds every block from its starting quantity.
 
     Emits a verdict for each add, and the line as it stands after its last block.
+    Most lines get a single command; these are worked out a whole batch at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
-        for (user_id, product_id, _, _), final, commands in _command_blocks(batches):
+        ready: list[pa.RecordBatch] = []
+
+        def others() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lone = _lone(batch)
+                ready.extend(_first_adds(batch.filter(pa.array(lone)), schema).to_batches())
+                yield batch.filter(pa.array(~lone))
+
+        for (user_id, product_id, _, _), final, commands in _command_blocks(others()):
+            while ready:
+                yield ready.pop()
             fold = CartFold()
             for seq, action, quantity, stock, added_seq in commands:
                 if action == "start":
@@ -410,6 +460,7 @@ def _fold_blocks(schema: pa.Schema):
                     out = []
             if final:
                 out += [("line", user_id, product_id, None, None, None, line[0], line[3]) for line in fold.lines.values()]
+        yield from ready
         yield _record_batch(out, schema)
 
     return run
@@ -547,27 +598,46 @@ def fold_rows(commands: DataFrame, products: DataFrame) -> DataFrame:
 def fold_log(log: DataFrame, saved: DataFrame | None = None) -> DataFrame:
     """Fold the commands of every line and epoch: a verdict for each add, and lines as their ``final`` epoch leaves them.
 
-    Lines start from their quantity in ``saved``, or from nothing; in epochs after a clear always from nothing.  A line is
-    folded in blocks of ``seq``.  Where it has several, each block's effect on
-    any starting quantity is found first; chaining the effects, one row a block,
-    tells where every block starts.  ``log`` is read more than once and should be stored.
+    Lines start from their quantity in ``saved``, or from nothing; in epochs after a clear always from nothing.  A
+    long line is folded in blocks of ``seq``: each block's effect on any starting quantity is found first; chaining the
+    effects, one row a block, tells where every block starts.  ``log`` is read more than once and should be stored.
     """
     line, block = [*LINE_KEY, "epoch"], [*LINE_KEY, "epoch", "block"]
-    spans = log.groupBy(*line).agg(F.min("block").alias("_first"), F.max("block").alias("_last"), F.any_value("final").alias("final"))
     start = lambda rows, seq: rows.select(*block, "final", F.lit(seq).cast("bigint").alias("seq"), F.lit("start").alias("action"),
                                           "quantity", F.lit(None).cast("int").alias("stock"), "added_seq")
+    in_order = lambda rows: rows.repartition(task_count(log), *block).sortWithinPartitions(*block, "seq")
+    long = long_lines(log)
+    # Nothing is in a cart without a product, so such commands may be in any block.
+    cut = F.col("product_id").isNull() if long is None else F.col("product_id").isNull() | F.col("_first").isNotNull()
+    known = lambda rows: rows if long is None else rows.join(F.broadcast(long), line, "left")
+    cut_log = known(log).withColumn("block", F.when(cut, F.col("block")).otherwise(F.lit(0))).select(*log.columns)
     if saved is not None:
-        kept = saved.where("quantity > 0").select(*LINE_KEY, "quantity", "added_seq")
-        log = log.unionByName(start(spans.where("epoch = -1").join(kept, LINE_KEY).withColumn("block", F.col("_first")), -1))
-    in_order = lambda rows: rows.repartition(*block).sortWithinPartitions(*block, "seq")
-    first, last = log.agg(F.min("block"), F.max("block")).first()
-    if first != last:
-        effects = (in_order(log.join(spans.where("_first < _last"), line, "left_semi"))
+        kept = known(saved.where("quantity > 0").select(*LINE_KEY, "quantity", "added_seq", F.lit(-1).cast("bigint").alias("epoch"),
+                                                        F.lit(None).cast("boolean").alias("final")))
+        cut_log = cut_log.unionByName(start(kept.withColumn("block", F.lit(0).cast("bigint") if long is None else F.coalesce("_first", F.lit(0))), -1))
+    if long is not None:
+        effects = (in_order(cut_log.join(F.broadcast(long), line, "left_semi"))
                    .mapInArrow(_block_effects(_arrow_schema(BLOCK_EFFECT)), BLOCK_EFFECT))
         starts = effects.groupBy(*line).applyInArrow(_chain_blocks, "user_id long, product_id long, epoch long, block long, "
                                                      "final boolean, quantity int, added_seq long")
-        log = log.unionByName(start(starts, -2))
-    return in_order(log).mapInArrow(_fold_blocks(_arrow_schema(FOLDED)), FOLDED)
+        cut_log = cut_log.unionByName(start(starts, -2))
+    return in_order(cut_log).mapInArrow(_fold_blocks(_arrow_schema(FOLDED)), FOLDED)
+
+
+def long_lines(log: DataFrame) -> DataFrame | None:
+    """Lines and epochs with so many commands that they are folded in blocks, and their first block; ``None`` if there are none.
+
+    They are few, as each has many commands.  Lines are first counted in groups, so only
+    lines of a group large enough to hold a long one are counted one by one.
+    """
+    line, most = [*LINE_KEY, "epoch"], FOLD_BLOCK * LONG_LINE
+    group = F.pmod(F.xxhash64(*line), F.lit(LINE_GROUPS)).alias("_group")
+    rows = log.where(F.col("product_id").isNotNull()).select(*line, "block", group)
+    large = rows.groupBy("_group").count().where(F.col("count") > most).select("_group")
+    if large.isEmpty():
+        return None
+    return (rows.join(F.broadcast(large), "_group", "left_semi").groupBy(*line)
+            .agg(F.min("block").alias("_first"), F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > most).drop("_rows"))
 
 
 def replay_carts(events: DataFrame, products: DataFrame) -> DataFrame:

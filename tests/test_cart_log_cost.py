@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from retail_spark.operators import carts
@@ -33,3 +34,25 @@ def test_clear_epochs_add_the_last_clear_through_blocks(spark, large_tables):
     tagged = carts.clear_epochs(events)
     assert dealt_by(tagged, "user_id") == 2  # clears and block totals, not the commands
     assert {(r.seq, r.epoch, r.last_epoch) for r in tagged.collect()} == {(1, -1, 2), (3, 2, 2), (4, -1, -1)}
+
+
+def test_lone_commands_are_worked_out_in_bulk(monkeypatch):
+    one_by_one = []
+    apply = carts.CartFold.apply
+    monkeypatch.setattr(carts.CartFold, "apply", lambda self, *command: one_by_one.append(command) or apply(self, *command))
+    quantities, stocks = [None, 0, 3, -1, 9, 2], [5, 5, 5, 5, 5, None]
+    names = ("user_id", "product_id", "epoch", "block", "final", "seq", "action", "quantity", "stock", "added_seq")
+    types = (*[pa.int64()] * 4, pa.bool_(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int64())
+    rows = [(i, 7, -1, 0, i % 2 == 0, i, "remove" if i % 10 == 9 else "add", quantities[i % 6], stocks[i % 6], None) for i in range(600)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+    schema = carts._arrow_schema(carts.FOLDED)
+    found = [tuple(r.values()) for b in carts._fold_blocks(schema)(iter([batch])) for r in b.to_pylist()]
+    assert len(one_by_one) == 2
+    expected = []
+    for user_id, product_id, _, _, final, seq, action, quantity, stock, _ in rows:
+        fold = carts.CartFold()
+        if verdict := apply(fold, action, product_id, quantity, stock, None, None, seq):
+            expected.append(("verdict", user_id, product_id, seq, *verdict, None))
+        if final:
+            expected += [("line", user_id, product_id, None, None, None, line[0], line[3]) for line in fold.lines.values()]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
